@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from country_panel.plans import analyses, stored
+from country_panel.plans import analyses, approx, correlations, energy_series, profiles, quality, stored
+from country_panel.schema import NORMALIZED_TABLES
 from country_panel.sources.delivery import read_table
 
 
@@ -91,3 +92,168 @@ def country_avg_renewables(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_countries_by_schooling(spark: SparkSession, data_dir: str) -> DataFrame:
     (edu,) = _t(spark, data_dir, "education_rows")
     return analyses.rank_countries_by_schooling(edu)
+
+
+# Profiles of schooling, population and energy.
+
+def _edu(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "education_rows")
+
+
+def _en(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "energy_rows")
+
+
+def cohort_population_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.cohort_population_totals(_edu(spark, data_dir))
+
+
+def weighted_avg_schooling(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.weighted_avg_schooling(_edu(spark, data_dir))
+
+
+def attainment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.attainment_profile(_edu(spark, data_dir))
+
+
+def country_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.country_coverage(*_edu_energy(spark, data_dir))
+
+
+def country_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.country_year_panel(*_edu_energy(spark, data_dir))
+
+
+def schooling_change_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.schooling_change_by_period(_edu(spark, data_dir))
+
+
+def schooling_gain_percent(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.schooling_gain_percent(_edu(spark, data_dir))
+
+
+def schooling_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.schooling_by_decade(_edu(spark, data_dir))
+
+
+def country_energy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.country_energy_totals(_en(spark, data_dir))
+
+
+def country_source_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.country_source_totals(_en(spark, data_dir))
+
+
+# Energy time series.
+
+def energy_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return energy_series.energy_source_mix(_en(spark, data_dir))
+
+
+def top_consumers_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return energy_series.top_consumers_per_year(_en(spark, data_dir))
+
+
+def energy_rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    return energy_series.energy_rolling_average(_en(spark, data_dir))
+
+
+def cumulative_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    return energy_series.cumulative_production(_en(spark, data_dir))
+
+
+def dominant_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return energy_series.dominant_source(_en(spark, data_dir))
+
+
+def fill_missing_energy_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    return energy_series.fill_missing_energy_years(_en(spark, data_dir))
+
+
+def energy_change_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return energy_series.energy_change_consistency(_en(spark, data_dir))
+
+
+# Correlations and the linear model.
+
+def lagged_schooling_energy_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+    return correlations.lagged_schooling_energy_corr(*_edu_energy(spark, data_dir))
+
+
+def source_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return correlations.source_correlation_matrix(_en(spark, data_dir))
+
+
+def spearman_source_education_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+    return correlations.spearman_source_education_corr(*_edu_energy(spark, data_dir))
+
+
+def schooling_energy_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return correlations.schooling_energy_regression(*_edu_energy(spark, data_dir))
+
+
+# Approximate answers and sampling.
+
+def approx_distinct_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_countries(*_edu_energy(spark, data_dir))
+
+
+def approx_schooling_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_schooling_quantiles(_edu(spark, data_dir))
+
+
+def approx_heavy_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_heavy_countries(_edu(spark, data_dir))
+
+
+def sample_cohorts_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.sample_cohorts_by_country(_edu(spark, data_dir))
+
+
+# Data quality of delivered lines.
+
+def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quarantine_invalid_rows(*_edu_energy(spark, data_dir))
+
+
+def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.load_counts(*_edu_energy(spark, data_dir))
+
+
+def duplicate_cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_cohort_report(_edu(spark, data_dir))
+
+
+def duplicate_country_year_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_country_year_report(_en(spark, data_dir))
+
+
+def country_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    edu, en, pais = _t(spark, data_dir, "education_rows", "energy_rows", "pais")
+    return quality.country_name_variants(edu, en, pais)
+
+
+def energy_column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.energy_column_coverage(_en(spark, data_dir))
+
+
+# Integrity of the stored normalized tables.
+
+def _normalized(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, name) for name in NORMALIZED_TABLES}
+
+
+def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_required_fields(_normalized(spark, data_dir))
+
+
+def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_duplicate_keys(_normalized(spark, data_dir))
+
+
+def check_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_orphan_references(_normalized(spark, data_dir))
+
+
+def source_key_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.source_key_drift_report(*_t(spark, data_dir, "producao", "fonte"))
