@@ -10,10 +10,15 @@ the session's checkpoint root and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from country_panel.plans import analyses, approx, correlations, energy_series, profiles, quality, stored
-from country_panel.schema import NORMALIZED_TABLES
+from country_panel.operators.ids import dense_ids, merge_countries
+from country_panel.operators.lines import education_lines, energy_lines
+from country_panel.plans import analyses, approx, correlations, energy_series, normalized, profiles, quality, stored
+from country_panel.schema import EDUCATION_MEASURES, EXPECTED_ENERGY_COLUMNS, NORMALIZED_TABLES
+from country_panel.session import new_run_dir
 from country_panel.sources.delivery import read_table
+from country_panel.sources.warehouse import LOAD_ORDER, LoadStopped, VersionedTables, Warehouse, shape_education
 
 
 def _t(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -257,3 +262,127 @@ def check_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_key_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.source_key_drift_report(*_t(spark, data_dir, "producao", "fonte"))
+
+
+# Loads and warehouse maintenance.  Each run writes under a fresh folder of
+# the session's checkpoint root.
+
+def _warehouse(spark: SparkSession, label: str) -> Warehouse:
+    return Warehouse(spark, new_run_dir(spark, label))
+
+
+def upsert_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge both datasets' names into the existing dimension and write it in place of ``pais``."""
+    edu, en, pais = _t(spark, data_dir, "education_rows", "energy_rows", "pais")
+    names = edu.select("country").unionByName(en.select("country"))
+    merged = merge_countries(pais, names).checkpoint()
+    VersionedTables(spark, new_run_dir(spark, "countries")).write_table("pais", merged.select("id", "nome"))
+    return merged
+
+
+def load_education_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    edu, pais = _t(spark, data_dir, "education_rows", "pais")
+    wh = _warehouse(spark, "load-education")
+    wh.seed_countries(pais)
+    wh.load_education(edu)
+    return wh.table("education")
+
+
+def load_energy_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    en, pais = _t(spark, data_dir, "energy_rows", "pais")
+    wh = _warehouse(spark, "load-energy")
+    wh.seed_countries(pais)
+    wh.load_energy(en)
+    return wh.table("energy")
+
+
+def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    edu, en = _edu_energy(spark, data_dir)
+    return _warehouse(spark, "rebuild").rebuild(en, edu)
+
+
+def reload_energy_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    edu, en = _edu_energy(spark, data_dir)
+    wh = _warehouse(spark, "reload-energy")
+    wh.rebuild(en, edu)
+    wh.load_energy(en)
+    return wh.row_counts()
+
+
+def reload_education_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    edu, en = _edu_energy(spark, data_dir)
+    wh = _warehouse(spark, "reload-education")
+    wh.rebuild(en, edu)
+    wh.load_education(edu)
+    return wh.row_counts()
+
+
+def resume_interrupted_load(spark: SparkSession, data_dir: str, stop_after: int = 3) -> DataFrame:
+    """A rebuild stopped after ``stop_after`` batch writes, then run again to the end."""
+    edu, en = _edu_energy(spark, data_dir)
+    wh = _warehouse(spark, "resume")
+    try:
+        wh.rebuild(en, edu, stop_after=stop_after)
+    except LoadStopped:
+        pass
+    return Warehouse(spark, wh.root).rebuild(en, edu, resume=True)
+
+
+def reset_warehouse_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recreate the eight normalized tables empty, with the layout of the given tables."""
+    schemas = {name: read_table(spark, data_dir, name).schema for name in NORMALIZED_TABLES}
+    return VersionedTables(spark, new_run_dir(spark, "normalized")).reset(schemas)
+
+
+def _dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    edu, en, pais = _t(spark, data_dir, "education_rows", "energy_rows", "pais")
+    merged = merge_countries(pais, edu.select("country").unionByName(en.select("country")))
+    return merged.select(F.col("id").alias("country_id"), F.col("nome").alias("country"))
+
+
+def export_normalized_education(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted education lines written as linked cohort, schooling and attainment rows."""
+    (edu,) = _t(spark, data_dir, "education_rows")
+    dim = _dimension(spark, data_dir).checkpoint()
+    lines = education_lines(edu, *LOAD_ORDER, "country", "year", "sex", "agefrom", "ageto", "pop", *EDUCATION_MEASURES)
+    facts = shape_education(dense_ids(lines, LOAD_ORDER, "row_no")).join(dim, "country", "inner")
+    store = VersionedTables(spark, new_run_dir(spark, "export-education"))
+    tables = normalized.export_education(facts.checkpoint())
+    for name, df in tables.items():
+        store.write_table(name, df)
+    store.write_table("pais", dim.select(F.col("country_id").alias("id"), F.col("country").alias("nome")))
+    return store.table("populacao")
+
+
+def export_normalized_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted energy lines written as country-year rows with bridge, energy and electricity rows."""
+    (en,) = _t(spark, data_dir, "energy_rows")
+    dim = _dimension(spark, data_dir).checkpoint()
+    present = [c for c in EXPECTED_ENERGY_COLUMNS if c in en.columns]
+    lines = energy_lines(en, *LOAD_ORDER, "country", "year", *present)
+    numbered = dense_ids(lines, LOAD_ORDER, "row_no").join(dim, "country", "inner").checkpoint()
+    store = VersionedTables(spark, new_run_dir(spark, "export-energy"))
+    for name, df in normalized.export_energy(numbered).items():
+        store.write_table(name, df)
+    store.write_table("pais", dim.select(F.col("country_id").alias("id"), F.col("country").alias("nome")))
+    return store.table("producao")
+
+
+def import_normalized_education(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalized.import_education(*_t(spark, data_dir, "pais", "populacao", "media_estudo", "escolaridade"))
+
+
+def import_normalized_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalized.import_energy(*_t(spark, data_dir, "pais", "producao", "fonte", "energia", "eletricidade"))
+
+
+def upsert_energy_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current line per country-year, written as the current-state table."""
+    state = quality.upsert_energy_latest(_en(spark, data_dir))
+    return VersionedTables(spark, new_run_dir(spark, "current-energy")).write_table("energy_current", state)
+
+
+def upsert_education_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current line per cohort, written as the current-state table."""
+    state = quality.upsert_education_latest(_edu(spark, data_dir))
+    return VersionedTables(spark, new_run_dir(spark, "current-education")).write_table("education_current", state)

@@ -4,9 +4,10 @@ Parquet tables have no identity columns, and an unpartitioned window would
 send every row to one task.  :func:`dense_ids` numbers rows in a total order
 with a range shuffle instead: each range partition is sorted, every row learns
 its position inside its partition, and a table with one row per partition
-(bounded by the partition count) supplies the offsets.  Both uses of the range
-shuffle sit in one plan, so Spark runs the exchange once and reuses it, and
-range bounds are fixed for the whole job.
+(bounded by the partition count) supplies the offsets.  The range-partitioned
+rows are checkpointed once, so the partition sizes and the positions come
+from the same materialized partitions: range bounds are sampled, and a
+second evaluation could draw other bounds.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from country_panel.session import shuffle_partitions
+from country_panel.session import checkpoint_root, shuffle_partitions
 
 _POS_MASK = (1 << 33) - 1
 
@@ -35,12 +36,14 @@ def dense_ids(
     """
     groups = list(groups or [])
     n = partitions or shuffle_partitions(df.sparkSession)
+    checkpoint_root(df.sparkSession)
     order = [*groups, *order_by]
     ranged = (
         df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order])
         .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_MASK)))
+        .checkpoint()
     )
     sizes = ranged.groupBy("_pid", *groups).agg(
         F.count(F.lit(1)).alias("_size"), F.min("_pos").alias("_first")

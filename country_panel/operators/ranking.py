@@ -3,8 +3,10 @@
 A ``RANK() OVER (ORDER BY x)`` with no partition runs in a single task.  Here
 the rows are first reduced to one row per distinct value with its
 multiplicity (a partial aggregate, so a value held by a third of the rows
-costs nothing extra).  The distinct values are range-partitioned and sorted;
-each value's rank is the count of greater values in earlier partitions plus
+costs nothing extra).  The distinct values are range-partitioned, sorted and
+checkpointed once (range bounds are sampled, so the partition totals and
+the positions must come from the same materialized partitions).  Each
+value's rank is the count of greater values in earlier partitions plus
 those before it in its own partition.  The per-partition totals table has one
 row per partition and group.  The ranks are joined back on the value; the
 adaptive planner splits a hot value on that join.
@@ -15,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from country_panel.session import shuffle_partitions
+from country_panel.session import checkpoint_root, shuffle_partitions
 
 
 def _value_order(descending: bool) -> Column:
@@ -49,8 +51,11 @@ def rank_by(
     order = _value_order(descending)
 
     counts = keyed.groupBy(*groups, "_rank_key").agg(F.count(F.lit(1)).alias("_n"))
-    ranged = counts.repartitionByRange(n, *[F.col(g).asc_nulls_first() for g in groups], order).withColumn(
-        "_pid", F.spark_partition_id()
+    checkpoint_root(df.sparkSession)
+    ranged = (
+        counts.repartitionByRange(n, *[F.col(g).asc_nulls_first() for g in groups], order)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint()
     )
     within = Window.partitionBy("_pid", *groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))

@@ -31,7 +31,10 @@ ENERGY_SUFFIXES = {
     "electricity": "electricity",
     "share_elec": "electricity_share",
 }
-ENERGY_MEASURES = tuple(ENERGY_SUFFIXES.values())
+# Long-form measure columns in table order.
+ENERGY_MEASURES = (
+    "production", "consumption", "production_change", "consumption_change", "electricity", "electricity_share",
+)
 
 # Education file columns and the cohort-fact columns they become.
 EDUCATION_MEASURES = {
