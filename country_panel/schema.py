@@ -97,10 +97,25 @@ ENERGY_SCHEMA = _struct(
     *[(m, D) for m in ENERGY_MEASURES],
 )
 
+
+def _without(schema: T.StructType, *names: str) -> T.StructType:
+    return T.StructType([f for f in schema.fields if f.name not in names])
+
+
+# Facts a continuous load writes: lines arrive in micro-batches, so there is
+# no global row numbering.  Energy columns follow the line, then the source.
+EDUCATION_STREAM_SCHEMA = _without(EDUCATION_SCHEMA, "row_no")
+ENERGY_STREAM_SCHEMA = _struct(
+    ("file_name", S), ("line_no", L), ("source", S), ("country", S), ("country_id", L), ("year", I),
+    *[(m, D) for m in ENERGY_MEASURES],
+)
+
 WAREHOUSE_SCHEMAS = {
     "country": COUNTRY_SCHEMA,
     "education": EDUCATION_SCHEMA,
     "energy": ENERGY_SCHEMA,
+    "education_stream": EDUCATION_STREAM_SCHEMA,
+    "energy_stream": ENERGY_STREAM_SCHEMA,
 }
 
 # The normalized eight-table layout, with its declared constraints.

@@ -195,11 +195,25 @@ class Warehouse:
         self._loads().append([(table, load_id, start)])
         return start
 
+    def has_commit(self, table: str, load_id: str) -> bool:
+        """Whether any batch of this load id is committed (one filtered scan, one flag back)."""
+        return bool(self.committed(table).where(F.col("load") == load_id).limit(1).count())
+
+    def append_part(self, table: str, load_id: str, rows: DataFrame) -> bool:
+        """Write ``rows`` as the single batch of ``load_id`` unless it is already committed.
+
+        Returns whether it wrote; replaying the same load id changes nothing.
+        """
+        if self.has_commit(table, load_id):
+            return False
+        self._write_batch(table, load_id, 0, rows)
+        return True
+
     # Countries.
 
     def register_countries(self, names: DataFrame, load_id: str) -> DataFrame:
         """Append unseen exact names to the dimension; returns the whole dimension."""
-        if (load_id, 0) not in self._committed_parts("country"):
+        if not self.has_commit("country", load_id):
             merged = merge_countries(self.table("country"), names, id_col="country_id", name_col="country",
                                      name_in="country")
             new = merged.where("is_new").select("country_id", "country")
@@ -214,7 +228,8 @@ class Warehouse:
 
     # Loads.
 
-    def _quarantine(self, raw: DataFrame, dataset: str, load_id: str) -> None:
+    def quarantine_once(self, raw: DataFrame, dataset: str, load_id: str) -> None:
+        """Record the rejected lines of one load, once per load id."""
         if self.quarantine(dataset).where(F.col("load") == load_id).limit(1).count():
             return
         quarantined(raw, dataset).withColumn("load", F.lit(load_id)).write.mode("append").parquet(
@@ -238,7 +253,7 @@ class Warehouse:
         load_id = load_id or _new_id()
         lines = education_lines(raw, *LOAD_ORDER, "country", "year", "sex", "agefrom", "ageto", "pop", *EDUCATION_MEASURES)
         start = self._start_row("education", load_id)
-        self._quarantine(raw, "education", load_id)
+        self.quarantine_once(raw, "education", load_id)
         countries = self.register_countries(lines.select("country"), f"{load_id}-country") if register else self.table("country")
         numbered = dense_ids(lines, LOAD_ORDER, "row_no", start=start)
         facts = shape_education(numbered).join(countries, "country", "inner")
@@ -257,7 +272,7 @@ class Warehouse:
         present = [c for c in EXPECTED_ENERGY_COLUMNS if c in raw.columns]
         lines = energy_lines(raw, *LOAD_ORDER, "country", "year", *present)
         start = self._start_row("energy", load_id)
-        self._quarantine(raw, "energy", load_id)
+        self.quarantine_once(raw, "energy", load_id)
         countries = self.register_countries(lines.select("country"), f"{load_id}-country") if register else self.table("country")
         numbered = dense_ids(lines, LOAD_ORDER, "row_no", start=start)
         facts = shape_energy(numbered).join(countries, "country", "inner")
@@ -308,9 +323,13 @@ class Warehouse:
 
 
 def shape_education(lines: DataFrame) -> DataFrame:
-    """Cohort fact columns from accepted education lines (before country ids)."""
+    """Cohort fact columns from accepted education lines (before country ids).
+
+    ``row_no`` is carried when the lines are numbered (a batch load).
+    """
+    numbering = ["row_no"] if "row_no" in lines.columns else []
     return lines.select(
-        "file_name", "line_no", "row_no", "country", "year", "sex",
+        "file_name", "line_no", *numbering, "country", "year", "sex",
         age_band().alias("age_band"), scaled_population().alias("population"),
         *[F.col(src).alias(dst) for src, dst in EDUCATION_MEASURES.items()],
     )
