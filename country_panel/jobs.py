@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from country_panel.operators.ids import dense_ids, merge_countries
 from country_panel.operators.lines import education_lines, energy_lines
-from country_panel.plans import analyses, approx, correlations, energy_series, normalized, profiles, quality, stored
+from country_panel.plans import analyses, approx, correlations, energy_series, models, normalized, profiles, quality, stored
 from country_panel.schema import EDUCATION_MEASURES, EXPECTED_ENERGY_COLUMNS, NORMALIZED_TABLES
 from country_panel.session import new_run_dir
 from country_panel.sources.delivery import read_table
@@ -386,3 +386,24 @@ def upsert_education_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current line per cohort, written as the current-state table."""
     state = quality.upsert_education_latest(_edu(spark, data_dir))
     return VersionedTables(spark, new_run_dir(spark, "current-education")).write_table("education_current", state)
+
+
+# Models.
+
+def country_energy_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries grouped by energy source mix with k-means run until assignments settle."""
+    return models.country_energy_clusters(_en(spark, data_dir))
+
+
+def schooling_forecast_from_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of a ten-year schooling forecast from energy history, per held-out country."""
+    return models.schooling_forecast_from_energy(*_edu_energy(spark, data_dir))
+
+
+# Running analyses by name.
+
+def run_named_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every analysis the runner knows by default, with each result's rows as JSON."""
+    from country_panel.runner import as_rows, run_named_analyses as run
+
+    return as_rows(run(spark, data_dir))
