@@ -4,7 +4,8 @@ Everything under ``root`` is written once and never deleted or overwritten:
 
     _generations/                         one row per reset: the live generation is the latest
     _rebuilds/                            one row per rebuild start and finish
-    <gen>/<table>/load=<id>/batch=<n>/attempt=<a>/   data written by one attempt
+    <gen>/<table>/load=<id>/attempt=<a>/batch=<n>/   data of one batch, written by one attempt
+    <gen>/_staged/                        loads whose facts are fully written, with the attempt
     <gen>/_commits/<table>/               one row per committed batch and delivery file
     <gen>/_loads/                         load manifests: first row number per load
     <gen>/_quarantine/<dataset>/          lines a load rejected, with the reason
@@ -15,10 +16,12 @@ unreferenced.  Dropping the tables starts a new generation, after which the
 old one is no longer read.
 
 A load numbers its lines once and deterministically (the order is a total
-order over the input) and writes them in batches of delivery files.  When a
-load stops partway, running it again with the same load id reuses its first
-row number, skips committed batches and writes the rest, so every line
-lands exactly once.  Loads append: loading the same files twice doubles the
+order over the input), checks them, and writes them once, partitioned into
+batches of delivery files; batches are then committed one by one, which
+writes only commit rows.  When a load stops partway, running it again with
+the same load id reuses its written attempt (or, if that did not finish,
+its first row number), skips committed batches and commits the rest, so
+every line lands exactly once.  Loads append: loading the same files twice doubles the
 facts, and row numbers continue after the existing ones.  ``rebuild`` starts
 a new generation, so running it twice gives the same tables.  One writer at
 a time is assumed.
@@ -54,6 +57,8 @@ from country_panel.session import checkpoint_root
 from country_panel.sources.delivery import absent_energy_columns, require_columns
 
 LOAD_ORDER = ["delivered_at", "file_name", "line_no"]
+# Attempt recorded for a committed batch that had no rows.
+EMPTY_BATCH = ""
 DEFAULT_BATCHES = 4
 
 
@@ -146,7 +151,11 @@ class Warehouse:
         parts = self._committed_parts(table)
         if not parts:
             return self.spark.createDataFrame([], schema)
-        paths = [self._path(table, f"load={ld}", f"batch={b}", f"attempt={a}") for (ld, b), a in sorted(parts.items())]
+        # A batch committed without an attempt had no rows, so it has no folder.
+        paths = [self._path(table, f"load={ld}", f"attempt={a}", f"batch={b}")
+                 for (ld, b), a in sorted(parts.items()) if a != EMPTY_BATCH]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def row_counts(self) -> DataFrame:
@@ -161,21 +170,49 @@ class Warehouse:
 
     # Commit protocol.
 
-    def _write_batch(self, table: str, load_id: str, batch: int, rows: DataFrame, with_files: bool = True) -> None:
-        attempt = _new_id()
-        rows.write.mode("errorifexists").parquet(self._path(table, f"load={load_id}", f"batch={batch}", f"attempt={attempt}"))
+    def _commit(self, table: str, load_id: str, batch: int, attempt: str, files: DataFrame | None) -> None:
         # The commit record lists the delivery files of the batch plus one marker row,
         # written by Spark in one job after the data job succeeded.
         marker = self.spark.createDataFrame([(None,)], "file_name string")
-        files = rows.select("file_name").distinct().unionByName(marker) if with_files else marker
-        files.select(
+        rows = files.unionByName(marker) if files is not None else marker
+        rows.select(
             F.lit(load_id).alias("load"), F.lit(batch).cast("int").alias("batch"), F.lit(attempt).alias("attempt"),
             "file_name",
         ).write.mode("append").parquet(self._path("_commits", table))
 
-    def _write_batches(self, table: str, load_id: str, rows: DataFrame, stop_after: int | None) -> tuple[int, int]:
+    def _write_batch(self, table: str, load_id: str, batch: int, rows: DataFrame, with_files: bool = True) -> None:
+        attempt = _new_id()
+        rows.write.mode("errorifexists").parquet(self._path(table, f"load={load_id}", f"attempt={attempt}", f"batch={batch}"))
+        self._commit(table, load_id, batch, attempt, rows.select("file_name").distinct() if with_files else None)
+
+    def _staged_log(self) -> AppendLog:
+        return AppendLog(self.spark, self._path("_staged"), "table_name string, load string, attempt string")
+
+    def _staged_attempt(self, table: str, load_id: str) -> str | None:
+        rows = self._staged_log().read().where((F.col("table_name") == table) & (F.col("load") == load_id)).collect()
+        return min(r["attempt"] for r in rows) if rows else None
+
+    def _stage(self, table: str, load_id: str, rows: DataFrame) -> str:
+        """Write all rows of a load once, split into batch folders by delivery file; returns the attempt."""
+        attempt = _new_id()
+        batched = rows.withColumn("batch", F.pmod(F.xxhash64("file_name"), F.lit(self.batches)).cast("int"))
+        batched.write.partitionBy("batch").mode("errorifexists").parquet(
+            self._path(table, f"load={load_id}", f"attempt={attempt}")
+        )
+        self._staged_log().append([(table, load_id, attempt)])
+        return attempt
+
+    def _staged(self, table: str, load_id: str, attempt: str) -> DataFrame:
+        """The staged rows of one load attempt, with their ``batch``."""
+        schema = T.StructType([*WAREHOUSE_SCHEMAS[table].fields, T.StructField("batch", T.IntegerType())])
+        return self.spark.read.schema(schema).parquet(self._path(table, f"load={load_id}", f"attempt={attempt}"))
+
+    def _commit_batches(self, table: str, load_id: str, attempt: str, stop_after: int | None) -> tuple[int, int]:
         done = {b for (ld, b) in self._committed_parts(table) if ld == load_id}
-        batched = rows.withColumn("_batch", F.pmod(F.xxhash64("file_name"), F.lit(self.batches)).cast("int"))
+        # Delivery files per batch: one small aggregate over the staged rows,
+        # bounded by the number of delivery files.
+        files = self._staged(table, load_id, attempt).select("batch", "file_name").distinct().checkpoint()
+        present = {r["batch"] for r in files.select("batch").distinct().collect()}
         written = skipped = 0
         for b in range(self.batches):
             if b in done:
@@ -183,10 +220,26 @@ class Warehouse:
                 continue
             if stop_after is not None and written >= stop_after:
                 raise LoadStopped(f"{table} load {load_id} stopped after {written} batches")
-            self._write_batch(table, load_id, b, batched.where(F.col("_batch") == b).drop("_batch"))
+            if b in present:
+                self._commit(table, load_id, b, attempt, files.where(F.col("batch") == b).select("file_name"))
+            else:
+                self._commit(table, load_id, b, EMPTY_BATCH, None)
             written += 1
         return written, skipped
 
+    def _write_load(
+        self, table: str, load_id: str, facts, check, stop_after: int | None,
+    ) -> tuple[int, int]:
+        """Stage a load's facts once (unless a finished attempt exists), check them, commit batches.
+
+        ``facts`` builds the rows; it is only called when nothing is staged yet.
+        """
+        attempt = self._staged_attempt(table, load_id)
+        if attempt is None:
+            attempt = self._stage(table, load_id, facts())
+        check(self._staged(table, load_id, attempt).drop("batch"))
+        return self._commit_batches(table, load_id, attempt, stop_after)
+
     def _start_row(self, table: str, load_id: str) -> int:
         rows = self._loads().read().where((F.col("table_name") == table) & (F.col("load") == load_id)).collect()
         if rows:
@@ -255,11 +308,15 @@ class Warehouse:
         start = self._start_row("education", load_id)
         self.quarantine_once(raw, "education", load_id)
         countries = self.register_countries(lines.select("country"), f"{load_id}-country") if register else self.table("country")
-        numbered = dense_ids(lines, LOAD_ORDER, "row_no", start=start)
-        facts = shape_education(numbered).join(countries, "country", "inner")
-        facts = facts.select(*EDUCATION_SCHEMA.fieldNames()).checkpoint()
-        self._validate(facts, "education", LINE_KEY, ["row_no", "country_id", "year"], countries)
-        written, skipped = self._write_batches("education", load_id, facts, stop_after)
+        def facts() -> DataFrame:
+            numbered = dense_ids(lines, LOAD_ORDER, "row_no", start=start)
+            return shape_education(numbered).join(countries, "country", "inner").select(*EDUCATION_SCHEMA.fieldNames())
+
+        written, skipped = self._write_load(
+            "education", load_id, facts,
+            lambda staged: self._validate(staged, "education", LINE_KEY, ["row_no", "country_id", "year"], countries),
+            stop_after,
+        )
         return LoadReport(load_id, "education", written, skipped, [])
 
     def load_energy(
@@ -274,11 +331,16 @@ class Warehouse:
         start = self._start_row("energy", load_id)
         self.quarantine_once(raw, "energy", load_id)
         countries = self.register_countries(lines.select("country"), f"{load_id}-country") if register else self.table("country")
-        numbered = dense_ids(lines, LOAD_ORDER, "row_no", start=start)
-        facts = shape_energy(numbered).join(countries, "country", "inner")
-        facts = facts.select(*ENERGY_SCHEMA.fieldNames()).checkpoint()
-        self._validate(facts, "energy", [*LINE_KEY, "source"], ["row_no", "source_id", "country_id"], countries)
-        written, skipped = self._write_batches("energy", load_id, facts, stop_after)
+        def facts() -> DataFrame:
+            numbered = dense_ids(lines, LOAD_ORDER, "row_no", start=start)
+            return shape_energy(numbered).join(countries, "country", "inner").select(*ENERGY_SCHEMA.fieldNames())
+
+        written, skipped = self._write_load(
+            "energy", load_id, facts,
+            lambda staged: self._validate(staged, "energy", [*LINE_KEY, "source"], ["row_no", "source_id", "country_id"],
+                                          countries),
+            stop_after,
+        )
         return LoadReport(load_id, "energy", written, skipped, absent)
 
     # Rebuild.
