@@ -18,8 +18,17 @@ ENERGY_REQUIRED_FIELDS = ("country",)
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
-    """One row per ``(file_name, line_no)``; copies of a line are identical."""
-    return raw.dropDuplicates(LINE_KEY)
+    """One row per ``(file_name, line_no)``.
+
+    Copies of a line are identical in every column, so a distinct over the
+    selected columns keeps exactly one row per line.  It runs as a hash
+    aggregate with a map-side partial step; keeping the first row per key
+    would need a sort-based aggregate for string columns.  A stream keeps
+    only the line key in its de-duplication state.
+    """
+    if raw.isStreaming:
+        return raw.dropDuplicates(LINE_KEY)
+    return raw.distinct()
 
 
 def education_accepted(c: str = "country", year: str = "year", pop: str = "pop") -> Column:

@@ -47,11 +47,13 @@ def rank_by(
     groups = list(groups or [])
     n = partitions or shuffle_partitions(df.sparkSession)
     key = F.col(value) if decimals is None else F.round(F.col(value), decimals)
-    keyed = df.withColumn("_rank_key", key)
+    checkpoint_root(df.sparkSession)
+    # The input is read twice (to count values and to attach ranks), so it is
+    # materialized once: its plan runs a single time, and a double sum cannot
+    # come out differently in the two reads.
+    keyed = df.withColumn("_rank_key", key).checkpoint()
     order = _value_order(descending)
-
     counts = keyed.groupBy(*groups, "_rank_key").agg(F.count(F.lit(1)).alias("_n"))
-    checkpoint_root(df.sparkSession)
     ranged = (
         counts.repartitionByRange(n, *[F.col(g).asc_nulls_first() for g in groups], order)
         .withColumn("_pid", F.spark_partition_id())
