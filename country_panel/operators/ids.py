@@ -79,8 +79,10 @@ def merge_countries(
     incoming = names.where(F.col(name_in).isNotNull()).select(F.col(name_in).alias(name_col)).distinct()
     known = dimension.select(F.col(name_col))
     new_names = incoming.join(known, name_col, "left_anti")
+    existing = dimension.select(id_col, name_col, F.lit(False).alias("is_new"))
+    if new_names.isEmpty():
+        # Most merges of a running load bring no new name: skip the numbering.
+        return existing
     start = max_value(dimension, id_col)
     numbered = dense_ids(new_names, [name_col], id_col, start=start)
-    return dimension.select(id_col, name_col, F.lit(False).alias("is_new")).unionByName(
-        numbered.select(id_col, name_col, F.lit(True).alias("is_new"))
-    )
+    return existing.unionByName(numbered.select(id_col, name_col, F.lit(True).alias("is_new")))
