@@ -270,7 +270,12 @@ class Warehouse:
             merged = merge_countries(self.table("country"), names, id_col="country_id", name_col="country",
                                      name_in="country")
             new = merged.where("is_new").select("country_id", "country")
-            self._write_batch("country", load_id, 0, new, with_files=False)
+            if new.isEmpty():
+                # Only the commit row: a stream merges names every micro-batch, and
+                # an empty folder per batch would be listed on every read.
+                self._commit("country", load_id, 0, EMPTY_BATCH, None)
+            else:
+                self._write_batch("country", load_id, 0, new, with_files=False)
         return self.table("country")
 
     def seed_countries(self, dimension: DataFrame, load_id: str = "seed") -> None:
