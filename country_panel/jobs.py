@@ -197,6 +197,10 @@ def schooling_energy_regression(spark: SparkSession, data_dir: str) -> DataFrame
     return correlations.schooling_energy_regression(*_edu_energy(spark, data_dir))
 
 
+def schooling_energy_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return correlations.schooling_energy_elasticity(*_edu_energy(spark, data_dir))
+
+
 # Approximate answers and sampling.
 
 def approx_distinct_countries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from country_panel.operators.lines import education_lines
 from country_panel.operators.ranking import rank_by
 from country_panel.plans.analyses import cohorts_of_year, country_source_production
 from country_panel.plans.energy_series import yearly_source_production
-from country_panel.plans.profiles import yearly_schooling
+from country_panel.plans.profiles import country_year_panel, yearly_schooling
 from country_panel.schema import SOURCES
 
 LAGS = (0, 10, 20)
@@ -128,3 +128,33 @@ def schooling_energy_regression(education: DataFrame, energy: DataFrame, year: i
         T.StructField("examples", T.LongType()),
     ])
     return examples.sparkSession.createDataFrame([(t, c, n) for t, c in zip(terms, coef)], schema)
+
+
+def schooling_energy_elasticity(education: DataFrame, energy: DataFrame) -> DataFrame:
+    """Per country, the log-log slope of mean schooling on total energy production across years.
+
+    A year counts when both its mean schooling and its production total over
+    the eight sources are positive.  ``elasticity`` is the least-squares slope
+    of ``ln(schooling)`` on ``ln(production)``: the percentage change in
+    schooling that goes with a one percent change in production.  It and
+    ``r2`` are NULL when production does not vary.  One partial aggregate per
+    country, so a country with most of the years costs no more than the rest.
+    """
+    panel = country_year_panel(education, energy).where(
+        (F.col("avg_schooling") > 0) & (F.col("total_production") > 0)
+    )
+    x, y = F.ln("total_production"), F.ln("avg_schooling")
+    fits = panel.groupBy("country").agg(
+        F.count(F.lit(1)).alias("years"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.var_pop(x).alias("_vx"),
+        F.regr_slope(y, x).alias("_slope"),
+        F.regr_r2(y, x).alias("_r2"),
+    )
+    varies = F.col("_vx") > 0
+    return fits.select(
+        "country", "years", "first_year", "last_year",
+        F.when(varies, F.col("_slope")).alias("elasticity"),
+        F.when(varies, F.col("_r2")).alias("r2"),
+    )
