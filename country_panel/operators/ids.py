@@ -78,7 +78,10 @@ def merge_countries(
     """
     incoming = names.where(F.col(name_in).isNotNull()).select(F.col(name_in).alias(name_col)).distinct()
     known = dimension.select(F.col(name_col))
-    new_names = incoming.join(known, name_col, "left_anti")
+    checkpoint_root(dimension.sparkSession)
+    # The new names are few: materialize them once, so the input that carries
+    # the names is read a single time, and the emptiness test below is cheap.
+    new_names = incoming.join(known, name_col, "left_anti").checkpoint()
     existing = dimension.select(id_col, name_col, F.lit(False).alias("is_new"))
     if new_names.isEmpty():
         # Most merges of a running load bring no new name: skip the numbering.

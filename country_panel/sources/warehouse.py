@@ -137,8 +137,13 @@ class Warehouse:
         """``load, batch, attempt, file_name`` for every committed batch of a table."""
         return self._commits(table).read()
 
+    def _committed_batches(self, table: str, load_id: str) -> set[int]:
+        # One row per committed batch of one load: bounded by the batch count.
+        rows = self.committed(table).where(F.col("load") == load_id).select("batch").distinct().collect()
+        return {r["batch"] for r in rows}
+
     def _committed_parts(self, table: str) -> dict[tuple[str, int], str]:
-        # One row per committed batch: bounded by loads times batches.
+        # One row per committed batch: loads times batches, or micro-batches of a stream.
         rows = self.committed(table).select("load", "batch", "attempt").distinct().collect()
         parts: dict[tuple[str, int], str] = {}
         for r in sorted(rows, key=lambda r: (r["load"], r["batch"], r["attempt"])):
@@ -148,12 +153,9 @@ class Warehouse:
     def table(self, table: str) -> DataFrame:
         """The committed rows of one warehouse table."""
         schema = WAREHOUSE_SCHEMAS[table]
-        parts = self._committed_parts(table)
-        if not parts:
-            return self.spark.createDataFrame([], schema)
         # A batch committed without an attempt had no rows, so it has no folder.
         paths = [self._path(table, f"load={ld}", f"attempt={a}", f"batch={b}")
-                 for (ld, b), a in sorted(parts.items()) if a != EMPTY_BATCH]
+                 for (ld, b), a in sorted(self._committed_parts(table).items()) if a != EMPTY_BATCH]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -208,7 +210,7 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(self._path(table, f"load={load_id}", f"attempt={attempt}"))
 
     def _commit_batches(self, table: str, load_id: str, attempt: str, stop_after: int | None) -> tuple[int, int]:
-        done = {b for (ld, b) in self._committed_parts(table) if ld == load_id}
+        done = self._committed_batches(table, load_id)
         # Delivery files per batch: one small aggregate over the staged rows,
         # bounded by the number of delivery files.
         files = self._staged(table, load_id, attempt).select("batch", "file_name").distinct().checkpoint()
@@ -280,7 +282,7 @@ class Warehouse:
 
     def seed_countries(self, dimension: DataFrame, load_id: str = "seed") -> None:
         """Start the dimension from an existing ``id, nome`` country table."""
-        if (load_id, 0) not in self._committed_parts("country"):
+        if not self.has_commit("country", load_id):
             rows = dimension.select(F.col("id").alias("country_id"), F.col("nome").alias("country"))
             self._write_batch("country", load_id, 0, rows, with_files=False)
 
@@ -351,10 +353,10 @@ class Warehouse:
     # Rebuild.
 
     def _unfinished_rebuild(self) -> tuple[str, str] | None:
-        rows = self._rebuilds.read().collect()
+        rows = self._rebuilds.read().orderBy(F.col("at").desc()).limit(1).collect()
         if not rows:
             return None
-        latest = max(rows, key=lambda r: r["at"])
+        latest = rows[0]
         if latest["finished"]:
             return None
         return latest["rebuild_id"], latest["generation"]
