@@ -1,6 +1,6 @@
 """Document fingerprints that can be subtracted: invertible Bloom lookup sketches of text passages.
 
-A text is cut into passages of up to twelve words that never cross a line end.
+A text is cut into passages of up to 32 words that never cross a line end.
 Their digests are dealt out to blocks of a few passages, and in each block every
 digest is added to three cells, which hold a count, the digests combined by XOR and
 the digests' checksums combined by XOR. Subtracting the cells of two versions leaves
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from country_panel.llm.storage import table, text_bytes
 
-PASSAGE = r"(?:[^ \t\n\x0B\f\r]++[ \t\x0B\f\r]*+){1,12}"
+PASSAGE = r"(?:[^ \t\n\x0B\f\r]++[ \t\x0B\f\r]*+){1,32}"
 BLOCK_PASSAGES = 8
+# Cells of a written block, then those tried one after the other to recover what differs.
 CELLS = (12, 36, 96, 300)
 ROUNDS = 8
 RANGE_BYTES = 8 << 20
@@ -50,17 +51,9 @@ def _check(digest: Column) -> Column:
     return F.hash(digest)
 
 
-def _cell_of(digest: Column, third: int, cells: int) -> Column:
-    """A digest's cell in each third of a block, from bits of its own."""
-    width = cells // 3
-    return F.shiftrightunsigned(digest, 14 * third).bitwiseAND(16383) % width + third * width
-
-
-def _falls_in(digest: Column, cell: Column, cells: int) -> Column:
-    width = cells // 3
-    return F.when(cell < width, _cell_of(digest, 0, cells)).when(cell < 2 * width, _cell_of(digest, 1, cells)).otherwise(
-        _cell_of(digest, 2, cells)
-    ) == cell
+def _place(digest: Column, third: int, cells: int) -> Column:
+    """A digest's cell within each third of a block, from bits of its own."""
+    return F.shiftrightunsigned(digest, 14 * third).bitwiseAND(16383) % (cells // 3)
 
 
 def _cell(n: Column, digests: Column, checks: Column) -> Column:
@@ -75,11 +68,14 @@ def _sketch(digests: Column, cells: int, less: Column | None = None) -> Column:
     """The cells of a block's digests, with those of ``less`` subtracted."""
     none = _cell(F.lit(0), F.lit(0), F.lit(0))
 
-    def cell(i: Column) -> Column:
-        own = _added(none, F.filter(digests, lambda d: _falls_in(d, i, cells)), 1)
-        return own if less is None else _added(own, F.filter(less, lambda d: _falls_in(d, i, cells)), -1)
+    def cell(i: Column, third: int) -> Column:
+        own = _added(none, F.filter(digests, lambda d: _place(d, third, cells) == i), 1)
+        return own if less is None else _added(own, F.filter(less, lambda d: _place(d, third, cells) == i), -1)
+
+    def cells_of(third: int) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(cells // 3 - 1)), lambda i: cell(i, third))
 
-    return F.transform(F.sequence(F.lit(0), F.lit(cells - 1)), cell)
+    return F.concat(*map(cells_of, range(3)))
 
 
 def _peeled(sketch: Column, cells: int) -> Column:
@@ -88,9 +84,12 @@ def _peeled(sketch: Column, cells: int) -> Column:
     def single(c: Column) -> Column:
         return (F.abs(c["n"]) == 1) & (c["checks"] == _check(c["digests"]))
 
+    width = cells // 3
+
     def without(sketch: Column, found: Column) -> Column:
         return F.transform(sketch, lambda c, i: F.aggregate(
-            F.filter(found, lambda f: _falls_in(f["digests"], i, cells)), c,
+            F.filter(found, lambda f: F.when(i < width, _place(f["digests"], 0, cells)).when(
+                i < 2 * width, _place(f["digests"], 1, cells)).otherwise(_place(f["digests"], 2, cells)) == i % width), c,
             lambda s, f: _cell(s["n"] - f["n"], s["digests"].bitwiseXOR(f["digests"]), s["checks"].bitwiseXOR(f["checks"])),
         ))
 
@@ -107,10 +106,12 @@ def _peeled(sketch: Column, cells: int) -> Column:
 def fingerprint(digests: Column) -> Column:
     """A text's sketch in writing: its number of passages, then the cells of all blocks."""
 
-    def block(i: Column, blocks: Column) -> Column:
-        cells = _sketch(_in_block(digests, i, blocks), CELLS[0])
+    def in_writing(cells: Column) -> Column:
         return F.array_join(F.transform(cells, lambda c: F.concat_ws(".", c["n"], F.hex(c["digests"]), F.hex(c["checks"]))), ",")
 
+    def block(i: Column, blocks: Column) -> Column:
+        return _let(_in_block(digests, i, blocks), lambda own: in_writing(_sketch(own, CELLS[0])))
+
     blocks = _n_blocks(F.size(digests))
     written = _let(blocks, lambda n: F.array_join(F.transform(F.sequence(F.lit(0), n - 1), lambda i: block(i, n)), ";"))
     return F.concat_ws(":", F.size(digests), written)
@@ -125,7 +126,7 @@ def likeness(a: Column, b: Column) -> Column:
 
     def differing(i: Column, blocks: Column) -> Column:
         def counted(both: Column) -> Column:
-            tries = [_peeled(_sketch(both["a"], n, both["b"]), n) for n in CELLS]
+            tries = [_peeled(_sketch(both["a"], n, both["b"]), n) for n in CELLS[1:]]
             plain = F.size(F.array_except(both["a"], both["b"])) + F.size(F.array_except(both["b"], both["a"]))
             return F.coalesce(*tries, plain)
 
