@@ -242,6 +242,14 @@ def country_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.country_name_variants(edu, en, pais)
 
 
+def schooling_gender_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.schooling_gender_gap(_edu(spark, data_dir))
+
+
+def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.reconcile_deliveries(*_t(spark, data_dir, "delivery_manifest", "education_rows", "energy_rows"))
+
+
 def energy_column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.energy_column_coverage(_en(spark, data_dir))
 

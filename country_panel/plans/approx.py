@@ -25,12 +25,13 @@ def approx_distinct_countries(education: DataFrame, energy: DataFrame) -> DataFr
 
     A theta sketch is mergeable across tasks, so no exact distinct set is
     ever gathered.  Line copies do not matter for a distinct count, so no
-    line de-duplication is needed either.
+    line de-duplication is needed either.  Names get a prefix because a sketch
+    ignores empty strings, and an empty name counts.
     """
     def one(raw: DataFrame, dataset: str, accepted) -> DataFrame:
         return raw.where(accepted).agg(
             F.lit(dataset).alias("dataset"),
-            F.theta_sketch_estimate(F.theta_sketch_agg("country", THETA_LG_ENTRIES)).cast("double").alias("estimate"),
+            F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("n"), "country"), THETA_LG_ENTRIES)).cast("double").alias("estimate"),
         )
 
     return one(education, "education", education_accepted()).unionByName(one(energy, "energy", energy_accepted()))

@@ -172,3 +172,21 @@ def country_source_totals(energy: DataFrame) -> DataFrame:
         F.struct(F.lit(s).alias("source"), *[F.col(f"{s}__{m}").alias(m) for m in measures]) for s in SOURCES
     ]
     return wide.select("country", F.inline(F.array(*structs)))
+
+
+def schooling_gender_gap(education: DataFrame) -> DataFrame:
+    """Per country and year, mean years of schooling of women less those of men, over age bands that have both.
+
+    Bands weigh the same however many lines describe them.
+    """
+    sex = F.upper("sex")
+    lines = education_lines(education, "country", "year", "sex", "agefrom", "ageto", "pop", "yr_sch")
+    bands = (
+        lines.where("agefrom is not null and ageto is not null").groupBy("country", "year", "agefrom", "ageto")
+        .agg(F.avg(F.when(sex == "F", F.col("yr_sch"))).alias("women"), F.avg(F.when(sex == "M", F.col("yr_sch"))).alias("men"))
+        .where("women is not null and men is not null")
+    )
+    means = bands.groupBy("country", "year").agg(
+        F.count("*").alias("bands"), F.avg("women").alias("years_women"), F.avg("men").alias("years_men")
+    )
+    return means.withColumn("gap", F.col("years_women") - F.col("years_men"))

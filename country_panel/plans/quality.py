@@ -213,3 +213,21 @@ def source_key_drift_report(producao: DataFrame, fonte: DataFrame) -> DataFrame:
     return joined.where(drift).select(
         "producao_id", "source", "fonte_id", found.alias("fonte_found"), "energia_id", "eletricidade_id"
     )
+
+
+def reconcile_deliveries(manifest: DataFrame, education: DataFrame, energy: DataFrame) -> DataFrame:
+    """Per dataset and file, the lines that the sender announced beside those that arrived, and a verdict."""
+    def arrived(raw: DataFrame, dataset: str) -> DataFrame:
+        files = raw.select("file_name", "line_no").distinct().groupBy("file_name")
+        return files.agg(F.count("*").alias("received")).withColumn("dataset", F.lit(dataset))
+
+    announced = manifest.select("dataset", "file_name", "expected_lines", F.lit(True).alias("announced"))
+    received = arrived(education, "education").unionByName(arrived(energy, "energy"))
+    both = announced.join(received, ["dataset", "file_name"], "full").withColumn("received_lines", F.coalesce("received", F.lit(0)))
+    expected, got = F.col("expected_lines"), F.col("received_lines")
+    status = (
+        F.when(F.col("announced").isNull(), "unannounced").when(expected.isNull(), "uncounted")
+        .when((got == 0) & (expected > 0), "missing").when(got < expected, "truncated")
+        .when(got > expected, "excess").otherwise("complete")
+    )
+    return both.select("dataset", "file_name", "expected_lines", "received_lines", status.alias("status"))

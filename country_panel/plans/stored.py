@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from country_panel.functions.columns import all_not_null, pearson
 from country_panel.operators.ranking import rank_by
-from country_panel.plans.analyses import RANK_DECIMALS, attach_cohorts, correlations_to_rows
+from country_panel.plans.analyses import attach_cohorts, correlations_to_rows
 from country_panel.schema import SLOT_LABELS, SOURCE_SLOTS
 
 ELECTRICITY_SLOTS = ("hidro", "nuclear")
@@ -146,8 +146,8 @@ def renewable_education_rank_as_written(
         .groupBy("pais_id", "pais")
         .agg(F.avg("media_anos_estudo").alias("media_anos_estudo"))
     )
-    r1 = rank_by(ren.select("pais", "media_producao_renovavel"), "media_producao_renovavel", "_r1", decimals=RANK_DECIMALS)
-    r2 = rank_by(edu.select("pais", "media_anos_estudo"), "media_anos_estudo", "_r2", decimals=RANK_DECIMALS)
+    r1 = rank_by(ren.select("pais", "media_producao_renovavel"), "media_producao_renovavel", "_r1")
+    r2 = rank_by(edu.select("pais", "media_anos_estudo"), "media_anos_estudo", "_r2")
     joined = r1.join(r2, "pais", "inner")
     return joined.select(
         "pais", "media_producao_renovavel", "media_anos_estudo",

@@ -91,7 +91,9 @@ class AppendLog:
     def read(self) -> DataFrame:
         try:
             return self.spark.read.schema(self.ddl).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], self.ddl)
 
 
@@ -105,7 +107,7 @@ class Warehouse:
         checkpoint_root(spark)
         self._generations = AppendLog(spark, f"{self.root}/_generations", "generation string, created_at timestamp")
         self._rebuilds = AppendLog(
-            spark, f"{self.root}/_rebuilds", "rebuild_id string, generation string, finished boolean, at timestamp"
+            spark, f"{self.root}/_rebuilds", "rebuild_id string, generation string, finished boolean, at timestamp, inputs string"
         )
         self.generation = self._current_generation() or self.reset()
 
@@ -201,7 +203,6 @@ class Warehouse:
         batched.write.partitionBy("batch").mode("errorifexists").parquet(
             self._path(table, f"load={load_id}", f"attempt={attempt}")
         )
-        self._staged_log().append([(table, load_id, attempt)])
         return attempt
 
     def _staged(self, table: str, load_id: str, attempt: str) -> DataFrame:
@@ -232,14 +233,17 @@ class Warehouse:
     def _write_load(
         self, table: str, load_id: str, facts, check, stop_after: int | None,
     ) -> tuple[int, int]:
-        """Stage a load's facts once (unless a finished attempt exists), check them, commit batches.
+        """Stage a load's facts once (unless a checked attempt exists), check them, commit batches.
 
-        ``facts`` builds the rows; it is only called when nothing is staged yet.
+        ``facts`` builds the rows; it is only called when nothing is staged yet. An
+        attempt counts as staged once it has passed the checks, so a load that failed
+        them can be repeated with corrected lines.
         """
         attempt = self._staged_attempt(table, load_id)
         if attempt is None:
             attempt = self._stage(table, load_id, facts())
-        check(self._staged(table, load_id, attempt).drop("batch"))
+            check(self._staged(table, load_id, attempt).drop("batch"))
+            self._staged_log().append([(table, load_id, attempt)])
         return self._commit_batches(table, load_id, attempt, stop_after)
 
     def _start_row(self, table: str, load_id: str) -> int:
@@ -314,10 +318,10 @@ class Warehouse:
         lines = education_lines(raw, *LOAD_ORDER, "country", "year", "sex", "agefrom", "ageto", "pop", *EDUCATION_MEASURES)
         start = self._start_row("education", load_id)
         self.quarantine_once(raw, "education", load_id)
-        countries = self.register_countries(lines.select("country"), f"{load_id}-country") if register else self.table("country")
+        countries = self.register_countries(lines.select("country"), f"{load_id}-country-{_new_id()}") if register else self.table("country")
         def facts() -> DataFrame:
             numbered = dense_ids(lines, LOAD_ORDER, "row_no", start=start)
-            return shape_education(numbered).join(countries, "country", "inner").select(*EDUCATION_SCHEMA.fieldNames())
+            return shape_education(numbered).join(countries, "country", "left").select(*EDUCATION_SCHEMA.fieldNames())
 
         written, skipped = self._write_load(
             "education", load_id, facts,
@@ -337,10 +341,10 @@ class Warehouse:
         lines = energy_lines(raw, *LOAD_ORDER, "country", "year", *present)
         start = self._start_row("energy", load_id)
         self.quarantine_once(raw, "energy", load_id)
-        countries = self.register_countries(lines.select("country"), f"{load_id}-country") if register else self.table("country")
+        countries = self.register_countries(lines.select("country"), f"{load_id}-country-{_new_id()}") if register else self.table("country")
         def facts() -> DataFrame:
             numbered = dense_ids(lines, LOAD_ORDER, "row_no", start=start)
-            return shape_energy(numbered).join(countries, "country", "inner").select(*ENERGY_SCHEMA.fieldNames())
+            return shape_energy(numbered).join(countries, "country", "left").select(*ENERGY_SCHEMA.fieldNames())
 
         written, skipped = self._write_load(
             "energy", load_id, facts,
@@ -352,12 +356,13 @@ class Warehouse:
 
     # Rebuild.
 
-    def _unfinished_rebuild(self) -> tuple[str, str] | None:
+    def _unfinished_rebuild(self, inputs: str) -> tuple[str, str] | None:
+        """The latest rebuild, if it stopped and covered exactly these inputs."""
         rows = self._rebuilds.read().orderBy(F.col("at").desc()).limit(1).collect()
         if not rows:
             return None
         latest = rows[0]
-        if latest["finished"]:
+        if latest["finished"] or latest["inputs"] != inputs:
             return None
         return latest["rebuild_id"], latest["generation"]
 
@@ -369,15 +374,17 @@ class Warehouse:
         Countries are registered once from both datasets before either load,
         so ids run from 1 without gaps in code-point order of the names.
         ``stop_after`` stops after that many batch writes (a bounded run that
-        a later call resumes).
+        a later call resumes).  A stopped rebuild is only resumed with the lines it
+        began with; when lines came, went or changed since, everything is loaded anew.
         """
-        unfinished = self._unfinished_rebuild() if resume else None
+        inputs = f"{_content_key(energy_raw)} {_content_key(education_raw)}"
+        unfinished = self._unfinished_rebuild(inputs) if resume else None
         if unfinished is not None:
             rebuild_id, self.generation = unfinished
         else:
             self.reset()
             rebuild_id = _new_id()
-            self._rebuilds.append([(rebuild_id, self.generation, False, dt.datetime.now(dt.timezone.utc))])
+            self._rebuilds.append([(rebuild_id, self.generation, False, dt.datetime.now(dt.timezone.utc), inputs)])
         names = energy_lines(energy_raw, "country").select("country").unionByName(
             education_lines(education_raw, "country").select("country")
         )
@@ -387,10 +394,17 @@ class Warehouse:
         if budget is not None:
             budget = max(budget - report.batches_written, 0)
         self.load_education(education_raw, f"{rebuild_id}-education", register=False, stop_after=budget)
-        self._rebuilds.append([(rebuild_id, self.generation, True, dt.datetime.now(dt.timezone.utc))])
+        self._rebuilds.append([(rebuild_id, self.generation, True, dt.datetime.now(dt.timezone.utc), inputs)])
         return self.row_counts()
 
 
+def _content_key(lines: DataFrame) -> str:
+    """A key of a table's columns and rows, whatever their order."""
+    hashed = F.xxhash64(*[F.col(c) for c in lines.columns]).cast("decimal(38,0)")
+    rows, total = lines.agg(F.count("*"), F.sum(hashed)).first()
+    return f"{','.join(lines.columns)}:{rows}:{total}"
+
+
 def shape_education(lines: DataFrame) -> DataFrame:
     """Cohort fact columns from accepted education lines (before country ids).
 

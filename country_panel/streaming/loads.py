@@ -9,6 +9,9 @@ rejected lines are quarantined, new country names are appended to the
 dimension, and the shaped facts are committed under the micro-batch id.  All
 three writes are skipped when that id is already committed, which is what
 makes a restart from the last checkpoint neither lose nor double lines.
+Micro-batch ids start at 0 again with a new checkpoint, so they are kept apart by
+the id of the streaming query, and such a stream leaves out the lines that
+earlier ones have stored.
 
 The facts carry no row numbers: numbering in arrival order would need the
 whole history.  Country ids follow the dimension rules of a batch load (names
@@ -19,6 +22,7 @@ assigned in the order names first arrive.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from country_panel.operators.lines import LINE_KEY, education_accepted, energy_accepted
@@ -37,7 +41,13 @@ def new_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
 
 def _load_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int, dataset: str, table: str, shape) -> None:
     schema = WAREHOUSE_SCHEMAS[table]
-    load_id = f"{table}-{batch_id}"
+    stream = f"{table}-{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-"
+    load_id = f"{stream}{batch_id}"
+    if not warehouse.committed(table).where(~F.col("load").startswith(stream)).isEmpty():
+        handled = warehouse.table(table).select(*LINE_KEY).unionByName(
+            warehouse.quarantine(dataset).where(~F.col("load").startswith(stream)).select(*LINE_KEY)
+        )
+        batch = batch.join(handled, LINE_KEY, "left_anti")
     batch = batch.persist()
     try:
         warehouse.quarantine_once(batch, dataset, load_id)
