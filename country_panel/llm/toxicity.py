@@ -25,8 +25,6 @@ BITS = 20
 # The penalty has to outweigh what a word seen in a single example can gain over all epochs.
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 8.0, 0.1
 EPOCHS = 5
-# Toxic documents are rare, so each counts as several.
-TOXIC_WEIGHT = 4.0
 
 # ASCII punctuation counts as a space, so that "word" and "word," are one feature.
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -72,12 +70,11 @@ def ftrl(examples: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS) -
         over = np.maximum(np.abs(z[i]) - penalty[i], 0)
         return -np.sign(z[i]) * over / ((BETA + np.sqrt(n[i])) / ALPHA + L2)
 
-    importance = np.where(labels == 1, TOXIC_WEIGHT, 1.0)
     for _ in range(epochs):
-        for i, label, times in zip(examples, labels, importance):
+        for i, label in zip(examples, labels):
             i = np.append(i, len(z) - 1)
             w = weights(i)
-            gradient = times * (1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label)
+            gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label
             z[i] += gradient - (np.sqrt(n[i] + gradient**2) - np.sqrt(n[i])) / ALPHA * w
             n[i] += gradient**2
     return weights(slice(None))
