@@ -35,10 +35,6 @@ def nan_to_null(c: Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
-def null_to_nan(c: Column) -> Column:
-    return F.coalesce(c, F.lit(float("nan")))
-
-
 def sum_present(cols: list[Column]) -> Column:
     """Row-wise sum of the non-NULL values; NULL when every value is NULL."""
     if not cols:
@@ -72,11 +68,6 @@ def pearson(y: Column, x: Column) -> Column:
     )
 
 
-def pearson_from_moments(n: Column, sxy: Column, sxx: Column, syy: Column) -> Column:
-    """Pearson correlation from already aggregated centred moments."""
-    return F.when((n >= 2) & (sxx != 0) & (syy != 0), sxy / F.sqrt(sxx * syy))
-
-
 _SPACES = re.compile(r"\s+")
 
 

@@ -388,16 +388,25 @@ def import_normalized_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalized.import_energy(*_t(spark, data_dir, "pais", "producao", "fonte", "energia", "eletricidade"))
 
 
+def merge_energy_latest(tables: VersionedTables, lines: DataFrame) -> DataFrame:
+    """Merge newly delivered lines into the stored current line per country-year."""
+    return tables.write_table("energy_current", quality.upsert_energy_latest(lines, tables.find("energy_current")))
+
+
+def merge_education_latest(tables: VersionedTables, lines: DataFrame) -> DataFrame:
+    """Merge newly delivered lines into the stored current line per cohort."""
+    return tables.write_table("education_current", quality.upsert_education_latest(lines, tables.find("education_current")))
+
+
 def upsert_energy_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current line per country-year, written as the current-state table."""
-    state = quality.upsert_energy_latest(_en(spark, data_dir))
-    return VersionedTables(spark, new_run_dir(spark, "current-energy")).write_table("energy_current", state)
+    return merge_energy_latest(VersionedTables(spark, new_run_dir(spark, "current-energy")), _en(spark, data_dir))
 
 
 def upsert_education_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current line per cohort, written as the current-state table."""
-    state = quality.upsert_education_latest(_edu(spark, data_dir))
-    return VersionedTables(spark, new_run_dir(spark, "current-education")).write_table("education_current", state)
+    tables = VersionedTables(spark, new_run_dir(spark, "current-education"))
+    return merge_education_latest(tables, _edu(spark, data_dir)).drop("delivered_at")
 
 
 # Models.

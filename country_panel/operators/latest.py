@@ -29,16 +29,19 @@ def latest_per_key(
     )
 
 
-def merge_current_state(current: DataFrame, incoming: DataFrame, keys: list[str], carry: list[str]) -> DataFrame:
-    """Fold a new batch of candidate lines into an existing current-state table.
+def merge_current_state(current: DataFrame | None, incoming: DataFrame, keys: list[str], carry: list[str]) -> DataFrame:
+    """Fold new lines into a current-state table, or start one.
 
     ``current`` carries ``revisions``; the merged state keeps the better line per
     key and adds up revision counts, so the result does not depend on batch order.
+    Lines merged before must not come again, or they count as further revisions.
     """
-    fields = [*WINNER_ORDER, *[c for c in carry if c not in WINNER_ORDER]]
-    inc = latest_per_key(incoming, keys, carry)
-    both = current.select(*keys, *fields, "revisions").unionByName(inc.select(*keys, *fields, "revisions"))
+    new = latest_per_key(incoming, keys, carry)
+    if current is None:
+        return new
+    fields = [c for c in new.columns if c not in (*keys, "revisions")]
+    both = current.select(*new.columns).unionByName(new)
     merged = both.groupBy(*keys).agg(
-        F.max(F.struct(*[F.col(c) for c in fields])).alias("_win"), F.sum("revisions").alias("revisions")
+        F.max(F.struct(*fields)).alias("_win"), F.sum("revisions").alias("revisions")
     )
     return merged.select(*keys, *[F.col(f"_win.{c}").alias(c) for c in fields], "revisions")

@@ -47,15 +47,3 @@ def unpivot_sources(
         if s in SOURCES
     ]
     return wide.select(*keep, F.inline(F.array(*structs)))
-
-
-def wide_to_long(
-    wide: DataFrame, keep: list[str], value_columns: dict[str, str], value_name: str,
-    label_name: str = "source", dtype: str = "double",
-) -> DataFrame:
-    """Generic narrow unpivot: ``value_columns`` maps a label to its wide column."""
-    structs = [
-        F.struct(F.lit(label).alias(label_name), F.col(column).cast(dtype).alias(value_name))
-        for label, column in value_columns.items()
-    ]
-    return wide.select(*keep, F.inline(F.array(*structs)))

@@ -3,16 +3,18 @@
 Correlations are single global aggregates over centred moments
 (``regr_*``), one aggregate per source or source pair, so all of them
 finish in one pass with partial aggregation and no grouping shuffle.  The
-regression accumulates the 9x9 normal-equation matrix the same way and
-solves the small system on the driver.
+regression reduces every partition to a small triangular factor, which keeps
+the precision that sums of squares would lose, and solves the stacked factors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from country_panel.functions.columns import pearson
 from country_panel.operators.lines import education_lines
@@ -101,33 +103,32 @@ def regression_examples(education: DataFrame, energy: DataFrame, year: int = 201
     return label.join(feats, "country", "inner")
 
 
+def _triangular_factors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A partition's examples as the triangular factor of their matrix, at most one row per column."""
+    factor, examples = None, 0
+    for batch in batches:
+        rows = batch.to_numpy(dtype=float)
+        examples += len(rows)
+        factor = np.linalg.qr(rows if factor is None else np.vstack([factor, rows]), mode="r")
+    if examples:
+        yield pd.DataFrame({"row": list(factor), "examples": [examples, *[0] * (len(factor) - 1)]})
+
+
 def schooling_energy_regression(education: DataFrame, energy: DataFrame, year: int = 2010) -> DataFrame:
     """Least-squares fit of mean schooling on per-source production; minimum-norm when singular."""
     examples = regression_examples(education, energy, year)
     terms = ["intercept", *SOURCES]
-    xs = [F.lit(1.0), *[F.col(f"x_{s}") for s in SOURCES]]
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i in range(len(xs)):
-        aggs.append(F.sum(xs[i] * F.col("y")).alias(f"b{i}"))
-        for j in range(i, len(xs)):
-            aggs.append(F.sum(xs[i] * xs[j]).alias(f"g{i}_{j}"))
-    row = examples.agg(*aggs).first()
-    n = int(row["n"] or 0)
-    p = len(xs)
-    if n == 0:
-        coef = [None] * p
-    else:
-        gram = np.zeros((p, p))
-        for i in range(p):
-            for j in range(i, p):
-                gram[i, j] = gram[j, i] = row[f"g{i}_{j}"]
-        rhs = np.array([row[f"b{i}"] for i in range(p)])
-        coef = [float(v) for v in np.linalg.lstsq(gram, rhs, rcond=None)[0]]
-    schema = T.StructType([
-        T.StructField("term", T.StringType()), T.StructField("coefficient", T.DoubleType()),
-        T.StructField("examples", T.LongType()),
-    ])
-    return examples.sparkSession.createDataFrame([(t, c, n) for t, c in zip(terms, coef)], schema)
+    matrix = examples.select(F.lit(1.0).alias("intercept"), *[f"x_{s}" for s in SOURCES], "y")
+    # At most ten short rows per partition.
+    factors = matrix.mapInPandas(_triangular_factors, "row array<double>, examples bigint").collect()
+    n = sum(f["examples"] for f in factors)
+    coef = [None] * len(terms)
+    if n:
+        stacked = np.array([f["row"] for f in factors])
+        coef = [float(v) for v in np.linalg.lstsq(stacked[:, :-1], stacked[:, -1], rcond=None)[0]]
+    return examples.sparkSession.createDataFrame(
+        [(t, c, n) for t, c in zip(terms, coef)], "term string, coefficient double, examples bigint"
+    )
 
 
 def schooling_energy_elasticity(education: DataFrame, energy: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from country_panel.functions.columns import normalized_name
 from country_panel.operators.checks import duplicate_keys, null_violations, orphans
-from country_panel.operators.latest import latest_per_key
+from country_panel.operators.latest import merge_current_state
 from country_panel.operators.lines import (
     LINE_KEY,
     distinct_lines,
@@ -137,19 +137,19 @@ def energy_column_coverage(energy: DataFrame) -> DataFrame:
     return counts.select(F.inline(F.array(*structs)))
 
 
-def upsert_energy_latest(energy: DataFrame) -> DataFrame:
-    """One current line per exact (country, year): the latest delivered."""
+def upsert_energy_latest(energy: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """One current line per exact (country, year): the latest delivered, of these lines and ``current``."""
     lines = energy_lines(energy, "country", "year", "delivered_at", require_year=True)
-    return latest_per_key(lines, ["country", "year"], []).select(
+    return merge_current_state(current, lines, ["country", "year"], []).select(
         "country", "year", "file_name", "line_no", "delivered_at", "revisions"
     )
 
 
-def upsert_education_latest(education: DataFrame) -> DataFrame:
-    """One current line per cohort: the latest delivered, with its schooling."""
+def upsert_education_latest(education: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """One current line per cohort, with its schooling: the latest delivered, of these lines and ``current``."""
     lines = education_lines(education, *COHORT_KEY, "delivered_at", "yr_sch")
-    return latest_per_key(lines, COHORT_KEY, ["yr_sch"]).select(
-        *COHORT_KEY, "file_name", "line_no", "yr_sch", "revisions"
+    return merge_current_state(current, lines, COHORT_KEY, ["yr_sch"]).select(
+        *COHORT_KEY, "file_name", "line_no", "delivered_at", "yr_sch", "revisions"
     )
 
 

@@ -1,26 +1,10 @@
-"""Readers for delivered files and stored tables.
-
-Delivered lines arrive either as CSV files (as the data providers ship them)
-or as a Parquet table with one row per CSV line plus delivery bookkeeping
-(``file_name``, ``line_no``, ``delivered_at``).  Both readers select columns
-by name, so reordered or extra columns are harmless, and cast explicitly
-instead of inferring types.
-"""
+"""Readers for delivered lines and stored tables, and checks of their columns."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from country_panel.schema import (
-    EDUCATION_MEASURES,
-    EDUCATION_REQUIRED,
-    ENERGY_REQUIRED,
-    EXPECTED_ENERGY_COLUMNS,
-)
+from pyspark.sql import DataFrame, SparkSession
 
-# Cell texts that mean "no value" in delivered CSV files.
-MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL")
+from country_panel.schema import EXPECTED_ENERGY_COLUMNS
 
 
 class MissingColumnsError(ValueError):
@@ -42,75 +26,3 @@ def absent_energy_columns(df: DataFrame) -> list[str]:
     """The expected wide energy measure columns that this input does not carry."""
     present = set(df.columns)
     return [c for c in EXPECTED_ENERGY_COLUMNS if c not in present]
-
-
-def _blank_to_null(c: Column) -> Column:
-    trimmed = F.trim(c)
-    return F.when(trimmed.isin(*MISSING_TOKENS), F.lit(None)).otherwise(trimmed)
-
-
-def _read_csv_strings(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("multiLine", False)
-        .option("escape", '"')
-        .csv(path)
-    )
-    return raw.withColumn("file_name", F.col("_metadata.file_path")).withColumn(
-        "delivered_at", F.col("_metadata.file_modification_time")
-    )
-
-
-def _with_line_numbers(df: DataFrame) -> DataFrame:
-    # Split position and in-split order are captured at the scan, so the
-    # numbering follows the file order without a global sort.
-    keyed = df.withColumn("_block", F.col("_metadata.file_block_start")).withColumn(
-        "_seq", F.monotonically_increasing_id()
-    )
-    from country_panel.operators.ids import dense_ids
-
-    numbered = dense_ids(
-        keyed, ["file_name", "_block", "_seq"], "line_no", groups=["file_name"]
-    )
-    return numbered.drop("_block", "_seq")
-
-
-def read_education_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Education CSV files as delivered lines: bookkeeping plus the 17 required columns.
-
-    A file that lacks a required column fails here, before anything is written.
-    """
-    raw = _read_csv_strings(spark, path)
-    require_columns(raw, EDUCATION_REQUIRED, "education file")
-    typed = raw.select(
-        "file_name",
-        "delivered_at",
-        F.col("country").alias("country"),
-        _blank_to_null(F.col("year")).cast("int").alias("year"),
-        F.col("sex").alias("sex"),
-        _blank_to_null(F.col("agefrom")).cast("double").cast("int").alias("agefrom"),
-        _blank_to_null(F.col("ageto")).cast("double").cast("int").alias("ageto"),
-        _blank_to_null(F.col("pop")).cast("double").alias("pop"),
-        *[_blank_to_null(F.col(c)).cast("double").alias(c) for c in EDUCATION_MEASURES],
-    )
-    return _with_line_numbers(typed)
-
-
-def read_energy_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Wide energy CSV files as delivered lines.
-
-    ``country`` and ``year`` are required; each of the 48 measure columns is
-    optional and stays absent when the file does not carry it.
-    """
-    raw = _read_csv_strings(spark, path)
-    require_columns(raw, ENERGY_REQUIRED, "energy file")
-    measures = [c for c in EXPECTED_ENERGY_COLUMNS if c in raw.columns]
-    typed = raw.select(
-        "file_name",
-        "delivered_at",
-        F.col("country").alias("country"),
-        _blank_to_null(F.col("year")).cast("double").cast("int").alias("year"),
-        *[_blank_to_null(F.col(c)).cast("double").alias(c) for c in measures],
-    )
-    return _with_line_numbers(typed)

@@ -9,6 +9,7 @@ Everything under ``root`` is written once and never deleted or overwritten:
     <gen>/_commits/<table>/               one row per committed batch and delivery file
     <gen>/_loads/                         load manifests: first row number per load
     <gen>/_quarantine/<dataset>/          lines a load rejected, with the reason
+    <gen>/_columns/<dataset>/             columns that loads missed, and files refused for them
 
 A table is the union of its committed batch attempts, so a reader never
 sees rows of an attempt that did not finish; such an attempt stays behind
@@ -172,6 +173,19 @@ class Warehouse:
         ddl = "dataset string, file_name string, line_no bigint, reason string, load string"
         return AppendLog(self.spark, self._path("_quarantine", dataset), ddl).read()
 
+    def column_reports(self, dataset: str) -> DataFrame:
+        """Columns that loads missed, per delivery file; ``file_name`` is null for a table of lines."""
+        return AppendLog(
+            self.spark, self._path("_columns", dataset), "load string, file_name string, refused boolean, missing array<string>"
+        ).read()
+
+    def report_columns(self, dataset: str, load_id: str, report: DataFrame) -> None:
+        """Record the missing columns of one load's files, once per load id."""
+        if self.column_reports(dataset).where(F.col("load") == load_id).isEmpty():
+            report.select(F.lit(load_id).alias("load"), "file_name", "refused", "missing").write.mode("append").parquet(
+                self._path("_columns", dataset)
+            )
+
     # Commit protocol.
 
     def _commit(self, table: str, load_id: str, batch: int, attempt: str, files: DataFrame | None) -> None:
@@ -337,6 +351,9 @@ class Warehouse:
         require_columns(raw, ENERGY_REQUIRED, "energy file")
         load_id = load_id or _new_id()
         absent = absent_energy_columns(raw)
+        if absent:
+            missing = self.spark.createDataFrame([(None, False, absent)], "file_name string, refused boolean, missing array<string>")
+            self.report_columns("energy", load_id, missing)
         present = [c for c in EXPECTED_ENERGY_COLUMNS if c in raw.columns]
         lines = energy_lines(raw, *LOAD_ORDER, "country", "year", *present)
         start = self._start_row("energy", load_id)
@@ -442,11 +459,16 @@ class VersionedTables:
         self._pointers.append([(name, path, dt.datetime.now(dt.timezone.utc))])
         return self.spark.read.parquet(path)
 
-    def table(self, name: str) -> DataFrame:
+    def find(self, name: str) -> DataFrame | None:
+        """The live version of a table, or None before its first write."""
         rows = self._pointers.read().where(F.col("table_name") == name).orderBy(F.col("at").desc()).limit(1).collect()
-        if not rows:
+        return self.spark.read.parquet(rows[0]["path"]) if rows else None
+
+    def table(self, name: str) -> DataFrame:
+        found = self.find(name)
+        if found is None:
             raise KeyError(f"no table {name!r} in {self.root}")
-        return self.spark.read.parquet(rows[0]["path"])
+        return found
 
     def reset(self, schemas: dict[str, T.StructType] | None = None) -> DataFrame:
         """Drop and recreate the normalized tables empty; list their columns and row counts."""

@@ -102,3 +102,10 @@ def education_stream_facts(warehouse: Warehouse) -> DataFrame:
 def energy_stream_facts(warehouse: Warehouse) -> DataFrame:
     """The committed facts of the energy stream, in table column order."""
     return warehouse.table("energy_stream")
+
+
+def rejected_lines(warehouse: Warehouse, dataset: str) -> DataFrame:
+    """The lines a continuous load rejected, with the reason and the micro-batch that first met them."""
+    return warehouse.quarantine(dataset).where(F.col("load").startswith(f"{dataset}_stream-")).select(
+        "dataset", F.substring_index("load", "-", -1).cast("bigint").alias("batch_id"), *LINE_KEY, "reason"
+    )
