@@ -1,7 +1,8 @@
 """Passages that repeat across documents, exactly or nearly, found by MinHash banding.
 
-Texts are cut into passages at line ends and at some sentence ends, chosen by the
-sentence's last word, so that a copied passage is cut alike wherever it stands.
+Texts are cut into passages at line ends and, inside longer lines, before words
+chosen by the hashes of their neighbours alone, so that a copied passage is cut
+alike wherever it stands, in the middle of a sentence too.
 Passages that collide in a band are compared by the exact Jaccard similarity of
 their word 5-grams. Connected passages form a cluster, which the document with the
 smallest id keeps and all other documents lose.
@@ -23,7 +24,7 @@ from country_panel.llm.storage import small_enough, table, text_bytes, written
 from country_panel.llm.words import Chunk, chunks, distinct_each, hashed_words, mix, ngrams, sums_each, word_starts
 
 SIZE, PERCENT = 5, 80
-LEAST_WORDS = 12
+LEAST_WORDS = 10
 RECALL = 0.99
 BLOCK_TEXT_BYTES = 32 << 20
 
@@ -46,6 +47,26 @@ class Passages(NamedTuple):
     bounds: np.ndarray
 
 
+def marked(words: np.ndarray) -> np.ndarray:
+    """Words that, with the word before, have the least hash among their ``LEAST_WORDS`` - 1 neighbours on either side.
+
+    Where words repeat in a loop, none but the first can be the least.
+    """
+    out, width = np.zeros(len(words), bool), LEAST_WORDS - 1
+    if len(words) <= 2 * width:
+        return out
+    hashes = words.copy()
+    hashes[1:] += words[:-1] * np.uint64(3)
+    hashes = mix(hashes)
+    least, span = hashes, 1
+    while span < width:
+        step = min(span, width - span)
+        least, span = np.minimum(least[:-step], least[step:]), span + step
+    own = hashes[width:-width]
+    out[width:-width] = (own < least[: len(own)]) & (own <= least[width + 1 :])
+    return out
+
+
 def cut(chunk: Chunk) -> Passages:
     starts = word_starts(chunk)
     words, bounds = hashed_words(chunk, starts)
@@ -53,13 +74,14 @@ def cut(chunk: Chunk) -> Passages:
         none = np.zeros(0, np.int64)
         return Passages(words, none, none, none, np.zeros(1, np.int64))
     lines = np.cumsum(chunk.data == 10)
-    new_line = lines[starts[1:]] != lines[starts[:-1]]
-    blank = np.isin(chunk.data, list(b" \t\n\v\f\r"))
-    last_word_byte = np.maximum.accumulate(np.where(blank, 0, np.arange(len(blank))))[starts[1:] - 1]
-    sentence = np.isin(chunk.data[last_word_byte], list(b".!?")) & (words[:-1] % np.uint64(3) == 0)
-    first = np.concatenate(([True], new_line | sentence))
+    first = np.concatenate(([True], lines[starts[1:]] != lines[starts[:-1]]))
     heads = bounds[:-1][np.diff(bounds) > 0]
     first[heads] = True
+    begins = np.flatnonzero(first)
+    lengths, at = np.diff(begins, append=len(words)), np.arange(len(words))
+    before = at - np.repeat(begins, lengths)
+    after = np.repeat(lengths, lengths) - before
+    first |= marked(words) & (before >= LEAST_WORDS) & (after >= LEAST_WORDS)
     first = np.flatnonzero(first)
     document = np.searchsorted(bounds, first, "right") - 1
     return Passages(words, document + chunk.first, np.arange(len(first)) - np.searchsorted(document, document), starts[first], np.append(first, len(words)))

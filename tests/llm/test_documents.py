@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from country_panel.llm import bpe, exact_dedup, fingerprints, language_id, language_model, ngram_join, packing, passages, quality, toxicity
+from country_panel.llm import bpe, components, exact_dedup, fingerprints, language_id, language_model, ngram_join, packing, passages, quality, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, component string, score double"
 WORDS = [f"word{i}" for i in range(400)]
@@ -178,6 +178,25 @@ def test_repeated_passages(docs):
     assert left[1].text is None and left[16].n_chars == len(left[16].text) and left[16].component == "clash"
 
 
+def test_repeats_inside_a_line(spark):
+    shared = [prose(1000 + i, 60) for i in range(40)]
+    texts = [" ".join((prose(2 * i, 50 + i), shared[i // 2], prose(2 * i + 1, 70))) for i in range(80)]
+    clean = [prose(5000 + i, 150) for i in range(20)] + ["so la " * 300]
+    found = passages.repeated_passages(frame(spark, texts + clean)).collect()
+    pairs = {(r.keep_doc_id, r.doc_id) for r in found}
+    assert pairs <= {(i, i + 1) for i in range(1, 80, 2)} and len(pairs) >= 36
+
+
+def test_links_within_a_task():
+    rng = np.random.default_rng(3)
+    a, b = rng.integers(-500, 500, (2, 450))
+    least = {x: x for x in {*a.tolist(), *b.tolist()}}
+    for _ in least:
+        for x, y in zip(a.tolist(), b.tolist()):
+            least[x] = least[y] = min(least[x], least[y])
+    assert dict(zip(*(x.tolist() for x in components.least_reachable(a, b)))) == {x: y for x, y in least.items() if x != y}
+
+
 def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     model = language_model.train(none)
