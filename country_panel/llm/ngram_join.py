@@ -53,7 +53,7 @@ def _profiles(size: int):
         sketch = np.zeros(1 << SKETCH_BITS, np.uint32)
         for batch in batches:
             for first, last, values, bounds, keys in _sets(batch.column("text"), size):
-                sketch += np.bincount((values >> np.uint64(64 - SKETCH_BITS)).view(np.int64), minlength=len(sketch)).astype(np.uint32)
+                np.add.at(sketch, (values >> np.uint64(64 - SKETCH_BITS)).view(np.int64), np.uint32(1))
                 none = pa.nulls(last - first)
                 yield pa.record_batch([batch.column("doc_id").slice(first, last - first), pa.array(np.diff(bounds)),
                                        pa.array(keys), none.cast(pa.int32()), none.cast(pa.binary())], schema=PROFILE)

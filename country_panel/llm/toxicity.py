@@ -81,12 +81,12 @@ def ftrl(examples: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS) -
 
 
 def _learn_shard(group: pa.Table) -> pa.Table:
-    group = group.sort_by([("order", "ascending"), ("doc_id", "ascending")]).combine_chunks()
-    examples = []
+    examples: list[np.ndarray] = []
     for text in group["text"].chunks:
         for _, _, numbers, bounds in features(text):
-            examples += np.split(numbers, bounds[1:-1])
-    weights = ftrl(examples, group["label"].to_numpy())
+            examples += np.split(numbers.astype(np.int32), bounds[1:-1])
+    order = np.lexsort((group["doc_id"].to_numpy(), group["order"].to_numpy()))
+    weights = ftrl([examples[i] for i in order], group["label"].to_numpy()[order])
     used = np.flatnonzero(weights)
     return pa.table({"index": used, "weight": weights[used], "rows": np.full(len(used), len(group))})
 
@@ -134,6 +134,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The documents that score below ``threshold``, with all of their columns."""
     model = train(labelled_texts(docs, labels, "toxic", SAMPLE_ROWS))
-    columns = [F.col(c) for c in docs.columns]
-    wrapped = docs.select("text", F.struct(*columns).alias("document"))
-    return scored(wrapped, model).where(F.col("score") < threshold).select("document.*")
+    others = F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("document")
+    kept = scored(docs.select("text", others), model).where(F.col("score") < threshold)
+    return kept.select(*[F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])
