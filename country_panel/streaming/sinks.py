@@ -23,8 +23,10 @@ class KeyedUpdates:
     """The changing rows of a streaming aggregation, kept as its current state per key.
 
     A stream in update mode emits, per micro-batch, the rows whose aggregate
-    changed.  They are stored under the batch id, and the current state is the
-    row of the latest batch per key.  Reading the state is one shuffle by key
+    changed.  Each batch is stored as the next version, and the current state is
+    the row of the latest version per key.  Batch ids count per stream: one with a
+    new checkpoint starts at 0 again and, as it aggregates anew, replaces what an
+    earlier stream stored for the same keys.  Reading the state is one shuffle by key
     with a map-side partial aggregate, so it does not depend on how many
     batches wrote a key.
     """
@@ -34,39 +36,38 @@ class KeyedUpdates:
         self.root = root.rstrip("/")
         self.schema = schema
         self.key = list(key)
-        self._commits = AppendLog(spark, f"{self.root}/_commits", "batch_id bigint, attempt string")
-
-    def is_committed(self, batch_id: int) -> bool:
-        return bool(self._commits.read().where(F.col("batch_id") == batch_id).limit(1).count())
+        self._commits = AppendLog(spark, f"{self.root}/_commits", "stream string, batch_id bigint, version bigint, attempt string")
 
     def write(self, rows: DataFrame, batch_id: int) -> bool:
         """Store one micro-batch's rows once; returns whether it wrote."""
-        if self.is_committed(batch_id):
+        stream = str(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"))
+        same = (F.col("stream") == stream) & (F.col("batch_id") == batch_id)
+        known = self._commits.read().agg(F.max("version").alias("version"), F.max(same).alias("committed")).first()
+        if known["committed"]:
             return False
+        version = 0 if known["version"] is None else known["version"] + 1
         attempt = uuid.uuid4().hex[:12]
         rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(
-            f"{self.root}/data/batch_id={batch_id}/attempt={attempt}"
+            f"{self.root}/data/version={version}/attempt={attempt}"
         )
-        self._commits.append([(batch_id, attempt)])
+        self._commits.append([(stream, batch_id, version, attempt)])
         return True
 
     def history(self) -> DataFrame:
-        """Every committed row with its ``batch_id``."""
-        full = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType()),
+        """Every committed row with its ``version``."""
+        full = T.StructType([*self.schema.fields, T.StructField("version", T.LongType()),
                              T.StructField("attempt", T.StringType())])
         commits = self._commits.read()
         if not commits.limit(1).count():
             return self.spark.createDataFrame([], full).drop("attempt")
         data = self.spark.read.schema(full).parquet(f"{self.root}/data")
-        # The first committed attempt of a batch id wins (a replay never commits twice).
-        first = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-        return data.join(first, ["batch_id", "attempt"], "left_semi").drop("attempt")
+        return data.join(commits, ["version", "attempt"], "left_semi").drop("attempt")
 
     def current(self) -> DataFrame:
         """The latest stored row per key."""
         values = [c for c in self.schema.fieldNames() if c not in self.key]
         latest = self.history().groupBy(*self.key).agg(
-            F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
+            F.max_by(F.struct(*values), F.col("version")).alias("_v")
         )
         return latest.select(*self.key, *[F.col(f"_v.{c}").alias(c) for c in values]).select(
             *self.schema.fieldNames()
