@@ -89,8 +89,8 @@ def _first_columns(size: int, percent: int, ranks: np.ndarray, n_blocks: int):
     return lambda batches: packed_blocks(entries(batches))
 
 
-def _candidates(percent: int):
-    """Links between documents next to each other in size that share a column and may reach the threshold."""
+def candidates(percent: int):
+    """Links between sets next to each other in size that share a column and may reach the threshold."""
 
     def run(group: pa.Table) -> pa.Table:
         columns, keys, sizes = gathered(group, np.uint64, np.int64, np.int32)
@@ -134,7 +134,7 @@ def linked_rows(sets: list[np.ndarray], percent: int) -> np.ndarray:
     rows, columns = place[rows[kept]], columns[kept]
     order = np.argsort(columns, kind="stable")
     rows, columns = rows[order], columns[order]
-    overlap, width = np.zeros((len(able), len(able)), np.float32), max(64, (4 << 20) // len(able))
+    overlap, width = np.zeros((len(able), len(able)), np.float32), min(int(columns[-1]) + 1, max(64, (4 << 20) // len(able)))
     for low in range(0, int(columns[-1]) + 1, width):
         a, b = np.searchsorted(columns, (low, low + width))
         incidence = np.zeros((len(able), width), np.float32)
@@ -173,6 +173,28 @@ def _verified(percent: int):
     return run
 
 
+def in_tiles(members: DataFrame) -> DataFrame:
+    """All candidates, each with its tile of the group and the bin that small groups share."""
+    tiles = members.groupBy("component").agg(
+        F.ceil(F.greatest(F.count("*") / TILE_DOCS, F.sum("n") / TILE_NGRAMS)).cast("int").alias("tiles")
+    )
+    bins = 1 + (members.agg(F.sum("n")).first()[0] or 0) // TILE_NGRAMS
+    own = F.pmod(F.xxhash64("set_key"), "tiles")
+    return members.join(tiles, "component").select(
+        "doc_id", "set_key", "component", "tiles", own.alias("tile"),
+        F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("component"), F.lit(bins))).otherwise(F.col("component")).alias("bin"),
+    )
+
+
+def verified_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that span what is linked in each group, from the n-gram sets of all candidates in tiles."""
+    return (
+        sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .select("set_key", "component", "ngrams", "bin", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"))
+        .groupBy("bin", "i", "j").applyInArrow(_verified(percent), "a long, b long")
+    )
+
+
 def near_duplicate_components(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id``.
 
@@ -194,31 +216,19 @@ def near_duplicate_components(docs: DataFrame, size: int = SIZE, percent: int =
 
     links = written(
         docs.select("text").mapInArrow(_first_columns(size, percent, ranks, n_blocks), "block int, c0 binary, c1 binary, c2 binary")
-        .groupBy("block").applyInArrow(_candidates(percent), "a long, b long"),
+        .groupBy("block").applyInArrow(candidates(percent), "a long, b long"),
         "ngram-candidates",
     )
     classes = rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")
     )
     members = written(connected_components(links, "a", "b").withColumnRenamed("node", "set_key").join(classes, "set_key"), "ngram-groups")
-    tiles = members.groupBy("component").agg(
-        F.ceil(F.greatest(F.count("*") / TILE_DOCS, F.sum("n") / TILE_NGRAMS)).cast("int").alias("tiles")
-    )
-    bins = 1 + (members.agg(F.sum("n")).first()[0] or 0) // TILE_NGRAMS
-    own = F.pmod(F.xxhash64("set_key"), "tiles")
-    placed = members.join(tiles, "component").select(
-        "doc_id", "set_key", "component", "tiles", own.alias("tile"),
-        F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("component"), F.lit(bins))).otherwise(F.col("component")).alias("bin"),
-    )
-    links = written(
-        docs.join(small_enough(written(placed, "ngram-tiles")), "doc_id")
+    sets = (
+        docs.join(small_enough(written(in_tiles(members), "ngram-tiles")), "doc_id")
         .select("text", "set_key", "component", "bin", "tile", "tiles")
         .mapInArrow(_tile_sets(size), "set_key long, component long, bin long, tile long, tiles int, ngrams binary")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select("set_key", "component", "ngrams", "bin", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"))
-        .groupBy("bin", "i", "j").applyInArrow(_verified(percent), "a long, b long"),
-        "ngram-links",
     )
+    links = written(verified_links(sets, percent), "ngram-links")
     linked = connected_components(links, "a", "b").withColumnRenamed("node", "set_key")
     smallest = linked.join(classes, "set_key").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     grouped = linked.join(smallest, "component").select("set_key", F.col("component_id").alias("linked_id"))

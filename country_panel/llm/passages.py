@@ -3,9 +3,10 @@
 Texts are cut into passages at line ends and, inside longer lines, before words
 chosen by the hashes of their neighbours alone, so that a copied passage is cut
 alike wherever it stands, in the middle of a sentence too.
-Passages that collide in a band are compared by the exact Jaccard similarity of
-their word 5-grams. Connected passages form a cluster, which the document with the
-smallest id keeps and all other documents lose.
+Passages that collide in a band and are alike in size belong to one group of
+candidates. All passages of a group are compared with each other, by the exact
+Jaccard similarity of their word 5-grams. Connected passages form a cluster, which
+the document with the smallest id keeps and all other documents lose.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from country_panel.llm.components import connected_components
-from country_panel.llm.packed import gathered, packed_blocks
+from country_panel.llm.ngram_join import candidates, in_tiles, verified_links
+from country_panel.llm.packed import packed_blocks
 from country_panel.llm.storage import small_enough, table, text_bytes, written
 from country_panel.llm.words import Chunk, chunks, distinct_each, hashed_words, mix, ngrams, sums_each, word_starts
 
@@ -28,8 +30,8 @@ LEAST_WORDS = 10
 RECALL = 0.99
 BLOCK_TEXT_BYTES = 32 << 20
 
-PASSAGE = pa.schema([("doc_id", pa.int64()), ("passage", pa.int32()), ("passage_key", pa.int64()), ("n_words", pa.int32())])
-PAIR = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("a_doc", pa.int64()), ("b_doc", pa.int64())])
+PASSAGE = pa.schema([("doc_id", pa.int64()), ("passage", pa.int32()), ("passage_key", pa.int64()),
+                     ("n_words", pa.int32()), ("n_ngrams", pa.int32())])
 
 
 def bands_for(recall: float, similarity: float, rows: int = 2) -> int:
@@ -100,10 +102,11 @@ def _keyed(texts: pa.Array) -> Iterator[tuple[Chunk, Passages, np.ndarray, np.nd
 
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, found, long, _, _, keys in _keyed(batch.column("text")):
+        for _, found, long, _, bounds, keys in _keyed(batch.column("text")):
             ids = batch.column("doc_id").take(pa.array(found.document[long]))
             n = np.diff(found.bounds)[long]
-            yield pa.record_batch([ids, pa.array(found.number[long], pa.int32()), pa.array(keys), pa.array(n, pa.int32())], schema=PASSAGE)
+            counts = (pa.array(x, pa.int32()) for x in (n, np.diff(bounds)))
+            yield pa.record_batch([ids, pa.array(found.number[long], pa.int32()), pa.array(keys), *counts], schema=PASSAGE)
 
 
 def _banded(bands: int, blocks: int):
@@ -112,53 +115,32 @@ def _banded(bands: int, blocks: int):
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
-            for _, found, long, values, bounds, keys in _keyed(batch.column("text")):
+            for _, _, long, values, bounds, keys in _keyed(batch.column("text")):
                 if len(long):
-                    ids = np.asarray(batch.column("doc_id"))[found.document[long]]
+                    sizes = np.diff(bounds).astype(np.int32)
                     for pair in factors:
                         low, high = (np.minimum.reduceat(values * f, bounds[:-1]) for f in pair)
                         band = mix(low + mix(high + pair[0]))
-                        yield (band % np.uint64(blocks)).astype(np.int32), band, keys, ids
+                        yield (band % np.uint64(blocks)).astype(np.int32), band, keys, sizes
 
     return lambda batches: packed_blocks(entries(batches))
 
 
-def _colliding(group: pa.Table) -> pa.Table:
-    """Each passage of a bucket with the bucket's least; equal passages count once."""
-    bands, keys, ids = gathered(group, np.uint64, np.int64, np.int64)
-    order = np.lexsort((ids, keys, bands))
-    bands, keys, ids = bands[order], keys[order], ids[order]
-    new = np.ones(len(bands), bool)
-    new[1:] = (bands[1:] != bands[:-1]) | (keys[1:] != keys[:-1])
-    bands, keys, ids = bands[new], keys[new], ids[new]
-    least = np.searchsorted(bands, bands)
-    other = least != np.arange(len(bands))
-    a, b, a_doc, b_doc = keys[least][other], keys[other], ids[least][other], ids[other]
-    once = np.unique(mix(a.view(np.uint64)) + b.view(np.uint64), return_index=True)[1]
-    return pa.table([x[once] for x in (a, b, a_doc, b_doc)], schema=PAIR)
-
-
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The n-gram sets of the wanted passages of each document."""
+    """The n-gram sets of the wanted passages of each document, once each."""
     for batch in batches:
         wanted = batch.column("keys")
+        rows = np.repeat(np.arange(len(batch)), np.asarray(wanted.value_lengths()))
+        wanted = _in_document(rows, np.asarray(wanted.flatten()))
         for _, found, long, values, bounds, keys in _keyed(batch.column("text")):
-            rows = [(int(k), values[a:b].tobytes()) for d, k, a, b in zip(found.document[long].tolist(), keys, bounds[:-1], bounds[1:])
-                    if k in wanted[d].as_py()]
-            yield pa.record_batch([pa.array([k for k, _ in rows], pa.int64()), pa.array([s for _, s in rows], pa.binary())], ["passage_key", "ngrams"])
+            own, at = np.unique(_in_document(found.document[long], keys), return_index=True)
+            at = at[np.isin(own, wanted)]
+            sets = pa.array([values[a:b].tobytes() for a, b in zip(bounds[at], bounds[at + 1])], pa.binary())
+            yield pa.record_batch([pa.array(keys[at], pa.int64()), sets], ["set_key", "ngrams"])
 
 
-def _similar(percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("a_set"), batch.column("b_set")):
-                a, b = (np.frombuffer(x.as_py(), np.uint64) for x in (a, b))
-                shared = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return run
+def _in_document(rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return mix(keys.view(np.uint64) + mix(rows.astype(np.uint64) + np.uint64(1)))
 
 
 def repeated_passages(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -170,28 +152,25 @@ def repeated_passages(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     blocks, bands = 1 + text_bytes(docs) // BLOCK_TEXT_BYTES, bands_for(RECALL, percent / 100)
-    listed = written(docs.mapInArrow(_listed, "doc_id long, passage int, passage_key long, n_words int"), "passages")
-    pairs = written(
-        docs.mapInArrow(_banded(bands, blocks), "block int, c0 binary, c1 binary, c2 binary")
-        .groupBy("block").applyInArrow(_colliding, "a long, b long, a_doc long, b_doc long").dropDuplicates(["a", "b"]),
-        "passage-pairs",
-    )
-    ends = pairs.select(F.col("a").alias("key"), F.col("a_doc").alias("doc_id")).union(pairs.select("b", "b_doc"))
-    wanted = written(ends.groupBy("key").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").agg(F.collect_list("key").alias("keys")), "passage-ends")
-    sets = written(
-        docs.join(small_enough(wanted), "doc_id").mapInArrow(_sets, "passage_key long, ngrams binary").dropDuplicates(["passage_key"]),
-        "passage-sets",
+    listed = written(docs.mapInArrow(_listed, "doc_id long, passage int, passage_key long, n_words int, n_ngrams int"), "passages")
+    per_key = written(
+        listed.groupBy("passage_key").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.first("n_ngrams").alias("n")),
+        "passage-keys",
     )
-    compared = (
-        pairs.join(sets.select(F.col("passage_key").alias("a"), F.col("ngrams").alias("a_set")), "a")
-        .join(sets.select(F.col("passage_key").alias("b"), F.col("ngrams").alias("b_set")), "b")
-        .select("a", "b", "a_set", "b_set")
+    colliding = written(
+        docs.mapInArrow(_banded(bands, blocks), "block int, c0 binary, c1 binary, c2 binary")
+        .groupBy("block").applyInArrow(candidates(percent), "a long, b long"),
+        "passage-candidates",
     )
-    links = written(compared.mapInArrow(_similar(percent), "a long, b long"), "passage-links")
+    groups = connected_components(colliding, "a", "b").withColumnRenamed("node", "passage_key").join(per_key, "passage_key")
+    members = written(groups.select("doc_id", F.col("passage_key").alias("set_key"), "component", "n"), "passage-groups")
+    placed = written(in_tiles(members).drop("doc_id"), "passage-tiles")
+    wanted = written(members.groupBy("doc_id").agg(F.collect_list("set_key").alias("keys")), "passages-wanted")
+    sets = docs.join(small_enough(wanted), "doc_id").mapInArrow(_sets, "set_key long, ngrams binary").join(small_enough(placed), "set_key")
+    links = written(verified_links(sets, percent), "passage-links")
     linked = connected_components(links, "a", "b").withColumnRenamed("node", "passage_key")
-    per_key = listed.groupBy("passage_key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     clusters = per_key.join(linked, "passage_key", "left").withColumn("cluster", F.coalesce("component", "passage_key"))
-    repeated = clusters.groupBy("cluster").agg(F.min("first").alias("keep_doc_id"), F.max("last").alias("last")).where("keep_doc_id < last")
+    repeated = clusters.groupBy("cluster").agg(F.min("doc_id").alias("keep_doc_id"), F.max("last").alias("last")).where("keep_doc_id < last")
     keys = clusters.select("passage_key", "cluster").join(repeated, "cluster").select("passage_key", "keep_doc_id")
     return listed.join(keys, "passage_key").where("doc_id != keep_doc_id").select("doc_id", "passage", "n_words", "keep_doc_id")
 

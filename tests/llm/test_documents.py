@@ -187,6 +187,14 @@ def test_repeats_inside_a_line(spark):
     assert pairs <= {(i, i + 1) for i in range(1, 80, 2)} and len(pairs) >= 36
 
 
+def test_near_copies_among_many_variants_of_a_passage(spark):
+    base = prose(7, 19).split()
+    # Variants are 0.76 alike and not linked; two of the same variant are 0.88 alike.
+    texts = [" ".join([base[0], f"name{i // 2}", *base[2:-1], f"end{i}"]) for i in range(120)]
+    found = passages.repeated_passages(frame(spark, texts)).collect()
+    assert {(r.keep_doc_id, r.doc_id) for r in found} == {(i, i + 1) for i in range(1, 120, 2)}
+
+
 def test_links_within_a_task():
     rng = np.random.default_rng(3)
     a, b = rng.integers(-500, 500, (2, 450))
