@@ -2,7 +2,9 @@
 
 Texts are cut into passages at line ends and, inside longer lines, before words
 chosen by the hashes of their neighbours alone, so that a copied passage is cut
-alike wherever it stands, in the middle of a sentence too.
+alike wherever it stands, in the middle of a sentence too. Short lines in a row,
+as in verse, lists and code, count as one line. What is still short is compared
+together with the words on either side of it.
 Passages that collide in a band and are alike in size belong to one group of
 candidates. All passages of a group are compared with each other, by the exact
 Jaccard similarity of their word 5-grams. Connected passages form a cluster, which
@@ -80,6 +82,10 @@ def cut(chunk: Chunk) -> Passages:
     heads = bounds[:-1][np.diff(bounds) > 0]
     first[heads] = True
     begins = np.flatnonzero(first)
+    short = np.diff(begins, append=len(words)) < LEAST_WORDS
+    first[begins[1:][short[1:] & short[:-1]]] = False
+    first[heads] = True
+    begins = np.flatnonzero(first)
     lengths, at = np.diff(begins, append=len(words)), np.arange(len(words))
     before = at - np.repeat(begins, lengths)
     after = np.repeat(lengths, lengths) - before
@@ -89,14 +95,24 @@ def cut(chunk: Chunk) -> Passages:
     return Passages(words, document + chunk.first, np.arange(len(first)) - np.searchsorted(document, document), starts[first], np.append(first, len(words)))
 
 
+def _compared(found: Passages) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of what each passage is compared by, and the end: a short one takes in its neighbours' nearest words."""
+    begins, ends = found.bounds[:-1], found.bounds[1:]
+    short = ends - begins < LEAST_WORDS
+    head, tail = (found.bounds[np.searchsorted(found.document, found.document, side)] for side in ("left", "right"))
+    return (np.where(short, np.maximum(begins - LEAST_WORDS, head), begins), np.where(short, np.minimum(ends + LEAST_WORDS, tail), ends))
+
+
 def _keyed(texts: pa.Array) -> Iterator[tuple[Chunk, Passages, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per chunk: its passages, which are long enough, and those ones' n-gram sets, bounds and keys."""
+    """Per chunk: its passages, which have enough words to compare, and those ones' n-gram sets, bounds and keys."""
     for chunk in chunks(texts):
         found = cut(chunk)
-        long = np.flatnonzero(np.diff(found.bounds) >= LEAST_WORDS)
-        values, bounds = distinct_each(*ngrams(found.words, found.bounds, SIZE))
-        keep = np.repeat(np.diff(found.bounds) >= LEAST_WORDS, np.diff(bounds))
-        values, bounds = values[keep], np.concatenate(([0], np.cumsum(np.diff(bounds)[long])))
+        begins, ends = _compared(found)
+        long = np.flatnonzero(ends - begins >= LEAST_WORDS)
+        n = (ends - begins)[long]
+        bounds = np.concatenate(([0], np.cumsum(n)))
+        words = found.words[np.arange(bounds[-1]) + np.repeat(begins[long] - bounds[:-1], n)]
+        values, bounds = distinct_each(*ngrams(words, bounds, SIZE))
         yield chunk, found, long, values, bounds, sums_each(mix(values + np.uint64(1)), bounds).view(np.int64)
 
 
@@ -110,7 +126,7 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _banded(bands: int, blocks: int):
-    """Every long passage under the hash of each band of two MinHash values."""
+    """Every compared passage under the hash of each band of two MinHash values."""
     factors = np.random.default_rng(10).integers(1, 1 << 63, (bands, 2), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -146,9 +162,10 @@ def _in_document(rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def repeated_passages(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One row per passage to remove: ``doc_id, passage, n_words, keep_doc_id``.
 
-    ``passage`` is its number in the document, from 0. Passages have at least
-    ``LEAST_WORDS`` words; what repeats only inside one document stays. Null and
-    empty texts have no passages, and rows without ``doc_id`` are left alone.
+    ``passage`` is its number in the document, from 0. One of fewer than ``LEAST_WORDS``
+    words repeats only if up to as many words on either side do too. What repeats only
+    inside one document stays, as do documents of fewer words. Null and empty texts
+    have no passages, and rows without ``doc_id`` are left alone.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     blocks, bands = 1 + text_bytes(docs) // BLOCK_TEXT_BYTES, bands_for(RECALL, percent / 100)

@@ -187,6 +187,19 @@ def test_repeats_inside_a_line(spark):
     assert pairs <= {(i, i + 1) for i in range(1, 80, 2)} and len(pairs) >= 36
 
 
+def test_repeats_in_short_lines(spark):
+    verse = "\n".join(prose(300 + i, 6) for i in range(20))
+    mixed = "\n".join(prose(400 + i, 4 if i % 2 else 14) for i in range(9))
+    texts = [f"{prose(500 + 2 * i, 30)}\n{shared}\n{prose(501 + 2 * i, 30)}" for i, shared in enumerate((verse, verse, mixed, mixed))]
+    # The same short line between other lines is no repeated passage.
+    texts += [f"{prose(600 + i, 30)}\n{prose(8, 4)}\n{prose(700 + i, 30)}" for i in range(2)]
+    found = passages.repeated_passages(frame(spark, texts)).collect()
+    removed = Counter()
+    for r in found:
+        removed[r.keep_doc_id, r.doc_id] += r.n_words
+    assert removed.keys() == {(1, 2), (3, 4)} and removed[1, 2] >= 80 and removed[3, 4] == len(mixed.split())
+
+
 def test_near_copies_among_many_variants_of_a_passage(spark):
     base = prose(7, 19).split()
     # Variants are 0.76 alike and not linked; two of the same variant are 0.88 alike.
