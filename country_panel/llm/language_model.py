@@ -1,8 +1,9 @@
-"""An interpolated modified Kneser-Ney bigram model of a corpus, and the probability of whole texts under it.
+"""An interpolated modified Kneser-Ney n-gram model of a corpus, and the probability of whole texts under it.
 
-Spark counts words and word pairs in blocks. The model is a set of sorted arrays
-in the shared folder: word hashes, whose places are the word numbers, and pairs of
-word numbers. Tasks map these files into memory and read only the pages they need,
+Spark counts words and runs of ``order`` words in blocks, and from these the
+different words that stand before each shorter run. The model is a set of sorted
+arrays in the shared folder: word hashes, whose places are the word numbers, and
+hashes of the runs of each length with their counts. Tasks map these files into memory and read only the pages they need,
 so a model may be much larger than a worker's memory.
 """
 
@@ -31,6 +32,9 @@ BLOCK_TEXT_BYTES = 24 << 20
 FLUSH_TOKENS = 4_000_000
 CHUNK = 6 << 20
 LARGE = 255
+ORDER = 3
+# Of a run: its count, its followers seen once, twice and more often, and the sum of their counts.
+COUNT, MORE, TOTAL, FIELDS = 0, 3, 4, 5
 
 STORED = pa.schema([("block", pa.int32()), ("words", pa.int64()), ("tokens", pa.int64()), ("common", pa.list_(pa.int64()))])
 
@@ -39,6 +43,7 @@ class Model(NamedTuple):
     """Where the arrays are, and the figures that hold for the whole corpus.
 
     ``offsets`` has the number of the first word of each word block, and the number of words last.
+    ``discounts`` has a row for each length of runs; ``seen`` is the sum of the words' counts of predecessors.
     """
 
     folder: str
@@ -46,9 +51,9 @@ class Model(NamedTuple):
     offsets: np.ndarray
     tokens: int
     frequent: np.ndarray
+    order: int
     discounts: np.ndarray
-    lower_discounts: np.ndarray
-    pairs: int
+    seen: int
     free: float
 
 
@@ -137,20 +142,36 @@ def word_numbers(model: Model, words: np.ndarray) -> np.ndarray:
     return out
 
 
-def _pair_blocks(model: Model, left: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Pairs lie with all others of their first word, except that those of frequent words are spread out."""
-    spread = model.frequent[np.minimum(np.searchsorted(model.frequent, left), len(model.frequent) - 1)] == left if len(model.frequent) else False
-    return (mix(np.where(spread, pairs, left).astype(np.uint64)) % np.uint64(model.blocks)).astype(np.int32)
+def _key(run: list[np.ndarray]) -> np.ndarray:
+    key = np.zeros(len(run[0]), np.uint64)
+    for numbers in run:
+        key = mix(key + numbers.astype(np.int64).view(np.uint64) + np.uint64(2))
+    return key
 
 
-def _count_pairs(model: Model):
+def _run_blocks(model: Model, run: list[np.ndarray]) -> np.ndarray:
+    """Runs lie with all others of the same inner words, or first word if there are none, except that those of frequent words are spread out."""
+    inner = run[1:-1] or run[:1]
+    spread = np.logical_and.reduce([np.isin(numbers, model.frequent) for numbers in inner])
+    return (mix(np.where(spread, _key(run), _key(inner))) % np.uint64(model.blocks)).astype(np.int32)
+
+
+def _runs(numbers: np.ndarray, order: int) -> list[np.ndarray]:
+    """For each number but the first, which is an end: the ``order`` - 1 before it in its text, with ends before those, and itself."""
+    end, run = numbers[0], [numbers[1:]]
+    for back in range(1, order):
+        before = np.concatenate((np.full(back - 1, end), numbers[:-back]))[: len(numbers) - 1]
+        run.insert(0, np.where(run[0] == end, end, before) if back > 1 else before)
+    return run
+
+
+def _count_runs(model: Model):
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         held, n = [], 0
         for batch in batches:
             for tokens, _ in _tokens(batch.column("text")):
                 words, which = np.unique(np.concatenate(([END], tokens)), return_inverse=True)
-                numbers = word_numbers(model, words)[which]
-                held.append(numbers[:-1] << 32 | numbers[1:])
+                held.append([x.astype(np.int32) for x in _runs(word_numbers(model, words)[which], model.order)])
                 n += len(tokens)
                 if n > FLUSH_TOKENS:
                     yield counted(held)
@@ -158,44 +179,75 @@ def _count_pairs(model: Model):
         if held:
             yield counted(held)
 
-    def counted(held: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-        pairs, counts = np.unique(np.concatenate(held), return_counts=True)
-        return _pair_blocks(model, pairs >> 32, pairs), pairs, counts.astype(np.uint32)
+    def counted(held: list[list[np.ndarray]]) -> tuple[np.ndarray, ...]:
+        run = [np.concatenate(x) for x in zip(*held)]
+        _, first, counts = np.unique(_key(run), return_index=True, return_counts=True)
+        run = [x[first] for x in run]
+        return _run_blocks(model, run), *run, counts.astype(np.uint32)
 
     return lambda batches: packed_blocks(entries(batches))
 
 
-def _store_pairs(model: Model):
-    """Write a block's pairs; pass on, per word, how many pairs it begins (by their count, 5 for more) and how many it ends."""
+def _save_counts(folder: str, name: str, counts: np.ndarray) -> None:
+    """Write counts as single bytes, and the few large ones by place."""
+    _save(folder, name, np.minimum(counts, LARGE).astype(np.uint8))
+    large = np.flatnonzero(counts >= LARGE)
+    _save(folder, f"large-{name}", np.stack([large, counts[large]]).astype(np.int64))
 
-    def run(group: pa.Table) -> pa.Table:
-        block = group["block"][0].as_py()
-        pairs, counts = _summed(*gathered(group, np.int64, np.uint32))
-        _save(model.folder, f"pairs-{block}", pairs)
-        _save(model.folder, f"pair-counts-{block}", np.minimum(counts, LARGE).astype(np.uint8))
-        large = np.flatnonzero(counts >= LARGE)
-        _save(model.folder, f"large-{block}", np.stack([large, counts[large]]).astype(np.int64))
-        kinds = np.concatenate(((pairs >> 32) * 8 + np.minimum(counts, 5), (pairs & 0xFFFFFFFF) * 8))
-        kinds, times = np.unique(kinds, return_counts=True)
-        owner = np.searchsorted(model.offsets, kinds >> 3, "right") - 1
-        return pa.Table.from_batches(packed_blocks(iter([(owner.astype(np.int32), kinds, times.astype(np.uint32))])))
 
-    return run
+def _counts_at(folder: str, name: str, at: np.ndarray) -> np.ndarray:
+    counts = _mapped(folder, name)[at].astype(np.float64)
+    large = counts == LARGE
+    if large.any():
+        places, exact = _mapped(folder, f"large-{name}")
+        counts[large] = exact[np.searchsorted(places, at[large])]
+    return counts
 
 
-def _store_neighbours(model: Model):
-    """Write, per word of a block, its followers seen once, twice and more often, and its distinct predecessors."""
+def _store_runs(model: Model, length: int):
+    """Write a block's runs of this length; pass on what they tell of the runs that are one word shorter.
 
-    def run(group: pa.Table) -> pa.Table:
+    The longest runs count how often they occur, all others how many different words stand before them.
+    """
+    longest = length == model.order
+
+    def store(group: pa.Table) -> pa.Table:
         block = group["block"][0].as_py()
-        kinds, times = gathered(group, np.int64, np.uint32)
-        n = int(model.offsets[block + 1] - model.offsets[block])
-        by_kind = np.bincount(kinds - model.offsets[block] * 8, times, n * 8).reshape(n, 8).astype(np.int64)
-        before = by_kind[:, 0]
-        _save(model.folder, f"followers-{block}", np.column_stack([by_kind[:, 1], by_kind[:, 2], by_kind[:, 3:6].sum(1)]).astype(np.uint32))
-        _save(model.folder, f"predecessors-{block}", before.astype(np.uint32))
-        seen = np.bincount(np.minimum(before, 5), minlength=6)
-        return pa.table({"pairs": [by_kind[:, 1:5].sum(0).tolist()], "words": [seen[1:5].tolist()], "more": [int(seen[5])], "total": [int(before.sum())]})
+        *run, times = gathered(group, *[np.int32] * length, *([] if longest else [np.uint8]), np.uint32)
+        fields = 0 if longest else run.pop()
+        keys, first, which = np.unique(_key(run), return_index=True, return_inverse=True)
+        run, width = [x[first] for x in run], 1 if longest else FIELDS
+        values = np.bincount(which * width + fields, times, len(keys) * width).astype(np.int64)
+        _save(model.folder, f"runs-{length}-{block}", keys)
+        _save_counts(model.folder, f"values-{length}-{block}", values)
+        counts = values[::width]
+        _save(model.folder, f"seen-{length}-{block}", np.append(np.bincount(np.minimum(counts, 5), minlength=6)[1:], counts.sum()))
+        if length == 1:
+            return pa.table({"block": pa.array([block], pa.int32())})
+        run, counts = [x[counts > 0] for x in run], counts[counts > 0]
+        return pa.Table.from_batches(packed_blocks(iter([shorter(run[1:], np.full(len(counts), COUNT), np.ones(len(counts))),
+                                                         shorter(run[:-1], np.minimum(counts, MORE), np.ones(len(counts))),
+                                                         shorter(run[:-1], np.full(len(counts), TOTAL), counts)])))
+
+    def shorter(run: list[np.ndarray], fields: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, ...]:
+        _, first, which = np.unique(mix(_key(run) + fields.astype(np.uint64)), return_index=True, return_inverse=True)
+        run = [x[first] for x in run]
+        return _run_blocks(model, run), *run, fields[first].astype(np.uint8), np.bincount(which, times).astype(np.uint32)
+
+    return store
+
+
+def _seen(model: Model):
+    """How many runs of each length have counts of 1, 2, 3, 4 and more, and the sum of all counts, over a task's blocks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((model.order, 6), np.int64)
+        for batch in batches:
+            for block in batch.column("id").to_pylist():
+                for length in range(1, model.order + 1):
+                    if os.path.exists(f"{model.folder}/seen-{length}-{block}.npy"):
+                        total[length - 1] += np.load(f"{model.folder}/seen-{length}-{block}.npy")
+        yield pa.record_batch([pa.array([total.ravel().tolist()], pa.list_(pa.int64()))], ["seen"])
 
     return run
 
@@ -211,8 +263,10 @@ def discounts(times: np.ndarray) -> np.ndarray:
     return np.array([0, *(float(np.clip(d, 0.5, k - 0.05)) for k, d in enumerate(raw, 1))])
 
 
-def train(docs: DataFrame) -> Model:
-    """Count the words and pairs of all whole texts and store the model in the shared folder."""
+def train(docs: DataFrame, order: int = ORDER) -> Model:
+    """Count the words and runs of up to ``order`` words of all whole texts and store the model in the shared folder."""
+    if order < 2:
+        raise ValueError("a model needs runs of at least two words")
     texts = docs.select("text")
     folder = mounted(new_run_dir(docs.sparkSession, "language-model"))
     os.makedirs(folder)
@@ -228,74 +282,71 @@ def train(docs: DataFrame) -> Model:
     if offsets[-1] >= 1 << 31:
         raise ValueError("the corpus has more distinct words than word numbers")
     frequent = np.array(sorted(int(offsets[r.block]) + x for r in stored for x in r.common), np.int64)
-    model = Model(folder, blocks, offsets, sum(r.tokens for r in stored), frequent, np.zeros(4), np.zeros(4), 0, 1.0)
-    rows = (
-        texts.mapInArrow(_count_pairs(model), "block int, c0 binary, c1 binary").groupBy("block")
-        .applyInArrow(_store_pairs(model), "block int, c0 binary, c1 binary").groupBy("block")
-        .applyInArrow(_store_neighbours(model), "pairs array<long>, words array<long>, more long, total long").collect()
-    )
-    seen = np.sum([np.zeros(4), *(r.words for r in rows)], 0)
-    lower, pairs = discounts(seen), sum(r.total for r in rows)
-    taken = lower[1] * seen[0] + lower[2] * seen[1] + lower[3] * (seen[2:].sum() + sum(r.more for r in rows))
-    return model._replace(
-        discounts=discounts(np.sum([np.zeros(4), *(r.pairs for r in rows)], 0)),
-        lower_discounts=lower, pairs=pairs, free=float(taken) / pairs if pairs else 1.0,
-    )
-
-
-def _by_word(model: Model, name: str, numbers: np.ndarray, width: int = 0) -> np.ndarray:
-    """Values of the ascending word ``numbers``, 0 for those that are not in the corpus."""
-    out = np.zeros((len(numbers), width) if width else len(numbers))
-    cuts = np.searchsorted(numbers, model.offsets)
+    model = Model(folder, blocks, offsets, sum(r.tokens for r in stored), frequent, order, np.zeros((order, 4)), 0, 1.0)
+
+    def columns(n: int) -> str:
+        return ", ".join(["block int", *(f"c{i} binary" for i in range(n))])
+
+    rows = texts.mapInArrow(_count_runs(model), columns(order + 1))
+    for length in range(order, 0, -1):
+        rows = rows.groupBy("block").applyInArrow(_store_runs(model, length), columns(length + 1) if length > 1 else "block int")
+    rows.count()
+    parts = docs.sparkSession.range(blocks).mapInArrow(_seen(model), "seen array<long>").collect()
+    seen = np.sum([np.zeros(order * 6, np.int64), *(r.seen for r in parts)], 0).reshape(order, 6)
+    taken = np.array([discounts(x[:4]) for x in seen])
+    free = taken[0, 1:] @ [seen[0, 0], seen[0, 1], seen[0, 2:5].sum()]
+    total = int(seen[0, 5])
+    return model._replace(discounts=taken, seen=total, free=float(free) / total if total else 1.0)
+
+
+def _word_counts(model: Model, numbers: np.ndarray) -> np.ndarray:
+    """How often the words of these ascending ``numbers`` occur, 0 for those that are not in the corpus."""
+    out, cuts = np.zeros(len(numbers)), np.searchsorted(numbers, model.offsets)
     for block, (a, b) in enumerate(zip(cuts, cuts[1:])):
         if a < b:
-            out[a:b] = _mapped(model.folder, f"{name}-{block}")[numbers[a:b] - model.offsets[block]]
+            out[a:b] = _mapped(model.folder, f"counts-{block}")[numbers[a:b] - model.offsets[block]]
     return out
 
 
-def _pair_counts(model: Model, pairs: np.ndarray) -> np.ndarray:
-    """How often each of the ascending ``pairs`` occurs in the corpus."""
-    blocks, out = _pair_blocks(model, pairs >> 32, pairs), np.zeros(len(pairs))
+def _values(model: Model, run: list[np.ndarray]) -> np.ndarray:
+    """The stored fields of each run, 0 for those that are not in the corpus; the longest runs have a count only."""
+    length, width = len(run), 1 if len(run) == model.order else FIELDS
+    keys, first, which = np.unique(_key(run), return_index=True, return_inverse=True)
+    blocks, out = _run_blocks(model, [x[first] for x in run]), np.zeros((len(keys), width))
     order = np.argsort(blocks, kind="stable")
     cuts = np.searchsorted(blocks[order], np.arange(model.blocks + 1))
     for block, (a, b) in enumerate(zip(cuts, cuts[1:])):
-        if a == b or not os.path.exists(f"{model.folder}/pairs-{block}.npy"):
+        if a == b or not os.path.exists(f"{model.folder}/runs-{length}-{block}.npy"):
             continue
-        known, wanted = _mapped(model.folder, f"pairs-{block}"), order[a:b]
-        at = np.minimum(np.searchsorted(known, pairs[wanted]), len(known) - 1)
-        counts = _mapped(model.folder, f"pair-counts-{block}")[at].astype(np.float64)
-        large = np.flatnonzero(counts == LARGE)
-        places, exact = _mapped(model.folder, f"large-{block}")
-        if len(large):
-            counts[large] = exact[np.searchsorted(places, at[large])]
-        out[wanted] = np.where(known[at] == pairs[wanted], counts, 0)
-    return out
+        known, wanted = _mapped(model.folder, f"runs-{length}-{block}"), order[a:b]
+        at = np.minimum(np.searchsorted(known, keys[wanted]), len(known) - 1)
+        found = known[at] == keys[wanted]
+        out[wanted[found]] = _counts_at(model.folder, f"values-{length}-{block}", at[found][:, None] * width + np.arange(width))
+    return out[which]
 
 
 def token_scores(model: Model, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token after an end or another token: whether it is known, its base and its model log10 probability."""
+    """For each token after an end or other tokens: whether it is known, its base and its model log10 probability."""
     words, which = np.unique(np.concatenate(([END], tokens)), return_inverse=True)
     numbers = word_numbers(model, words)
     order = np.argsort(numbers, kind="stable")
-    known = numbers[order] >= 0
+    counts = np.zeros(len(words))
+    counts[order] = _word_counts(model, numbers[order])
+    vocabulary = int(model.offsets[-1])
+    base = np.log10((counts + 0.5) / (model.tokens + 0.5 * (vocabulary + 1)))
 
-    def values(name: str, width: int = 0) -> np.ndarray:
-        out = np.zeros((len(words), width) if width else len(words))
-        out[order[known]] = _by_word(model, name, numbers[order][known], width)
-        return out
+    def left(counts: np.ndarray, length: int) -> np.ndarray:
+        return counts - model.discounts[length - 1][np.minimum(counts, 3).astype(int)]
 
-    counts, before, followers = values("counts"), values("predecessors"), values("followers", 3)
-    vocabulary, seen = int(model.offsets[-1]), max(1, model.pairs)
-    base = np.log10((counts + 0.5) / (model.tokens + 0.5 * (vocabulary + 1)))
-    less = model.lower_discounts[np.minimum(before, 3).astype(int)]
+    run = _runs(numbers[which], model.order)
     # What the discounts take from the words' shares goes to all words and one unknown word alike.
-    lower = (before - less) / seen + model.free / (vocabulary + 1)
-    back = np.where(counts > 0, followers @ model.discounts[1:] / np.maximum(counts, 1), 1.0)
-    left, right = which[:-1], which[1:]
-    pairs, pair = np.unique(numbers[left] << 32 | np.maximum(numbers[right], 0), return_inverse=True)
-    together = np.where((numbers[left] >= 0) & (numbers[right] >= 0), np.where(pairs >= 0, _pair_counts(model, pairs), 0)[pair], 0)
-    share = (together - model.discounts[np.minimum(together, 3).astype(int)]) / np.maximum(counts[left], 1)
-    return counts[right] > 0, base[right], np.log10(share + back[left] * lower[right])
+    share = left(_values(model, run[-1:])[:, COUNT], 1) / max(1, model.seen) + model.free / (vocabulary + 1)
+    for length in range(2, model.order + 1):
+        context, together = _values(model, run[-length:-1]), _values(model, run[-length:])[:, COUNT]
+        total, taken = context[:, TOTAL], context[:, 1 : MORE + 1] @ model.discounts[length - 1][1:]
+        share = np.where(total > 0, (left(together, length) + taken * share) / np.maximum(total, 1), share)
+    right = which[1:]
+    return counts[right] > 0, base[right], np.log10(share)
 
 
 def _score(model: Model):

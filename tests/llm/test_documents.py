@@ -98,7 +98,24 @@ def test_language_model_sums_to_one_and_scores_whole_texts(docs):
     followers = np.append(hashes, language_model.END)
     context = hashes[known.index("word1")]
     pairs = np.column_stack([np.full(len(followers), context), followers]).ravel()
-    assert math.isclose(10.0 ** language_model.token_scores(model, pairs)[2][1::2] @ np.ones(len(followers)), 1, rel_tol=1e-9)
+    assert math.isclose(10.0 ** language_model.token_scores(language_model.train(docs, 2), pairs)[2][1::2] @ np.ones(len(followers)), 1, rel_tol=1e-9)
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_of_any_order_sums_to_one(docs, order):
+    model = language_model.train(docs, order)
+    text = words(TEXTS[9])
+    known = sorted({w for t in TEXTS for w in words(t)})
+    hashed = lambda ws: language_model.hashed_words(next(language_model.chunks(language_model.pa.array([" ".join(ws)]))))[0]
+    followers = np.append(hashed([*known, "neverseen"]), language_model.END)
+    runs = np.column_stack([np.tile(hashed(text[50 : 49 + order]), (len(followers), 1)), followers]).ravel()
+    assert math.isclose((10.0 ** language_model.token_scores(model, runs)[2][order - 1 :: order]).sum(), 1, rel_tol=1e-9)
+
+
+def test_language_model_tells_apart_what_is_fluent_only_pair_by_pair(spark):
+    model = language_model.train(frame(spark, ["a x b", "c x d"] * 20))
+    scores = {r.doc_id: r.score for r in language_model.scored(frame(spark, ["a x b", "a x d"]), model).collect()}
+    assert scores[1] > scores[2] + 0.5
 
 
 def test_fingerprints(docs):
