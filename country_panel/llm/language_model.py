@@ -215,9 +215,14 @@ def _store_runs(model: Model, length: int):
         block = group["block"][0].as_py()
         *run, times = gathered(group, *[np.int32] * length, *([] if longest else [np.uint8]), np.uint32)
         fields = 0 if longest else run.pop()
-        keys, first, which = np.unique(_key(run), return_index=True, return_inverse=True)
-        run, width = [x[first] for x in run], 1 if longest else FIELDS
-        values = np.bincount(which * width + fields, times, len(keys) * width).astype(np.int64)
+        keys, width = _key(run), 1 if longest else FIELDS
+        order = np.argsort(keys)
+        keys = keys[order]
+        new = np.concatenate(([True], keys[1:] != keys[:-1]))
+        keys, run = keys[new], [x[order[new]] for x in run]
+        places = (np.cumsum(new) - 1) * width + (0 if longest else fields[order])
+        values = np.bincount(places, times[order], len(keys) * width).astype(np.int64)
+        del order, new, places, fields, times
         _save(model.folder, f"runs-{length}-{block}", keys)
         _save_counts(model.folder, f"values-{length}-{block}", values)
         counts = values[::width]
@@ -225,9 +230,10 @@ def _store_runs(model: Model, length: int):
         if length == 1:
             return pa.table({"block": pa.array([block], pa.int32())})
         run, counts = [x[counts > 0] for x in run], counts[counts > 0]
-        return pa.Table.from_batches(packed_blocks(iter([shorter(run[1:], np.full(len(counts), COUNT), np.ones(len(counts))),
-                                                         shorter(run[:-1], np.minimum(counts, MORE), np.ones(len(counts))),
-                                                         shorter(run[:-1], np.full(len(counts), TOTAL), counts)])))
+        del keys, values
+        once = np.ones(len(counts), np.uint8)
+        told = ((run[1:], once * np.uint8(COUNT), once), (run[:-1], np.minimum(counts, MORE).astype(np.uint8), once), (run[:-1], once * np.uint8(TOTAL), counts))
+        return pa.Table.from_batches(packed_blocks(shorter(*x) for x in told))
 
     def shorter(run: list[np.ndarray], fields: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, ...]:
         _, first, which = np.unique(mix(_key(run) + fields.astype(np.uint64)), return_index=True, return_inverse=True)
@@ -338,14 +344,17 @@ def token_scores(model: Model, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarr
     def left(counts: np.ndarray, length: int) -> np.ndarray:
         return counts - model.discounts[length - 1][np.minimum(counts, 3).astype(int)]
 
-    run = _runs(numbers[which], model.order)
+    run, right = _runs(numbers[which], model.order), which[1:]
+    first = (which[:-1] == which[0])[:, None]
+    own = _values(model, [numbers])[right]
     # What the discounts take from the words' shares goes to all words and one unknown word alike.
-    share = left(_values(model, run[-1:])[:, COUNT], 1) / max(1, model.seen) + model.free / (vocabulary + 1)
+    share = left(own[:, COUNT], 1) / max(1, model.seen) + model.free / (vocabulary + 1)
     for length in range(2, model.order + 1):
-        context, together = _values(model, run[-length:-1]), _values(model, run[-length:])[:, COUNT]
+        # The context is the run that ends one word earlier, or only ends where a text begins.
+        context = np.where(first, _values(model, [numbers[which[:1]]] * (length - 1)), np.roll(own, 1, 0))
+        own = _values(model, run[-length:])
         total, taken = context[:, TOTAL], context[:, 1 : MORE + 1] @ model.discounts[length - 1][1:]
-        share = np.where(total > 0, (left(together, length) + taken * share) / np.maximum(total, 1), share)
-    right = which[1:]
+        share = np.where(total > 0, (left(own[:, COUNT], length) + taken * share) / np.maximum(total, 1), share)
     return counts[right] > 0, base[right], np.log10(share)
 
 

@@ -110,6 +110,8 @@ def test_language_model_of_any_order_sums_to_one(docs, order):
     followers = np.append(hashed([*known, "neverseen"]), language_model.END)
     runs = np.column_stack([np.tile(hashed(text[50 : 49 + order]), (len(followers), 1)), followers]).ravel()
     assert math.isclose((10.0 ** language_model.token_scores(model, runs)[2][order - 1 :: order]).sum(), 1, rel_tol=1e-9)
+    starts = np.column_stack([followers, np.full(len(followers), language_model.END)]).ravel()
+    assert math.isclose((10.0 ** language_model.token_scores(model, starts)[2][::2]).sum(), 1, rel_tol=1e-9)
 
 
 def test_language_model_tells_apart_what_is_fluent_only_pair_by_pair(spark):
