@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from country_panel.llm.storage import table
+from country_panel.llm.storage import table, written
 
 # Known forms by kind: the pattern, the group whose length counts, and its least length.
 FORMS = {
@@ -38,7 +38,8 @@ MAY_HOLD_EXACT = r"AKIA|[0-9a-f]{32}"
 
 # Values that take at least ten to this power guesses count as secrets.
 HARD = 10.0
-COMMON_WORDS = 20_000
+# Words that make up this share of all words are common, so there are 100,000 at most.
+COMMON_SHARE = 1e-5
 LONGEST_WORD, LONGEST_SPAN = 24, 64
 KIND = log10(5)
 DATE = log10(365 * 120)
@@ -133,11 +134,13 @@ def found_secrets(text: str, ranks: dict[str, int], hard: float = HARD) -> list[
     return sorted(spans, key=lambda s: (s[0], order.index(s[1])))
 
 
-def common_words(docs: DataFrame, most: int = COMMON_WORDS) -> dict[str, int]:
-    """The words of three letters and more that all texts together have most often, ranked from 1."""
+def common_words(docs: DataFrame, share: float = COMMON_SHARE) -> dict[str, int]:
+    """The words that make up at least ``share`` of all words of three letters and more, ranked from 1."""
     words = docs.select(F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word")).where(F.length("word").between(3, LONGEST_WORD))
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most)
-    return {r.word: i for i, r in enumerate(top.collect(), 1)}
+    counts = written(words.groupBy("word").agg(F.count("*").alias("n")), "word-counts")
+    least = (counts.agg(F.sum("n")).first()[0] or 0) * share
+    common = sorted((-r.n, r.word) for r in counts.where(F.col("n") >= least).collect())
+    return {word: i for i, (_, word) in enumerate(common, 1)}
 
 
 def _scanned(ranks: dict[str, int], hard: float):
@@ -171,8 +174,8 @@ def secrets(docs: DataFrame, ranks: dict[str, int] | None = None, hard: float =
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of secrets of each known form, their digest, and where all secrets are."""
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     known = F.filter("spans", lambda s: s["kind"] != GUESSED)
     return secrets(table(spark, data_dir, "documents")).select(
-        "doc_id", *map(count, FORMS), F.sha2(written(known).cast("binary"), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"),
+        "doc_id", *map(count, FORMS), F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
     )
