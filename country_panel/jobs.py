@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from country_panel.operators.ids import dense_ids, merge_countries
-from country_panel.operators.lines import education_lines, energy_lines
+from country_panel.operators.lines import education_accepted, energy_accepted
 from country_panel.plans import analyses, approx, correlations, energy_series, models, normalized, profiles, quality, stored
 from country_panel.schema import EDUCATION_MEASURES, EXPECTED_ENERGY_COLUMNS, NORMALIZED_TABLES
-from country_panel.session import new_run_dir
+from country_panel.session import materialized, new_run_dir
 from country_panel.sources.delivery import read_table
 from country_panel.sources.warehouse import LOAD_ORDER, LoadStopped, VersionedTables, Warehouse, shape_education
 
@@ -356,10 +356,12 @@ def export_normalized_education(spark: SparkSession, data_dir: str) -> DataFrame
     """Accepted education lines written as linked cohort, schooling and attainment rows."""
     (edu,) = _t(spark, data_dir, "education_rows")
     dim = _dimension(spark, data_dir).checkpoint()
-    lines = education_lines(edu, *LOAD_ORDER, "country", "year", "sex", "agefrom", "ageto", "pop", *EDUCATION_MEASURES)
-    facts = shape_education(dense_ids(lines, LOAD_ORDER, "row_no")).join(dim, "country", "inner")
+    lines = edu.where(education_accepted()).select(
+        *LOAD_ORDER, "country", "year", "sex", "agefrom", "ageto", "pop", *EDUCATION_MEASURES
+    )
+    facts = shape_education(dense_ids(lines, LOAD_ORDER, "row_no", distinct=True)).join(dim, "country", "inner")
     store = VersionedTables(spark, new_run_dir(spark, "export-education"))
-    tables = normalized.export_education(facts.checkpoint())
+    tables = normalized.export_education(materialized(facts, "education-facts"))
     for name, df in tables.items():
         store.write_table(name, df)
     store.write_table("pais", dim.select(F.col("country_id").alias("id"), F.col("country").alias("nome")))
@@ -371,8 +373,8 @@ def export_normalized_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     (en,) = _t(spark, data_dir, "energy_rows")
     dim = _dimension(spark, data_dir).checkpoint()
     present = [c for c in EXPECTED_ENERGY_COLUMNS if c in en.columns]
-    lines = energy_lines(en, *LOAD_ORDER, "country", "year", *present)
-    numbered = dense_ids(lines, LOAD_ORDER, "row_no").join(dim, "country", "inner").checkpoint()
+    lines = en.where(energy_accepted()).select(*LOAD_ORDER, "country", "year", *present)
+    numbered = materialized(dense_ids(lines, LOAD_ORDER, "row_no", distinct=True).join(dim, "country", "inner"), "energy-lines")
     store = VersionedTables(spark, new_run_dir(spark, "export-energy"))
     for name, df in normalized.export_energy(numbered).items():
         store.write_table(name, df)

@@ -42,7 +42,7 @@ from pyspark.sql import types as T
 from country_panel.functions.columns import age_band, scaled_population
 from country_panel.operators.checks import null_violations, orphans, raise_if_any
 from country_panel.operators.ids import dense_ids, max_value, merge_countries
-from country_panel.operators.lines import LINE_KEY, education_lines, energy_lines, quarantined
+from country_panel.operators.lines import LINE_KEY, education_accepted, education_lines, energy_accepted, energy_lines, quarantined
 from country_panel.operators.reshape import unpivot_sources
 from country_panel.schema import (
     EDUCATION_MEASURES,
@@ -52,6 +52,7 @@ from country_panel.schema import (
     ENERGY_SCHEMA,
     EXPECTED_ENERGY_COLUMNS,
     NORMALIZED_SCHEMAS,
+    SOURCES,
     WAREHOUSE_SCHEMAS,
 )
 from country_panel.session import checkpoint_root
@@ -169,9 +170,11 @@ class Warehouse:
         return self.spark.createDataFrame(counts, "table_name string, rows bigint")
 
     def quarantine(self, dataset: str) -> DataFrame:
-        """Lines rejected by the loads of this generation."""
-        ddl = "dataset string, file_name string, line_no bigint, reason string, load string"
-        return AppendLog(self.spark, self._path("_quarantine", dataset), ddl).read()
+        """Lines rejected by the loads of this generation; attempts that did not pass their checks don't count."""
+        ddl = "dataset string, file_name string, line_no bigint, reason string, load string, attempt string"
+        rows = AppendLog(self.spark, self._path("_quarantine", dataset), ddl).read()
+        passed = self._staged_log().read().select("attempt").union(self.spark.createDataFrame([(EMPTY_BATCH,)], "attempt string"))
+        return rows.withColumn("attempt", F.coalesce("attempt", F.lit(EMPTY_BATCH))).join(passed, "attempt", "left_semi").drop("attempt")
 
     def column_reports(self, dataset: str) -> DataFrame:
         """Columns that loads missed, per delivery file; ``file_name`` is null for a table of lines."""
@@ -245,18 +248,19 @@ class Warehouse:
         return written, skipped
 
     def _write_load(
-        self, table: str, load_id: str, facts, check, stop_after: int | None,
+        self, table: str, load_id: str, facts, rejected: DataFrame, check, stop_after: int | None,
     ) -> tuple[int, int]:
         """Stage a load's facts once (unless a checked attempt exists), check them, commit batches.
 
         ``facts`` builds the rows; it is only called when nothing is staged yet. An
         attempt counts as staged once it has passed the checks, so a load that failed
-        them can be repeated with corrected lines.
+        them can be repeated with corrected lines; only then do its rejected lines count too.
         """
         attempt = self._staged_attempt(table, load_id)
         if attempt is None:
             attempt = self._stage(table, load_id, facts())
             check(self._staged(table, load_id, attempt).drop("batch"))
+            self._quarantine(rejected, table, load_id, attempt)
             self._staged_log().append([(table, load_id, attempt)])
         return self._commit_batches(table, load_id, attempt, stop_after)
 
@@ -306,14 +310,16 @@ class Warehouse:
 
     # Loads.
 
-    def quarantine_once(self, raw: DataFrame, dataset: str, load_id: str) -> None:
-        """Record the rejected lines of one load, once per load id."""
-        if self.quarantine(dataset).where(F.col("load") == load_id).limit(1).count():
-            return
-        quarantined(raw, dataset).withColumn("load", F.lit(load_id)).write.mode("append").parquet(
+    def _quarantine(self, rejected: DataFrame, dataset: str, load_id: str, attempt: str) -> None:
+        rejected.withColumns({"load": F.lit(load_id), "attempt": F.lit(attempt)}).write.mode("append").parquet(
             self._path("_quarantine", dataset)
         )
 
+    def quarantine_once(self, raw: DataFrame, dataset: str, load_id: str) -> None:
+        """Record the rejected lines of one micro-batch, once per load id."""
+        if self.quarantine(dataset).where(F.col("load") == load_id).isEmpty():
+            self._quarantine(quarantined(raw, dataset), dataset, load_id, EMPTY_BATCH)
+
     def _validate(self, facts: DataFrame, table: str, key: list[str], required: list[str], countries: DataFrame) -> None:
         raise_if_any(null_violations(facts, table, required, id_col="row_no"), f"{table} not-null rule")
         dup = facts.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
@@ -329,16 +335,18 @@ class Warehouse:
         """Load education lines: quarantine, register names, number rows, check, write in batches."""
         require_columns(raw, EDUCATION_REQUIRED, "education file")
         load_id = load_id or _new_id()
-        lines = education_lines(raw, *LOAD_ORDER, "country", "year", "sex", "agefrom", "ageto", "pop", *EDUCATION_MEASURES)
+        # Copies of a line fall away while the lines are numbered, in the same shuffle.
+        lines = raw.where(education_accepted()).select(
+            *LOAD_ORDER, "country", "year", "sex", "agefrom", "ageto", "pop", *EDUCATION_MEASURES
+        )
         start = self._start_row("education", load_id)
-        self.quarantine_once(raw, "education", load_id)
         countries = self.register_countries(lines.select("country"), f"{load_id}-country-{_new_id()}") if register else self.table("country")
         def facts() -> DataFrame:
-            numbered = dense_ids(lines, LOAD_ORDER, "row_no", start=start)
+            numbered = dense_ids(lines, LOAD_ORDER, "row_no", start=start, distinct=True)
             return shape_education(numbered).join(countries, "country", "left").select(*EDUCATION_SCHEMA.fieldNames())
 
         written, skipped = self._write_load(
-            "education", load_id, facts,
+            "education", load_id, facts, quarantined(raw, "education"),
             lambda staged: self._validate(staged, "education", LINE_KEY, ["row_no", "country_id", "year"], countries),
             stop_after,
         )
@@ -355,18 +363,18 @@ class Warehouse:
             missing = self.spark.createDataFrame([(None, False, absent)], "file_name string, refused boolean, missing array<string>")
             self.report_columns("energy", load_id, missing)
         present = [c for c in EXPECTED_ENERGY_COLUMNS if c in raw.columns]
-        lines = energy_lines(raw, *LOAD_ORDER, "country", "year", *present)
+        lines = raw.where(energy_accepted()).select(*LOAD_ORDER, "country", "year", *present)
         start = self._start_row("energy", load_id)
-        self.quarantine_once(raw, "energy", load_id)
         countries = self.register_countries(lines.select("country"), f"{load_id}-country-{_new_id()}") if register else self.table("country")
         def facts() -> DataFrame:
-            numbered = dense_ids(lines, LOAD_ORDER, "row_no", start=start)
+            numbered = dense_ids(lines, LOAD_ORDER, "row_no", start=start, distinct=True)
             return shape_energy(numbered).join(countries, "country", "left").select(*ENERGY_SCHEMA.fieldNames())
 
         written, skipped = self._write_load(
-            "energy", load_id, facts,
-            lambda staged: self._validate(staged, "energy", [*LINE_KEY, "source"], ["row_no", "source_id", "country_id"],
-                                          countries),
+            "energy", load_id, facts, quarantined(raw, "energy"),
+            # The eight rows of a line differ in their source alone, so one of them stands for all.
+            lambda staged: self._validate(staged.where(F.col("source") == SOURCES[0]), "energy", LINE_KEY,
+                                          ["row_no", "source_id", "country_id"], countries),
             stop_after,
         )
         return LoadReport(load_id, "energy", written, skipped, absent)
