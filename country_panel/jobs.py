@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from country_panel.operators.ids import dense_ids, merge_countries
 from country_panel.operators.lines import education_accepted, energy_accepted
-from country_panel.plans import analyses, approx, correlations, energy_series, models, normalized, profiles, quality, stored
+from country_panel.plans import ages, analyses, approx, correlations, energy_series, history, models, normalized, profiles, quality, stored, trends
 from country_panel.schema import EDUCATION_MEASURES, EXPECTED_ENERGY_COLUMNS, NORMALIZED_TABLES
 from country_panel.session import materialized, new_run_dir
 from country_panel.sources.delivery import read_table
@@ -242,6 +242,11 @@ def country_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.country_name_variants(edu, en, pais)
 
 
+def schooling_by_common_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heads and mean schooling for the same three age groups in every country."""
+    return ages.schooling_by_common_ages(_edu(spark, data_dir))
+
+
 def schooling_gender_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.schooling_gender_gap(_edu(spark, data_dir))
 
@@ -340,6 +345,19 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str, stop_after: int
     return Warehouse(spark, wh.root).rebuild(en, edu, resume=True)
 
 
+def merge_country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load everything, merge countries that are spellings of one another, and count each one's facts."""
+    edu, en = _edu_energy(spark, data_dir)
+    wh = _warehouse(spark, "merge-spellings")
+    wh.rebuild(en, edu)
+    spellings = wh.merge_spellings().groupBy(F.col("stays_id").alias("country_id"), F.col("stays").alias("country")).agg(
+        F.array_sort(F.collect_list("country")).alias("spellings")
+    )
+    counts = [wh.table(t).groupBy("country_id").agg(F.count("*").alias(f"{t}_rows")) for t in ("education", "energy")]
+    counted = spellings.join(counts[0], "country_id", "left").join(counts[1], "country_id", "left")
+    return counted.select("country", "spellings", *[F.coalesce(f"{t}_rows", F.lit(0)).alias(f"{t}_rows") for t in ("education", "energy")])
+
+
 def reset_warehouse_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recreate the eight normalized tables empty, with the layout of the given tables."""
     schemas = {name: read_table(spark, data_dir, name).schema for name in NORMALIZED_TABLES}
@@ -411,6 +429,12 @@ def upsert_education_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_education_latest(tables, _edu(spark, data_dir)).drop("delivered_at")
 
 
+def energy_totals_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total production as known at the end of every month, from the written history of energy lines."""
+    tables = VersionedTables(spark, new_run_dir(spark, "energy-history"))
+    return history.energy_totals_as_known(tables.write_table("energy_line_history", history.energy_line_history(_en(spark, data_dir))))
+
+
 # Models.
 
 def country_energy_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -418,6 +442,16 @@ def country_energy_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.country_energy_clusters(_en(spark, data_dir))
 
 
+def country_energy_clusters_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far those clusters change between random starts and as lines arrive."""
+    return models.country_energy_clusters_stability(_en(spark, data_dir))
+
+
+def energy_trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments of each production series between the years in which its trend changed."""
+    return trends.energy_trend_breaks(_en(spark, data_dir))
+
+
 def schooling_forecast_from_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out error of a ten-year schooling forecast from energy history, per held-out country."""
     return models.schooling_forecast_from_energy(*_edu_energy(spark, data_dir))

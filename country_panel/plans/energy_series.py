@@ -63,6 +63,11 @@ def _source_series(energy: DataFrame) -> DataFrame:
     return to_source_rows(yearly_source_production(energy), ["country", "year"])
 
 
+def reported_production(energy: DataFrame) -> DataFrame:
+    """``country, source, year, p`` for every year with a production value."""
+    return _source_series(energy).where(F.col("p").isNotNull())
+
+
 def energy_rolling_average(energy: DataFrame, years: int = 5) -> DataFrame:
     """Trailing ``years``-year mean of yearly production per country and source."""
     series = _source_series(energy)
@@ -106,7 +111,7 @@ def dominant_source(energy: DataFrame) -> DataFrame:
 
 def fill_missing_energy_years(energy: DataFrame) -> DataFrame:
     """Complete yearly production series by straight-line interpolation between reported years."""
-    reported = _source_series(energy).where(F.col("p").isNotNull())
+    reported = reported_production(energy)
     w = Window.partitionBy("country", "source").orderBy("year")
     spans = reported.select(
         "country", "source", "year", "p",

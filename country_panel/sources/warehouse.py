@@ -10,6 +10,7 @@ Everything under ``root`` is written once and never deleted or overwritten:
     <gen>/_loads/                         load manifests: first row number per load
     <gen>/_quarantine/<dataset>/          lines a load rejected, with the reason
     <gen>/_columns/<dataset>/             columns that loads missed, and files refused for them
+    <gen>/_merges/                        countries merged as spellings of one another
 
 A table is the union of its committed batch attempts, so a reader never
 sees rows of an attempt that did not finish; such an attempt stays behind
@@ -39,10 +40,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from country_panel.functions.columns import age_band, scaled_population
+from country_panel.functions.columns import age_band, normalized_name, scaled_population
 from country_panel.operators.checks import null_violations, orphans, raise_if_any
 from country_panel.operators.ids import dense_ids, max_value, merge_countries
-from country_panel.operators.lines import LINE_KEY, education_accepted, education_lines, energy_accepted, energy_lines, quarantined
+from country_panel.operators.lines import LINE_KEY, education_accepted, energy_accepted, quarantined
 from country_panel.operators.reshape import unpivot_sources
 from country_panel.schema import (
     EDUCATION_MEASURES,
@@ -155,7 +156,22 @@ class Warehouse:
         return parts
 
     def table(self, table: str) -> DataFrame:
-        """The committed rows of one warehouse table."""
+        """The committed rows of one warehouse table, with merged countries under the name that stays."""
+        rows, merged = self._stored(table), self._merges().find("country")
+        if merged is None:
+            return rows
+        merged = merged.where("country_id != stays_id")
+        if table == "country":
+            return rows.join(merged, "country_id", "left_anti")
+        into = merged.select("country_id", "stays_id", "stays")
+        moved = {"country_id": F.coalesce("stays_id", "country_id"), "country": F.coalesce("stays", "country")}
+        return rows.join(into, "country_id", "left").withColumns(moved).select(*rows.columns)
+
+    def _merges(self) -> VersionedTables:
+        return VersionedTables(self.spark, self._path("_merges"))
+
+    def _stored(self, table: str) -> DataFrame:
+        """The committed rows as they were loaded."""
         schema = WAREHOUSE_SCHEMAS[table]
         # A batch committed without an attempt had no rows, so it has no folder.
         paths = [self._path(table, f"load={ld}", f"attempt={a}", f"batch={b}")
@@ -268,7 +284,7 @@ class Warehouse:
         rows = self._loads().read().where((F.col("table_name") == table) & (F.col("load") == load_id)).collect()
         if rows:
             return int(rows[0]["start_row_no"])
-        start = max_value(self.table(table), "row_no")
+        start = max_value(self._stored(table), "row_no")
         self._loads().append([(table, load_id, start)])
         return start
 
@@ -289,9 +305,9 @@ class Warehouse:
     # Countries.
 
     def register_countries(self, names: DataFrame, load_id: str) -> DataFrame:
-        """Append unseen exact names to the dimension; returns the whole dimension."""
+        """Append unseen exact names to the dimension; returns the whole dimension, merged spellings included."""
         if not self.has_commit("country", load_id):
-            merged = merge_countries(self.table("country"), names, id_col="country_id", name_col="country",
+            merged = merge_countries(self._stored("country"), names, id_col="country_id", name_col="country",
                                      name_in="country")
             new = merged.where("is_new").select("country_id", "country")
             if new.isEmpty():
@@ -300,7 +316,7 @@ class Warehouse:
                 self._commit("country", load_id, 0, EMPTY_BATCH, None)
             else:
                 self._write_batch("country", load_id, 0, new, with_files=False)
-        return self.table("country")
+        return self._stored("country")
 
     def seed_countries(self, dimension: DataFrame, load_id: str = "seed") -> None:
         """Start the dimension from an existing ``id, nome`` country table."""
@@ -308,6 +324,27 @@ class Warehouse:
             rows = dimension.select(F.col("id").alias("country_id"), F.col("nome").alias("country"))
             self._write_batch("country", load_id, 0, rows, with_files=False)
 
+    def merge_spellings(self) -> DataFrame:
+        """Let countries whose names are spellings of one another stand as one.
+
+        Of the spellings, the one with the most loaded lines stays.  Facts are not
+        rewritten: the table of merged countries says where each belongs, and reads
+        follow it, so a merge costs no more than counting lines by name.  It is always
+        drawn up from all names as loaded; merging again changes nothing until new
+        spellings are loaded.  Returns ``country_id, country, lines, stays_id, stays`` per spelling.
+        """
+        names = self._stored("country")
+        one_per_line = self._stored("energy").where(F.col("source") == SOURCES[0]).select("country_id")
+        facts = self._stored("education").select("country_id").unionByName(one_per_line)
+        lines = facts.groupBy("country_id").agg(F.count("*").alias("lines"))
+        raise_if_any(lines.join(names, "country_id", "left_anti"), "country reference of the facts to merge")
+        spellings = names.join(lines, "country_id", "left").select(
+            "country_id", "country", F.coalesce("lines", F.lit(0)).alias("lines"), normalized_name(F.col("country")).alias("_name")
+        )
+        first = F.min(F.struct(-F.col("lines"), "country", "country_id")).alias("first")
+        stays = spellings.groupBy("_name").agg(first).select("_name", F.col("first.country_id").alias("stays_id"), F.col("first.country").alias("stays"))
+        return self._merges().write_table("country", spellings.join(stays, "_name").drop("_name"))
+
     # Loads.
 
     def _quarantine(self, rejected: DataFrame, dataset: str, load_id: str, attempt: str) -> None:
@@ -340,7 +377,7 @@ class Warehouse:
             *LOAD_ORDER, "country", "year", "sex", "agefrom", "ageto", "pop", *EDUCATION_MEASURES
         )
         start = self._start_row("education", load_id)
-        countries = self.register_countries(lines.select("country"), f"{load_id}-country-{_new_id()}") if register else self.table("country")
+        countries = self.register_countries(lines.select("country"), f"{load_id}-country-{_new_id()}") if register else self._stored("country")
         def facts() -> DataFrame:
             numbered = dense_ids(lines, LOAD_ORDER, "row_no", start=start, distinct=True)
             return shape_education(numbered).join(countries, "country", "left").select(*EDUCATION_SCHEMA.fieldNames())
@@ -365,7 +402,7 @@ class Warehouse:
         present = [c for c in EXPECTED_ENERGY_COLUMNS if c in raw.columns]
         lines = raw.where(energy_accepted()).select(*LOAD_ORDER, "country", "year", *present)
         start = self._start_row("energy", load_id)
-        countries = self.register_countries(lines.select("country"), f"{load_id}-country-{_new_id()}") if register else self.table("country")
+        countries = self.register_countries(lines.select("country"), f"{load_id}-country-{_new_id()}") if register else self._stored("country")
         def facts() -> DataFrame:
             numbered = dense_ids(lines, LOAD_ORDER, "row_no", start=start, distinct=True)
             return shape_energy(numbered).join(countries, "country", "left").select(*ENERGY_SCHEMA.fieldNames())
@@ -410,8 +447,8 @@ class Warehouse:
             self.reset()
             rebuild_id = _new_id()
             self._rebuilds.append([(rebuild_id, self.generation, False, dt.datetime.now(dt.timezone.utc), inputs)])
-        names = energy_lines(energy_raw, "country").select("country").unionByName(
-            education_lines(education_raw, "country").select("country")
+        names = energy_raw.where(energy_accepted()).select("country").unionByName(
+            education_raw.where(education_accepted()).select("country")
         )
         self.register_countries(names, f"{rebuild_id}-country")
         budget = stop_after
