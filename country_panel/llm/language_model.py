@@ -1,10 +1,12 @@
 """An interpolated modified Kneser-Ney n-gram model of a corpus, and the probability of whole texts under it.
 
-Spark counts words and runs of ``order`` words in blocks, and from these the
-different words that stand before each shorter run. The model is a set of sorted
-arrays in the shared folder: word hashes, whose places are the word numbers, and
-hashes of the runs of each length with their counts. Tasks map these files into memory and read only the pages they need,
-so a model may be much larger than a worker's memory.
+Spark counts words, then runs of ``order`` words. All runs with the same next-to-last
+word meet in one block, and with them all shorter runs that they contain and that end
+alike, so that block finishes the counts of every length by itself. Only the runs of
+the few most frequent words are spread over blocks and meet again for each length.
+The model is a set of sorted arrays in the shared folder: word hashes, whose places
+are the word numbers, and hashes of runs with their counts. Tasks map these files into
+memory and read only the pages they need, so a model may be much larger than a worker's memory.
 """
 
 from __future__ import annotations
@@ -34,7 +36,9 @@ CHUNK = 6 << 20
 LARGE = 255
 ORDER = 3
 # Of a run: its count, its followers seen once, twice and more often, and the sum of their counts.
-COUNT, MORE, TOTAL, FIELDS = 0, 3, 4, 5
+COUNT, MORE, TOTAL = 0, 3, 4
+# On its way to the last step: a word and how many different words stand before it.
+TAIL = 5
 
 STORED = pa.schema([("block", pa.int32()), ("words", pa.int64()), ("tokens", pa.int64()), ("common", pa.list_(pa.int64()))])
 
@@ -149,11 +153,25 @@ def _key(run: list[np.ndarray]) -> np.ndarray:
     return key
 
 
-def _run_blocks(model: Model, run: list[np.ndarray]) -> np.ndarray:
-    """Runs lie with all others of the same inner words, or first word if there are none, except that those of frequent words are spread out."""
-    inner = run[1:-1] or run[:1]
-    spread = np.logical_and.reduce([np.isin(numbers, model.frequent) for numbers in inner])
-    return (mix(np.where(spread, _key(run), _key(inner))) % np.uint64(model.blocks)).astype(np.int32)
+def _home(model: Model, run: list[np.ndarray], met_by: np.ndarray) -> np.ndarray:
+    """The block of each run: that of the word ``met_by``, or for frequent words one of as many further blocks."""
+    spread = np.isin(met_by, model.frequent)
+    block = mix(np.where(spread, _key(run), _key([met_by]))) % np.uint64(model.blocks)
+    return (block.astype(np.int64) + model.blocks * spread).astype(np.int32)
+
+
+def _counts_home(model: Model, run: list[np.ndarray]) -> np.ndarray:
+    """Where a run's count is; a single word's is never spread."""
+    return _home(model, run, run[-2]) if len(run) > 1 else (mix(_key(run)) % np.uint64(model.blocks)).astype(np.int32)
+
+
+def _followers_home(model: Model, run: list[np.ndarray]) -> np.ndarray:
+    """Where the figures on a run's followers are."""
+    return _home(model, run, run[-1])
+
+
+def _number_type(model: Model) -> type:
+    return np.int32 if model.offsets[-1] < 1 << 31 else np.int64
 
 
 def _runs(numbers: np.ndarray, order: int) -> list[np.ndarray]:
@@ -171,7 +189,7 @@ def _count_runs(model: Model):
         for batch in batches:
             for tokens, _ in _tokens(batch.column("text")):
                 words, which = np.unique(np.concatenate(([END], tokens)), return_inverse=True)
-                held.append([x.astype(np.int32) for x in _runs(word_numbers(model, words)[which], model.order)])
+                held.append([x.astype(_number_type(model)) for x in _runs(word_numbers(model, words)[which], model.order)])
                 n += len(tokens)
                 if n > FLUSH_TOKENS:
                     yield counted(held)
@@ -183,7 +201,7 @@ def _count_runs(model: Model):
         run = [np.concatenate(x) for x in zip(*held)]
         _, first, counts = np.unique(_key(run), return_index=True, return_counts=True)
         run = [x[first] for x in run]
-        return _run_blocks(model, run), *run, counts.astype(np.uint32)
+        return _counts_home(model, run), *run, counts.astype(np.uint32)
 
     return lambda batches: packed_blocks(entries(batches))
 
@@ -204,41 +222,97 @@ def _counts_at(folder: str, name: str, at: np.ndarray) -> np.ndarray:
     return counts
 
 
+def _distinct(run: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """The ascending keys of all different runs, those runs, and which of them each given run is."""
+    keys, first, which = np.unique(_key(run), return_index=True, return_inverse=True)
+    return keys, [x[first] for x in run], which
+
+
+def _save_runs(model: Model, block: int, run: list[np.ndarray], keys: np.ndarray, counts: np.ndarray) -> None:
+    _save(model.folder, f"runs-{len(run)}-{block}", keys)
+    _save_counts(model.folder, f"counts-{len(run)}-{block}", counts)
+    _save(model.folder, f"seen-{len(run)}-{block}", np.append(np.bincount(np.minimum(counts, 5), minlength=6)[1:], counts.sum()))
+
+
+def _save_followers(model: Model, block: int, length: int, keys: np.ndarray, figures: np.ndarray) -> None:
+    _save(model.folder, f"contexts-{length}-{block}", keys)
+    _save_counts(model.folder, f"followers-{length}-{block}", figures.ravel())
+
+
+def _followers(run: list[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """For each run without its last word: how many followers it has by count, up to ``MORE``, and their sum."""
+    keys, contexts, which = _distinct(run[:-1])
+    by_count = np.bincount(which * MORE + np.minimum(counts, MORE) - 1, minlength=len(keys) * MORE).reshape(-1, MORE)
+    return keys, contexts, np.column_stack([by_count, np.bincount(which, counts, len(keys)).astype(np.int64)])
+
+
 def _store_runs(model: Model, length: int):
-    """Write a block's runs of this length; pass on what they tell of the runs that are one word shorter.
+    """Write a block's runs of this length; pass on what is still missing for runs that are one word shorter.
 
     The longest runs count how often they occur, all others how many different words stand before them.
     """
-    longest = length == model.order
+    number = _number_type(model)
 
     def store(group: pa.Table) -> pa.Table:
         block = group["block"][0].as_py()
-        *run, times = gathered(group, *[np.int32] * length, *([] if longest else [np.uint8]), np.uint32)
-        fields = 0 if longest else run.pop()
-        keys, width = _key(run), 1 if longest else FIELDS
-        order = np.argsort(keys)
-        keys = keys[order]
-        new = np.concatenate(([True], keys[1:] != keys[:-1]))
-        keys, run = keys[new], [x[order[new]] for x in run]
-        places = (np.cumsum(new) - 1) * width + (0 if longest else fields[order])
-        values = np.bincount(places, times[order], len(keys) * width).astype(np.int64)
-        del order, new, places, fields, times
-        _save(model.folder, f"runs-{length}-{block}", keys)
-        _save_counts(model.folder, f"values-{length}-{block}", values)
-        counts = values[::width]
-        _save(model.folder, f"seen-{length}-{block}", np.append(np.bincount(np.minimum(counts, 5), minlength=6)[1:], counts.sum()))
+        if length == model.order:
+            *run, counts = gathered(group, *[number] * length, np.uint32)
+            told = spread(block, run, counts) if block >= model.blocks else tails(finished(block, run, counts))
+        else:
+            *run, kinds, values = gathered(group, *[number] * length, np.uint8, np.int64)
+            part = lambda wanted: ([x[wanted] for x in run], values[wanted])
+            told = [(np.zeros(0, np.int32), *[np.zeros(0, number)] * max(1, length - 1), np.zeros(0, np.uint8), np.zeros(0, np.int64))]
+            if (kinds == TAIL).any():
+                told += tails(part(kinds == TAIL))
+            if (kinds == COUNT).any():
+                told += spread(block, *part(kinds == COUNT))
+            of_followers = (kinds != TAIL) & (kinds != COUNT)
+            if of_followers.any():
+                keys, _, which = _distinct(part(of_followers)[0])
+                places = which * TOTAL + kinds[of_followers] - 1
+                figures = np.bincount(places, values[of_followers], len(keys) * TOTAL).astype(np.int64)
+                _save_followers(model, block, length, keys, figures)
         if length == 1:
             return pa.table({"block": pa.array([block], pa.int32())})
-        run, counts = [x[counts > 0] for x in run], counts[counts > 0]
-        del keys, values
-        once = np.ones(len(counts), np.uint8)
-        told = ((run[1:], once * np.uint8(COUNT), once), (run[:-1], np.minimum(counts, MORE).astype(np.uint8), once), (run[:-1], once * np.uint8(TOTAL), counts))
-        return pa.Table.from_batches(packed_blocks(shorter(*x) for x in told))
-
-    def shorter(run: list[np.ndarray], fields: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, ...]:
-        _, first, which = np.unique(mix(_key(run) + fields.astype(np.uint64)), return_index=True, return_inverse=True)
-        run = [x[first] for x in run]
-        return _run_blocks(model, run), *run, fields[first].astype(np.uint8), np.bincount(which, times).astype(np.uint32)
+        batches = list(packed_blocks(iter(told)))
+        names = ["block", *(f"c{i}" for i in range(length + 1))]
+        schema = pa.schema([(n, pa.binary() if i else pa.int32()) for i, n in enumerate(names)])
+        return pa.Table.from_batches(batches, schema)
+
+    def summed(run: list[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+        keys, run, which = _distinct(run)
+        return keys, run, np.bincount(which, counts, len(keys)).astype(np.int64)
+
+    def finished(block: int, run: list[np.ndarray], counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """Write all lengths of two and more; what remains are last words with their numbers of predecessors."""
+        keys, run, counts = summed(run, counts)
+        while len(run) > 1:
+            _save_runs(model, block, run, keys, counts)
+            contexts, _, figures = _followers(run, counts)
+            _save_followers(model, block, len(run) - 1, contexts, figures)
+            del contexts, figures
+            keys, run, which = _distinct(run[1:])
+            counts = np.bincount(which)
+        return run, counts
+
+    def tails(found: tuple[list[np.ndarray], np.ndarray]) -> list[tuple[np.ndarray, ...]]:
+        run, counts = [found[0][-1]] * max(1, length - 1), found[1]
+        kind = COUNT if length == 2 else TAIL
+        return [(_counts_home(model, run[:1]), *run, np.full(len(counts), kind, np.uint8), counts.astype(np.int64))]
+
+    def spread(block: int, run: list[np.ndarray], counts: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+        """Write this length only; the shorter runs of frequent words meet in blocks of their own."""
+        keys, run, counts = summed(run, counts)
+        _save_runs(model, block, run, keys, counts)
+        if length == 1:
+            return []
+        _, contexts, figures = _followers(run, counts)
+        home, told = _followers_home(model, contexts), []
+        for i, values in enumerate(figures.T):
+            some = values > 0
+            told.append((home[some], *(x[some] for x in contexts), np.full(some.sum(), i + 1, np.uint8), values[some]))
+        _, shorter, which = _distinct(run[1:])
+        return [*told, (_counts_home(model, shorter), *shorter, np.full(len(shorter[0]), COUNT, np.uint8), np.bincount(which).astype(np.int64))]
 
     return store
 
@@ -285,8 +359,6 @@ def train(docs: DataFrame, order: int = ORDER) -> Model:
     words = np.zeros(blocks, np.int64)
     words[[r.block for r in stored]] = [r.words for r in stored]
     offsets = np.concatenate(([0], np.cumsum(words)))
-    if offsets[-1] >= 1 << 31:
-        raise ValueError("the corpus has more distinct words than word numbers")
     frequent = np.array(sorted(int(offsets[r.block]) + x for r in stored for x in r.common), np.int64)
     model = Model(folder, blocks, offsets, sum(r.tokens for r in stored), frequent, order, np.zeros((order, 4)), 0, 1.0)
 
@@ -297,7 +369,7 @@ def train(docs: DataFrame, order: int = ORDER) -> Model:
     for length in range(order, 0, -1):
         rows = rows.groupBy("block").applyInArrow(_store_runs(model, length), columns(length + 1) if length > 1 else "block int")
     rows.count()
-    parts = docs.sparkSession.range(blocks).mapInArrow(_seen(model), "seen array<long>").collect()
+    parts = docs.sparkSession.range(2 * blocks).mapInArrow(_seen(model), "seen array<long>").collect()
     seen = np.sum([np.zeros(order * 6, np.int64), *(r.seen for r in parts)], 0).reshape(order, 6)
     taken = np.array([discounts(x[:4]) for x in seen])
     free = taken[0, 1:] @ [seen[0, 0], seen[0, 1], seen[0, 2:5].sum()]
@@ -314,21 +386,28 @@ def _word_counts(model: Model, numbers: np.ndarray) -> np.ndarray:
     return out
 
 
+def _looked_up(model: Model, keys: np.ndarray, home: np.ndarray, keyed: str, valued: str, width: int = 1) -> np.ndarray:
+    """The values stored with each of the ascending ``keys`` in its block, 0 for those that are not there."""
+    out, order = np.zeros((len(keys), width)), np.argsort(home, kind="stable")
+    blocks, starts = np.unique(home[order], return_index=True)
+    for block, wanted in zip(blocks.tolist(), np.split(order, starts[1:])):
+        if os.path.exists(f"{model.folder}/{keyed}-{block}.npy"):
+            known = _mapped(model.folder, f"{keyed}-{block}")
+            at = np.minimum(np.searchsorted(known, keys[wanted]), len(known) - 1)
+            found = known[at] == keys[wanted]
+            out[wanted[found]] = _counts_at(model.folder, f"{valued}-{block}", at[found][:, None] * width + np.arange(width))
+    return out
+
+
 def _values(model: Model, run: list[np.ndarray]) -> np.ndarray:
-    """The stored fields of each run, 0 for those that are not in the corpus; the longest runs have a count only."""
-    length, width = len(run), 1 if len(run) == model.order else FIELDS
-    keys, first, which = np.unique(_key(run), return_index=True, return_inverse=True)
-    blocks, out = _run_blocks(model, [x[first] for x in run]), np.zeros((len(keys), width))
-    order = np.argsort(blocks, kind="stable")
-    cuts = np.searchsorted(blocks[order], np.arange(model.blocks + 1))
-    for block, (a, b) in enumerate(zip(cuts, cuts[1:])):
-        if a == b or not os.path.exists(f"{model.folder}/runs-{length}-{block}.npy"):
-            continue
-        known, wanted = _mapped(model.folder, f"runs-{length}-{block}"), order[a:b]
-        at = np.minimum(np.searchsorted(known, keys[wanted]), len(known) - 1)
-        found = known[at] == keys[wanted]
-        out[wanted[found]] = _counts_at(model.folder, f"values-{length}-{block}", at[found][:, None] * width + np.arange(width))
-    return out[which]
+    """Each run's count and the figures on its followers, 0 if it is not in the corpus; the longest runs have a count only."""
+    length = len(run)
+    keys, run, which = _distinct(run)
+    values = _looked_up(model, keys, _counts_home(model, run), f"runs-{length}", f"counts-{length}")
+    if length < model.order:
+        followers = _looked_up(model, keys, _followers_home(model, run), f"contexts-{length}", f"followers-{length}", TOTAL)
+        values = np.column_stack([values, followers])
+    return values[which]
 
 
 def token_scores(model: Model, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
