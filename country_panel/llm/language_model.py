@@ -206,22 +206,62 @@ def _count_runs(model: Model):
     return lambda batches: packed_blocks(entries(batches))
 
 
-def _save_counts(folder: str, name: str, counts: np.ndarray) -> None:
-    """Write counts as single bytes, and the few large ones by place."""
-    _save(folder, name, np.minimum(counts, LARGE).astype(np.uint8))
-    large = np.flatnonzero(counts >= LARGE)
-    _save(folder, f"large-{name}", np.stack([large, counts[large]]).astype(np.int64))
+def _halved(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """A key's bucket, from its first ``bits`` bits, and the 32 bits after them."""
+    return (keys >> np.uint64(1) >> np.uint64(63 - bits)).astype(np.int64), (keys << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
+
+
+def _save_keys(folder: str, name: str, keys: np.ndarray) -> None:
+    """Write ascending keys in buckets of some ten, each key by the 32 bits that follow those of its bucket.
+
+    Two keys of a block are taken for one another with a probability of less than 2**-28.
+    """
+    bits = max(0, len(keys).bit_length() - 4)
+    buckets, rests = _halved(keys, bits)
+    _save(folder, name, rests)
+    _save(folder, f"starts-{name}", np.searchsorted(buckets, np.arange((1 << bits) + 1)).astype(np.uint32))
+
+
+def _places(folder: str, name: str, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each of the ``keys`` is, and whether it is there at all, by halving all their buckets at once."""
+    rests, starts = _mapped(folder, name), _mapped(folder, f"starts-{name}")
+    bucket, rest = _halved(keys, (len(starts) - 1).bit_length() - 1)
+    low, end = starts[bucket].astype(np.int64), starts[bucket + 1].astype(np.int64)
+    high = end
+    while (low < high).any():
+        middle = (low + high) // 2
+        less = (low < high) & (rests[np.minimum(middle, len(rests) - 1)] < rest)
+        low, high = np.where(less, middle + 1, low), np.where(less, high, np.minimum(middle, high))
+    return low, (low < end) & (rests[np.minimum(low, len(rests) - 1)] == rest)
+
+
+def _save_values(folder: str, name: str, codes: np.ndarray, exact: np.ndarray) -> None:
+    """Write a byte for each value, and by place the few that do not fit one."""
+    _save(folder, f"codes-{name}", codes.astype(np.uint8))
+    large = np.flatnonzero(codes == LARGE)
+    _save(folder, f"large-{name}", np.column_stack([large, exact[large]]).astype(np.int64))
+
+
+def _exact_at(folder: str, name: str, at: np.ndarray) -> np.ndarray:
+    large = _mapped(folder, f"large-{name}")
+    return large[np.searchsorted(large[:, 0], at), 1:]
 
 
 def _counts_at(folder: str, name: str, at: np.ndarray) -> np.ndarray:
-    counts = _mapped(folder, name)[at].astype(np.float64)
-    large = counts == LARGE
-    if large.any():
-        places, exact = _mapped(folder, f"large-{name}")
-        counts[large] = exact[np.searchsorted(places, at[large])]
+    codes = _mapped(folder, f"codes-{name}")[at]
+    counts, large = codes.astype(np.float64)[:, None], codes == LARGE
+    counts[large] = _exact_at(folder, name, at[large])
     return counts
 
 
+def _followers_at(folder: str, name: str, at: np.ndarray) -> np.ndarray:
+    codes = _mapped(folder, f"codes-{name}")[at]
+    once, twice = codes % 16, codes // 16
+    figures, large = np.column_stack([once, twice, 0 * once, once + 2.0 * twice]), codes == LARGE
+    figures[large] = _exact_at(folder, name, at[large])
+    return figures
+
+
 def _distinct(run: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
     """The ascending keys of all different runs, those runs, and which of them each given run is."""
     keys, first, which = np.unique(_key(run), return_index=True, return_inverse=True)
@@ -229,14 +269,17 @@ def _distinct(run: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], np.n
 
 
 def _save_runs(model: Model, block: int, run: list[np.ndarray], keys: np.ndarray, counts: np.ndarray) -> None:
-    _save(model.folder, f"runs-{len(run)}-{block}", keys)
-    _save_counts(model.folder, f"counts-{len(run)}-{block}", counts)
+    name = f"runs-{len(run)}-{block}"
+    _save_keys(model.folder, name, keys)
+    _save_values(model.folder, name, np.minimum(counts, LARGE), counts)
     _save(model.folder, f"seen-{len(run)}-{block}", np.append(np.bincount(np.minimum(counts, 5), minlength=6)[1:], counts.sum()))
 
 
 def _save_followers(model: Model, block: int, length: int, keys: np.ndarray, figures: np.ndarray) -> None:
-    _save(model.folder, f"contexts-{length}-{block}", keys)
-    _save_counts(model.folder, f"followers-{length}-{block}", figures.ravel())
+    """Most runs have a few followers seen once or twice, whose numbers fit a byte and tell the sum too."""
+    name, (once, twice, more, _) = f"followers-{length}-{block}", figures.T
+    _save_keys(model.folder, name, keys)
+    _save_values(model.folder, name, np.where((more == 0) & (once < 16) & (twice < 15), once + 16 * twice, LARGE), figures)
 
 
 def _followers(run: list[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
@@ -270,7 +313,7 @@ def _store_runs(model: Model, length: int):
             if of_followers.any():
                 keys, _, which = _distinct(part(of_followers)[0])
                 places = which * TOTAL + kinds[of_followers] - 1
-                figures = np.bincount(places, values[of_followers], len(keys) * TOTAL).astype(np.int64)
+                figures = np.bincount(places, values[of_followers], len(keys) * TOTAL).astype(np.int64).reshape(-1, TOTAL)
                 _save_followers(model, block, length, keys, figures)
         if length == 1:
             return pa.table({"block": pa.array([block], pa.int32())})
@@ -386,16 +429,14 @@ def _word_counts(model: Model, numbers: np.ndarray) -> np.ndarray:
     return out
 
 
-def _looked_up(model: Model, keys: np.ndarray, home: np.ndarray, keyed: str, valued: str, width: int = 1) -> np.ndarray:
+def _looked_up(model: Model, keys: np.ndarray, home: np.ndarray, name: str, width: int, values_at) -> np.ndarray:
     """The values stored with each of the ascending ``keys`` in its block, 0 for those that are not there."""
     out, order = np.zeros((len(keys), width)), np.argsort(home, kind="stable")
     blocks, starts = np.unique(home[order], return_index=True)
     for block, wanted in zip(blocks.tolist(), np.split(order, starts[1:])):
-        if os.path.exists(f"{model.folder}/{keyed}-{block}.npy"):
-            known = _mapped(model.folder, f"{keyed}-{block}")
-            at = np.minimum(np.searchsorted(known, keys[wanted]), len(known) - 1)
-            found = known[at] == keys[wanted]
-            out[wanted[found]] = _counts_at(model.folder, f"{valued}-{block}", at[found][:, None] * width + np.arange(width))
+        if os.path.exists(f"{model.folder}/{name}-{block}.npy"):
+            at, found = _places(model.folder, f"{name}-{block}", keys[wanted])
+            out[wanted[found]] = values_at(model.folder, f"{name}-{block}", at[found])
     return out
 
 
@@ -403,9 +444,9 @@ def _values(model: Model, run: list[np.ndarray]) -> np.ndarray:
     """Each run's count and the figures on its followers, 0 if it is not in the corpus; the longest runs have a count only."""
     length = len(run)
     keys, run, which = _distinct(run)
-    values = _looked_up(model, keys, _counts_home(model, run), f"runs-{length}", f"counts-{length}")
+    values = _looked_up(model, keys, _counts_home(model, run), f"runs-{length}", 1, _counts_at)
     if length < model.order:
-        followers = _looked_up(model, keys, _followers_home(model, run), f"contexts-{length}", f"followers-{length}", TOTAL)
+        followers = _looked_up(model, keys, _followers_home(model, run), f"followers-{length}", TOTAL, _followers_at)
         values = np.column_stack([values, followers])
     return values[which]
 
