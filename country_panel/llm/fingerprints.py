@@ -1,6 +1,7 @@
 """Document fingerprints that can be subtracted: invertible Bloom lookup sketches of text passages.
 
-A text is cut into passages of up to 32 words that never cross a line end.
+A text is cut into passages after words chosen by their own hashes, so that an
+inserted word changes one passage and leaves all others as they were.
 Their digests are dealt out to blocks of a few passages, and in each block every
 digest is added to three cells, which hold a count, the digests combined by XOR and
 the digests' checksums combined by XOR. Subtracting the cells of two versions leaves
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 
 from country_panel.llm.storage import table, text_bytes
 
-PASSAGE = r"(?:[^ \t\n\x0B\f\r]++[ \t\x0B\f\r]*+){1,32}"
+# One word in so many ends a passage.
+PASSAGE_WORDS = 16
 BLOCK_PASSAGES = 8
 # Cells of a written block, then those tried one after the other to recover what differs.
 CELLS = (12, 36, 96, 300)
@@ -35,16 +37,39 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def passages(text: Column) -> Column:
-    """The distinct 64-bit digests of a text's passages."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PASSAGE), F.lit(0)), lambda p: F.xxhash64(F.rtrim(p))))
+    """The distinct digests of a text's passages in ascending order; they have 63 bits and are not negative."""
+    words = F.filter(F.split(F.translate(text, "\t\n\x0B\f\r", " " * 5), " "), lambda w: w != "")
+
+    def digests(hashes: Column, ends: Column) -> Column:
+        start = lambda i: F.coalesce(F.get(ends, i - 1), F.lit(0))
+        return F.transform(ends, lambda end, i: F.shiftrightunsigned(F.xxhash64(F.slice(hashes, start(i) + 1, end - start(i))), 1))
+
+    def cut(hashes: Column) -> Column:
+        chosen = F.filter(F.transform(hashes, lambda h, i: F.when(h % PASSAGE_WORDS == 0, i + 1)), lambda end: end.isNotNull())
+        ends = F.filter(F.array_union(chosen, F.array(F.size(hashes))), lambda end: end > 0)
+        return _let(ends, lambda ends: F.array_sort(F.array_distinct(digests(hashes, ends))))
+
+    return _let(F.transform(words, lambda w: F.xxhash64(w)), cut)
 
 
 def _n_blocks(n_passages: Column) -> Column:
-    return F.greatest(F.lit(1), F.ceil(n_passages / BLOCK_PASSAGES)).cast("int")
+    """A power of two, so that texts of about the same length mostly have as many."""
+    return F.pow(F.lit(2.0), F.ceil(F.log2(F.greatest(F.lit(1.0), n_passages / BLOCK_PASSAGES)))).cast("int")
+
+
+def _in_blocks(digests: Column, blocks: Column) -> Column:
+    """Ascending digests as one array for each of the ``blocks``, which are equal ranges of digests."""
+    numbers = F.concat(F.transform(digests, lambda d: F.shiftright(F.shiftright(d, 32) * blocks, 31).cast("int")), F.array(blocks))
+
+    def starts(numbers: Column) -> Column:
+        """Where each block begins: the place of the first digest that is in it or a later one."""
+        return F.flatten(F.transform(numbers, lambda b, i: F.array_repeat(i, b - F.coalesce(F.get(numbers, i - 1), F.lit(-1)))))
 
+    def parts(starts: Column) -> Column:
+        part = lambda i: F.slice(digests, starts[i] + 1, starts[i + 1] - starts[i])
+        return F.transform(F.sequence(F.lit(0), blocks - 1), part)
 
-def _in_block(digests: Column, block: Column, blocks: Column) -> Column:
-    return F.filter(digests, lambda d: F.shiftrightunsigned(d, 42) % blocks == block)
+    return _let(_let(numbers, starts), parts)
 
 
 def _check(digest: Column) -> Column:
@@ -79,7 +104,7 @@ def _sketch(digests: Column, cells: int, less: Column | None = None) -> Column:
 
 
 def _peeled(sketch: Column, cells: int) -> Column:
-    """How many digests a subtracted sketch holds, or null if it can't be peeled."""
+    """The digests that a subtracted sketch holds, or null if it can't be peeled."""
 
     def single(c: Column) -> Column:
         return (F.abs(c["n"]) == 1) & (c["checks"] == _check(c["digests"]))
@@ -95,47 +120,57 @@ def _peeled(sketch: Column, cells: int) -> Column:
 
     def peel(state: Column, _: Column) -> Column:
         return _let(F.array_distinct(F.filter(state["sketch"], single)), lambda found: F.when(F.size(found) == 0, state).otherwise(
-            F.struct(without(state["sketch"], found).alias("sketch"), (state["found"] + F.size(found)).alias("found"))
+            F.struct(without(state["sketch"], found).alias("sketch"), F.concat(state["found"], found["digests"]).alias("found"))
         ))
 
-    start = F.struct(sketch.alias("sketch"), F.lit(0).alias("found"))
+    start = F.struct(sketch.alias("sketch"), F.array().cast("array<long>").alias("found"))
     empty = lambda c: (c["n"] == 0) & (c["digests"] == 0) & (c["checks"] == 0)
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, peel, lambda s: F.when(F.forall(s["sketch"], empty), s["found"]))
 
 
-def fingerprint(digests: Column) -> Column:
-    """A text's sketch in writing: its number of passages, then the cells of all blocks."""
+def sketched(digests: Column, blocks: Column | None = None) -> Column:
+    """The sketch of each block of a text's digests."""
+    blocks = _n_blocks(F.size(digests)) if blocks is None else blocks
+    return _let(blocks, lambda n: F.transform(_in_blocks(digests, n), lambda own: _sketch(own, CELLS[0])))
 
-    def in_writing(cells: Column) -> Column:
-        return F.array_join(F.transform(cells, lambda c: F.concat_ws(".", c["n"], F.hex(c["digests"]), F.hex(c["checks"]))), ",")
 
-    def block(i: Column, blocks: Column) -> Column:
-        return _let(_in_block(digests, i, blocks), lambda own: in_writing(_sketch(own, CELLS[0])))
+def fingerprint(digests: Column, sketches: Column) -> Column:
+    """A text's sketches in writing: its number of passages, then the cells of all blocks."""
+    cell = lambda c: F.concat_ws(".", c["n"], F.hex(c["digests"]), F.hex(c["checks"]))
+    block = lambda cells: F.array_join(F.transform(cells, cell), ",")
+    return F.concat_ws(":", F.size(digests), F.array_join(F.transform(sketches, block), ";"))
 
-    blocks = _n_blocks(F.size(digests))
-    written = _let(blocks, lambda n: F.array_join(F.transform(F.sequence(F.lit(0), n - 1), lambda i: block(i, n)), ";"))
-    return F.concat_ws(":", F.size(digests), written)
 
+def differing(a: Column, b: Column) -> Column:
+    """The digests that only one of two texts has; ``a`` and ``b`` have their ``digests`` and ``sketches``.
 
-def likeness(a: Column, b: Column) -> Column:
-    """Shared passages over all passages of two texts, from what peeling finds to differ; 1 if neither has any.
-
-    Sketches can be subtracted if they have as many blocks, so both are made for the
-    larger text. Should a block fail at every size, its digests are compared one by one.
+    The sketches are subtracted block by block and peeled. Those of the text with fewer
+    blocks are first made anew for as many as the other has. A block that can't be peeled
+    is tried with more cells and, should all sizes fail, compared digest by digest.
     """
 
-    def differing(i: Column, blocks: Column) -> Column:
-        def counted(both: Column) -> Column:
-            tries = [_peeled(_sketch(both["a"], n, both["b"]), n) for n in CELLS[1:]]
-            plain = F.size(F.array_except(both["a"], both["b"])) + F.size(F.array_except(both["b"], both["a"]))
-            return F.coalesce(*tries, plain)
+    def subtracted(x: Column, y: Column) -> Column:
+        return F.zip_with(x, y, lambda c, d: _cell(c["n"] - d["n"], c["digests"].bitwiseXOR(d["digests"]), c["checks"].bitwiseXOR(d["checks"])))
+
+    def found(block: Column) -> Column:
+        tries = [_peeled(_sketch(block["a"], n, block["b"]), n) for n in CELLS[1:]]
+        plain = F.concat(F.array_except(block["a"], block["b"]), F.array_except(block["b"], block["a"]))
+        return F.coalesce(_peeled(subtracted(block["x"], block["y"]), CELLS[0]), *tries, plain)
 
-        return _let(F.struct(_in_block(a, i, blocks).alias("a"), _in_block(b, i, blocks).alias("b")), counted)
+    def compared(blocks: Column) -> Column:
+        fitting = lambda text: F.when(F.size(text["sketches"]) == blocks, text["sketches"]).otherwise(sketched(text["digests"], blocks))
+        sides = F.arrays_zip(
+            _in_blocks(a["digests"], blocks).alias("a"), _in_blocks(b["digests"], blocks).alias("b"), fitting(a).alias("x"), fitting(b).alias("y"),
+        )
+        return F.flatten(F.transform(sides, lambda z: F.when(z["x"] == z["y"], F.array().cast("array<long>")).otherwise(found(z))))
 
-    total = F.size(a) + F.size(b)
-    blocks = _n_blocks(F.greatest(F.size(a), F.size(b)))
-    found = _let(blocks, lambda n: F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0), lambda s, i: s + differing(i, n)))
-    return F.when(total == 0, F.lit(1.0)).otherwise(_let(found, lambda d: (total - d) / (total + d)))
+    return _let(F.greatest(F.size(a["sketches"]), F.size(b["sketches"])), compared)
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """Shared passages over all passages of two texts, from what peeling finds to differ; 1 if neither has any."""
+    total = F.size(a["digests"]) + F.size(b["digests"])
+    return F.when(total == 0, F.lit(1.0)).otherwise(_let(F.size(differing(a, b)), lambda d: (total - d) / (total + d)))
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
@@ -184,11 +219,13 @@ def fingerprinted(docs: DataFrame) -> DataFrame:
     texts = with_next_text(docs).withColumn("edited", edited(F.col("text"), F.col("next_text")))
     rows = F.struct(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        passages(F.col("text")).alias("own"), passages(F.col("edited")).alias("changed"), passages(F.col("next_text")).alias("following"),
+        *[_let(passages(F.col(text)), lambda d: F.struct(d.alias("digests"), sketched(d).alias("sketches"))).alias(name)
+          for text, name in (("text", "own"), ("edited", "changed"), ("next_text", "following"))],
     )
+    written = lambda x: fingerprint(x["digests"], x["sketches"])
     return texts.select(_let(rows, lambda r: F.struct(
         r["doc_id"].alias("doc_id"), r["n_chars"].alias("n_chars"), r["edited_sha256"].alias("edited_sha256"),
-        fingerprint(r["own"]).alias("fingerprint"), fingerprint(r["changed"]).alias("edited_fingerprint"),
+        written(r["own"]).alias("fingerprint"), written(r["changed"]).alias("edited_fingerprint"),
         likeness(r["own"], r["changed"]).alias("near_edited"), likeness(r["own"], r["following"]).alias("near_next"),
     )).alias("row")).select("row.*")
 
