@@ -30,9 +30,9 @@ from country_panel.llm.words import chunks, hashed_words, mix, sums_each
 from country_panel.session import new_run_dir
 
 END = np.uint64(0x5851F42D4C957F2D)
-BLOCK_TEXT_BYTES = 24 << 20
-FLUSH_TOKENS = 4_000_000
-CHUNK = 6 << 20
+BLOCK_TEXT_BYTES = 12 << 20
+FLUSH_TOKENS = 2_000_000
+CHUNK = 4 << 20
 LARGE = 255
 ORDER = 3
 # Of a run: its count, its followers seen once, twice and more often, and the sum of their counts.
@@ -397,7 +397,7 @@ def train(docs: DataFrame, order: int = ORDER) -> Model:
     blocks = 1 + size // BLOCK_TEXT_BYTES
     stored = (
         texts.mapInArrow(_count_words(blocks), "block int, c0 binary, c1 binary").groupBy("block")
-        .applyInArrow(_store_words(folder, size / 6 / blocks / 8), "block int, words long, tokens long, common array<long>").collect()
+        .applyInArrow(_store_words(folder, size / 6 / blocks / 4), "block int, words long, tokens long, common array<long>").collect()
     )
     words = np.zeros(blocks, np.int64)
     words[[r.block for r in stored]] = [r.words for r in stored]
