@@ -22,8 +22,10 @@ from country_panel.llm.storage import table, written
 
 CELL_BITS = 16
 BUCKET_BYTES = 32 << 20
-MOST_BUCKETS = 4096
+MOST_BUCKETS = 1 << CELL_BITS
 COMBINE_BYTES = 64 << 20
+# What Python needs for an entry of a chain besides its text.
+ENTRY_BYTES = 350
 
 ENTRY = pa.schema([("bucket", pa.int32()), ("key", pa.int64()), ("bytes", pa.binary()),
                    ("last_id", pa.int64()), ("copies", pa.int64())])
@@ -67,7 +69,7 @@ class Chains:
                 entry[2] += copies
                 return
         chain.append([text, last_id, copies])
-        self.held += len(text)
+        self.held += len(text) + ENTRY_BYTES
 
 
 def _combine(slots: np.ndarray):

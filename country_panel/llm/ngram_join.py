@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from country_panel.llm.components import connected_components
-from country_panel.llm.packed import gathered, pack, packed_blocks, unpack
+from country_panel.llm.packed import Sent, gathered, pack, packed_blocks, unpack
 from country_panel.llm.storage import small_enough, table, written
 from country_panel.llm.words import chunks, distinct_each, hashed_words, mix, ngrams, sums_each
 
@@ -71,9 +71,10 @@ def _summed(group: pa.Table) -> pa.Table:
 
 
 def _first_columns(size: int, percent: int, ranks: np.ndarray, n_blocks: int):
-    """The rarest n-grams of every document, as many as the bound asks for, dealt into column blocks."""
+    """The rarest n-grams of every distinct set, as many as the bound asks for, dealt into column blocks."""
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        sent = Sent()
         for batch in batches:
             for _, _, values, bounds, keys in _sets(batch.column("text"), size):
                 rank = ranks[(values >> np.uint64(64 - SKETCH_BITS)).view(np.int64)].astype(np.uint64)
@@ -81,7 +82,7 @@ def _first_columns(size: int, percent: int, ranks: np.ndarray, n_blocks: int):
                 n = np.diff(bounds)
                 for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                     ordered[a:b].sort()
-                wanted = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
+                wanted = np.where((n > 0) & sent.new(keys), n - -(-percent * n // 100) + 1, 0)
                 first = np.arange(len(values)) - np.repeat(bounds[:-1], n) < np.repeat(wanted, n)
                 columns = ordered[first]
                 yield (columns % np.uint64(n_blocks)).astype(np.int32), columns, np.repeat(keys, wanted), np.repeat(n, wanted).astype(np.int32)

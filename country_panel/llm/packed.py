@@ -22,6 +22,26 @@ def unpack(data: bytes, dtype: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(dtype)[:, 0]
 
 
+class Sent:
+    """Keys that a task has sent lately, in bounded memory, so that it sends what many copies share about once."""
+
+    BITS = 20
+
+    def __init__(self) -> None:
+        # Every slot starts with a key that belongs to the next one, and so is never found.
+        self.keys = np.arange(1, (1 << self.BITS) + 1, dtype=np.uint64)
+
+    def new(self, keys: np.ndarray) -> np.ndarray:
+        """Marks, once each, the keys that are not known to be sent, and remembers them."""
+        at = np.unique(keys, return_index=True)[1]
+        own = keys[at].view(np.uint64)
+        slots = (own & np.uint64((1 << self.BITS) - 1)).view(np.int64)
+        out = np.zeros(len(keys), bool)
+        out[at] = self.keys[slots] != own
+        self.keys[slots] = own
+        return out
+
+
 def packed_blocks(entries: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
     """Rows of ``block, c0, c1, ...`` from arrays of block numbers and of as many values per column.
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from country_panel.llm.components import connected_components
 from country_panel.llm.ngram_join import candidates, in_tiles, verified_links
-from country_panel.llm.packed import packed_blocks
+from country_panel.llm.packed import Sent, packed_blocks
 from country_panel.llm.storage import small_enough, table, text_bytes, written
 from country_panel.llm.words import Chunk, chunks, distinct_each, hashed_words, mix, ngrams, sums_each, word_starts
 
@@ -126,18 +126,20 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _banded(bands: int, blocks: int):
-    """Every compared passage under the hash of each band of two MinHash values."""
+    """Every distinct compared passage under the hash of each band of two MinHash values."""
     factors = np.random.default_rng(10).integers(1, 1 << 63, (bands, 2), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        sent = Sent()
         for batch in batches:
             for _, _, long, values, bounds, keys in _keyed(batch.column("text")):
                 if len(long):
-                    sizes = np.diff(bounds).astype(np.int32)
+                    new = sent.new(keys)
+                    sizes = np.diff(bounds).astype(np.int32)[new]
                     for pair in factors:
                         low, high = (np.minimum.reduceat(values * f, bounds[:-1]) for f in pair)
-                        band = mix(low + mix(high + pair[0]))
-                        yield (band % np.uint64(blocks)).astype(np.int32), band, keys, sizes
+                        band = mix(low + mix(high + pair[0]))[new]
+                        yield (band % np.uint64(blocks)).astype(np.int32), band, keys[new], sizes
 
     return lambda batches: packed_blocks(entries(batches))
 

@@ -24,6 +24,7 @@ from country_panel.llm.words import chunks, hashed_words
 SAMPLE_ROWS = 4000
 TRIPLES, GAPS = 2048, 4
 TERMS = TRIPLES + GAPS
+CHUNK_ROWS = 1024
 LATENT = 64
 NEIGHBOURS = 15
 
@@ -40,7 +41,7 @@ def term_counts(texts: pa.Array) -> Iterator[np.ndarray]:
 
     Columns stand for hashed triples of neighbouring bytes, then for words equal to the first to fourth word before.
     """
-    for chunk in chunks(texts, 1 << 20):
+    for chunk in chunks(texts, 1 << 20, CHUNK_ROWS):
         data, n = chunk.data.astype(np.uint32), chunk.last - chunk.first
         triples = (data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * np.uint32(2654435761) >> np.uint32(33 - TRIPLES.bit_length())
         owner = np.repeat(np.arange(n), np.diff(chunk.bounds))
@@ -80,14 +81,18 @@ def fit(texts: DataFrame) -> Neighbours:
 
 
 def votes(model: Neighbours, counts: np.ndarray) -> np.ndarray:
-    """Share of the votes for label 1 among the nearest neighbours of each row of counts."""
+    """Share of the votes for label 1 among the nearest neighbours of each row of counts.
+
+    A row without any counts is equally far from all, so all labels vote alike.
+    """
     if not len(model.labels):
         return np.full(len(counts), 0.5)
     cosines = _unit(_unit(counts * model.importance) @ model.axes) @ model.vectors.T
     k = min(NEIGHBOURS, len(model.labels))
     near = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
     weight = np.maximum(np.take_along_axis(cosines, near, 1), 1e-6).astype(np.float64)
-    return np.clip((weight * model.labels[near]).sum(1) / weight.sum(1), 0, 1)
+    share = np.clip((weight * model.labels[near]).sum(1) / weight.sum(1), 0, 1)
+    return np.where(counts.any(1), share, model.labels.mean(dtype=np.float64))
 
 
 def _score(model: Neighbours):
@@ -102,8 +107,8 @@ def _score(model: Neighbours):
 def scored(docs: DataFrame, model: Neighbours) -> DataFrame:
     """``doc_id, score`` of every whole text, 1 for good quality.
 
-    Null counts as empty; texts of under three bytes are equally far from all and
-    get the votes of the first neighbours. Without any labels, all scores are 0.5.
+    Null counts as empty; texts of under three bytes get the share of label 1 among
+    the labelled texts. Without any labels, all scores are 0.5. Rows that repeat get equal scores.
     """
     return docs.select("doc_id", "text").mapInArrow(_score(model), "doc_id long, score double")
 

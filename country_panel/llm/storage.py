@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from country_panel.session import new_run_dir
 
-# A join side of at most this many narrow rows (some tens of bytes each) is broadcast.
-BROADCAST_ROWS = 500_000
+# A join side of at most this many bytes is broadcast.
+BROADCAST_BYTES = 32 << 20
 
 
 def written(df: DataFrame, label: str) -> DataFrame:
@@ -23,8 +24,14 @@ def written(df: DataFrame, label: str) -> DataFrame:
 
 
 def small_enough(df: DataFrame) -> DataFrame:
-    """Mark a narrow, already written table for broadcast if its row count allows it."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    """Mark an already written table for broadcast if its rows, with all that their lists and strings hold, are small."""
+    size = F.lit(16 + 8 * len(df.columns))
+    for field in df.schema:
+        if isinstance(field.dataType, ArrayType):
+            size += F.coalesce(8 * F.size(field.name), F.lit(0))
+        elif isinstance(field.dataType, (BinaryType, StringType)):
+            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+    return F.broadcast(df) if (df.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES else df
 
 
 def text_bytes(docs: DataFrame, text_col: str = "text") -> int:

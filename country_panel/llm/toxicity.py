@@ -80,11 +80,16 @@ def ftrl(examples: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS) -
     return weights(slice(None))
 
 
+def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Feature numbers in place of texts: however long a text is, it has at most 2 ** ``BITS``."""
+    for batch in batches:
+        for first, last, numbers, bounds in features(batch.column("text")):
+            rows = [x.tobytes() for x in np.split(numbers.astype(np.int32), bounds[1:-1])]
+            yield batch.slice(first, last - first).drop_columns(["text"]).append_column("features", pa.array(rows, pa.binary()))
+
+
 def _learn_shard(group: pa.Table) -> pa.Table:
-    examples: list[np.ndarray] = []
-    for text in group["text"].chunks:
-        for _, _, numbers, bounds in features(text):
-            examples += np.split(numbers.astype(np.int32), bounds[1:-1])
+    examples = [np.frombuffer(x.as_py(), np.int32) for x in group["features"]]
     order = np.lexsort((group["doc_id"].to_numpy(), group["order"].to_numpy()))
     weights = ftrl([examples[i] for i in order], group["label"].to_numpy()[order])
     used = np.flatnonzero(weights)
@@ -95,6 +100,7 @@ def train(texts: DataFrame) -> Model:
     """Learn from ``doc_id, text, label``: shards in parallel, whose weights are averaged by their rows."""
     total = texts.count()
     ordered = texts.select("doc_id", "text", "label", F.xxhash64("doc_id", F.lit(1)).alias("order"))
+    ordered = ordered.mapInArrow(_featured, "doc_id long, label int, order long, features binary")
     shards = ordered.withColumn("shard", F.pmod("order", F.lit(-(-max(1, total) // SHARD_ROWS))))
     learnt = shards.groupBy("shard").applyInArrow(_learn_shard, "index long, weight double, rows long").toPandas()
     mean = (learnt["weight"] * learnt["rows"]).groupby(learnt["index"]).sum() / max(1, total)

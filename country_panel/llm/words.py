@@ -36,8 +36,8 @@ class Chunk(NamedTuple):
     bounds: np.ndarray
 
 
-def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[Chunk]:
-    """Whole documents in groups of about ``size`` bytes; null counts as empty."""
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES, rows: int | None = None) -> Iterator[Chunk]:
+    """Whole documents in groups of about ``size`` bytes and at most ``rows`` documents; null counts as empty."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     if not len(texts):
         return
@@ -47,6 +47,7 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[Chunk]:
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
+        last = min(last, first + rows) if rows else last
         yield Chunk(first, last, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
 

@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from country_panel.llm import bpe, components, exact_dedup, fingerprints, language_id, language_model, ngram_join, packing, passages, quality, toxicity
+from country_panel.llm import bpe, components, exact_dedup, fingerprints, language_id, language_model, ngram_join, packed, packing, passages, quality, storage, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, component string, score double"
 WORDS = [f"word{i}" for i in range(400)]
@@ -257,3 +257,48 @@ def test_pipeline_keeps_columns_and_packs_what_is_left(spark, sf_small):
         docs = after
     packed = corpus_pipeline.pack(spark, docs, sf_small)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_copies_of_a_text_are_sent_once_by_a_task():
+    sent = packed.Sent()
+    keys = np.random.default_rng(1).integers(-(1 << 62), 1 << 62, 500)
+    assert (keys[sent.new(keys)] == keys).all() and not sent.new(keys[::-1]).any()
+    assert sent.new(np.array([5, keys[0], 5, 0])).tolist() == [True, False, False, True]
+    for run in (ngram_join._first_columns(5, 80, np.zeros(1 << ngram_join.SKETCH_BITS, np.uint8), 1), passages._banded(3, 1)):
+        sizes = []
+        for copies in (1, 50):
+            batch = packed.pa.record_batch([packed.pa.array([PASSAGE] * copies)], ["text"])
+            sizes.append(sum(len(x.as_py()) for out in run(iter([batch, batch])) for x in out["c0"]))
+        assert sizes[0] == sizes[1] > 0
+
+
+def test_only_tables_of_few_bytes_are_broadcast(spark, monkeypatch):
+    hinted = lambda df: "ResolvedHint" in storage.small_enough(df)._jdf.queryExecution().analyzed().toString()
+    few = spark.createDataFrame([(1, list(range(1000)), "x"), (2, None, None)], "a long, b array<long>, c string")
+    monkeypatch.setattr(storage, "BROADCAST_BYTES", 8000)
+    assert not hinted(few) and hinted(few.select("a", "c")) and hinted(few.where("a = 2"))
+
+
+def test_texts_without_words_get_the_share_of_good_labels():
+    labels = np.array([1, 0, 0, 0], np.float32)
+    rng = np.random.default_rng(2)
+    model = quality.Neighbours(np.ones(quality.TERMS, np.float32), rng.random((quality.TERMS, 4)), rng.random((4, 4)), labels)
+    assert quality.votes(model, np.zeros((2, quality.TERMS), np.float32)).tolist() == [0.25, 0.25]
+    sizes = [len(x) for x in quality.term_counts(packed.pa.array(["short text"] * 2500 + [None]))]
+    assert sum(sizes) == 2501 and max(sizes) <= quality.CHUNK_ROWS
+
+
+def test_pipeline_with_repeated_missing_and_shared_ids(spark):
+    clean, other, third = prose(20, 120), prose(21, 120), prose(22, 120)
+    rows = [(1, clean), (1, clean), (2, clean), (2, clean), (3, other), (3, third + " end"), (4, third), (None, prose(23, 90)), (5, None), (5, ""), (6, "\n")]
+    docs = spark.createDataFrame([(i, t, "en", "s", 7, "clash") for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long, document string")
+    docs = corpus_pipeline.written(corpus_pipeline.drop_exact_copies(spark, docs, ""), "test-exact")
+    found = sorted((r.doc_id or 0, (r.text or "")[:40]) for r in docs.collect())
+    assert found == sorted((i or 0, (t or "")[:40]) for i, t in [*rows[3:8], rows[9], rows[10]])
+    docs = corpus_pipeline.written(corpus_pipeline.drop_near_copies(spark, docs, ""), "test-near")
+    # Of the two texts of id 3, only the one that resembles another document goes.
+    assert Counter(r.doc_id for r in docs.collect()) == Counter([2, 3, 4, None, 5, 6])
+    assert {r.text for r in docs.where("doc_id = 3").collect()} == {other}
+    docs = corpus_pipeline.written(corpus_pipeline.drop_repeated_passages(spark, docs, ""), "test-passages")
+    packed_rows = corpus_pipeline.pack(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text or "") for r in packed_rows) == Counter([(2, clean), (3, other), (4, third), (None, rows[7][1]), (5, ""), (6, "\n")])
