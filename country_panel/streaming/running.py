@@ -1,108 +1,84 @@
 """Running aggregates over delivered line streams.
 
-Both aggregates de-duplicate lines by ``(file_name, line_no)`` in the state
-store, then keep a streaming aggregation in update mode: each micro-batch
-emits only the groups it changed, a :class:`KeyedUpdates` sink stores them
-under the batch id, and the current state is the latest row per group.  The
-aggregation state holds one row per group (a country, or a delivery file and
-day), never the lines themselves, and Spark's partial aggregation combines
-each micro-batch map-side before the state shuffle.  No watermark drops late
-lines: a file that lands late still updates its own country or day.
+Both de-duplicate lines by ``(file_name, line_no)`` in the state store and add
+each micro-batch's new lines to a :class:`RunningSums` sink, which sums them per
+country, or per delivery file and day.  No watermark drops late lines: a file
+that lands late still updates its own country or day.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from country_panel.operators.lines import LINE_KEY, education_accepted, energy_accepted, energy_lines
 from country_panel.operators.reshape import line_total
 from country_panel.schema import SOURCES, energy_column
-from country_panel.streaming.sinks import KeyedUpdates
+from country_panel.streaming.sinks import RunningSums
 from country_panel.streaming.source import run_stream
 
-ENERGY_TOTALS_SCHEMA = T.StructType([
-    T.StructField("country", T.StringType()),
-    T.StructField("lines", T.LongType()),
-    T.StructField("total_production", T.DoubleType()),
-    T.StructField("total_consumption", T.DoubleType()),
-])
+LINE = {"file_name": "string", "line_no": "bigint"}
 
-DELIVERY_FILE_SCHEMA = T.StructType([
-    T.StructField("dataset", T.StringType()),
-    T.StructField("day", T.DateType()),
-    T.StructField("file_name", T.StringType()),
-    T.StructField("lines", T.LongType()),
-    T.StructField("rejected", T.LongType()),
-])
 
+def _run(lines: DataFrame, sink: RunningSums, checkpoint: str, name: str, until_caught_up: bool) -> StreamingQuery:
+    writer = lines.writeStream.foreachBatch(lambda batch, batch_id: sink.write(batch, batch_id))
+    return run_stream(writer, checkpoint, name, until_caught_up)
 
-def energy_totals_updates(lines: DataFrame) -> DataFrame:
-    """Streaming per-country line count and production and consumption totals.
 
-    Accepted lines (non-NULL country) are de-duplicated, then summed over the
-    eight sources; a total stays NULL while no line has a value.
-    """
+def energy_line_totals(lines: DataFrame) -> DataFrame:
+    """Accepted lines (non-NULL country), each once, with production and consumption over the eight sources."""
     measures = [energy_column(s, m) for s in SOURCES for m in ("production", "consumption")
                 if energy_column(s, m) in lines.columns]
     accepted = energy_lines(lines, "country", *measures)
-    return accepted.groupBy("country").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(line_total(accepted, "production")).alias("total_production"),
-        F.sum(line_total(accepted, "consumption")).alias("total_consumption"),
+    return accepted.select(
+        *LINE_KEY, "country", F.lit(1).alias("lines"),
+        line_total(accepted, "production").alias("total_production"),
+        line_total(accepted, "consumption").alias("total_consumption"),
     )
 
 
-def energy_totals_sink(spark: SparkSession, root: str) -> KeyedUpdates:
-    return KeyedUpdates(spark, root, ENERGY_TOTALS_SCHEMA, ["country"])
+def energy_totals_sink(spark: SparkSession, root: str) -> RunningSums:
+    sums = {"lines": "bigint", "total_production": "double", "total_consumption": "double"}
+    return RunningSums(spark, root, LINE, {"country": "string"}, sums)
 
 
 def run_energy_totals(
-    lines: DataFrame, sink: KeyedUpdates, checkpoint: str, until_caught_up: bool = True,
+    lines: DataFrame, sink: RunningSums, checkpoint: str, until_caught_up: bool = True,
 ) -> StreamingQuery:
     """Keep per-country energy totals current as energy lines arrive."""
-    writer = energy_totals_updates(lines).writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: sink.write(batch, batch_id)
-    )
-    return run_stream(writer, checkpoint, "energy_totals", until_caught_up)
+    return _run(energy_line_totals(lines), sink, checkpoint, "energy_totals", until_caught_up)
 
 
 def _delivered(lines: DataFrame, dataset: str) -> DataFrame:
     accepted = education_accepted() if dataset == "education" else energy_accepted()
     return lines.select(
-        F.lit(dataset).alias("dataset"), *LINE_KEY, "delivered_at",
-        F.when(accepted, F.lit(0)).otherwise(F.lit(1)).alias("is_rejected"),
+        F.lit(dataset).alias("dataset"), *LINE_KEY, F.to_date("delivered_at").alias("day"), F.lit(1).alias("lines"),
+        F.when(accepted, F.lit(0)).otherwise(F.lit(1)).alias("rejected"),
     )
 
 
-def delivery_file_updates(education_lines: DataFrame, energy_lines_: DataFrame) -> DataFrame:
-    """Streaming line and rejection counts per dataset, delivery day (UTC) and file.
+def delivered_lines(education_lines: DataFrame, energy_lines_: DataFrame) -> DataFrame:
+    """Every line of both datasets once, with its delivery day (UTC) and whether a load rejects it.
 
-    Lines are de-duplicated per dataset; the day is the date of ``delivered_at``
-    (sessions run in UTC), so a line counts in its own day whenever it arrives.
+    The day is the date of ``delivered_at`` (sessions run in UTC), so a line counts
+    in its own day whenever it arrives.
     """
     both = _delivered(education_lines, "education").unionByName(_delivered(energy_lines_, "energy"))
-    seen = both.dropDuplicates(["dataset", *LINE_KEY])
-    return seen.groupBy("dataset", F.to_date("delivered_at").alias("day"), "file_name").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("is_rejected").cast("bigint").alias("rejected"),
-    )
+    return both.dropDuplicates(["dataset", *LINE_KEY])
 
 
-def delivery_counts_sink(spark: SparkSession, root: str) -> KeyedUpdates:
-    return KeyedUpdates(spark, root, DELIVERY_FILE_SCHEMA, ["dataset", "day", "file_name"])
+def delivery_counts_sink(spark: SparkSession, root: str) -> RunningSums:
+    key = {"dataset": "string", "day": "date", "file_name": "string"}
+    return RunningSums(spark, root, {"dataset": "string", **LINE}, key, {"lines": "bigint", "rejected": "bigint"})
 
 
 def run_delivery_counts(
-    education_lines: DataFrame, energy_lines_: DataFrame, sink: KeyedUpdates, checkpoint: str,
+    education_lines: DataFrame, energy_lines_: DataFrame, sink: RunningSums, checkpoint: str,
     until_caught_up: bool = True,
 ) -> StreamingQuery:
     """Keep per-file daily delivery counts current as both datasets arrive."""
-    writer = delivery_file_updates(education_lines, energy_lines_).writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: sink.write(batch, batch_id)
-    )
-    return run_stream(writer, checkpoint, "delivery_counts", until_caught_up)
+    return _run(delivered_lines(education_lines, energy_lines_), sink, checkpoint, "delivery_counts", until_caught_up)
 
 
 def daily_delivery_counts(per_file: DataFrame) -> DataFrame:

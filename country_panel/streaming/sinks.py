@@ -19,56 +19,56 @@ from pyspark.sql import types as T
 from country_panel.sources.warehouse import AppendLog
 
 
-class KeyedUpdates:
-    """The changing rows of a streaming aggregation, kept as its current state per key.
+class RunningSums:
+    """Sums per key over all lines that any stream brought, each line counted once.
 
-    A stream in update mode emits, per micro-batch, the rows whose aggregate
-    changed.  Each batch is stored as the next version, and the current state is
-    the row of the latest version per key.  Batch ids count per stream: one with a
-    new checkpoint starts at 0 again and, as it aggregates anew, replaces what an
-    earlier stream stored for the same keys.  Reading the state is one shuffle by key
-    with a map-side partial aggregate, so it does not depend on how many
-    batches wrote a key.
+    A stream leaves out the lines that it has already seen by its own state.  That
+    state is lost with the stream's checkpoint, so every micro-batch also stores its
+    lines' identifiers, and a stream leaves out what earlier streams stored.  So the
+    sums stay right when a stream starts anew, whether or not the files that the
+    earlier one read are still there.
+
+    A micro-batch adds one row per key that it touches; the current sums add these up.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: list[str]):
+    def __init__(self, spark: SparkSession, root: str, line: dict[str, str], key: dict[str, str], sums: dict[str, str]):
+        """``line``, ``key`` and ``sums`` give the types of the columns that identify a line, group it, and are summed."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self.schema = schema
-        self.key = list(key)
-        self._commits = AppendLog(spark, f"{self.root}/_commits", "stream string, batch_id bigint, version bigint, attempt string")
+        self.line, self.key, self.sums = list(line), list(key), list(sums)
+        ddl = lambda columns: ", ".join(f"{name} {kind}" for name, kind in columns.items())
+        self._schemas = {"lines": ddl({**line, **key, **sums}), "sums": ddl({**key, **sums})}
+        self._commits = AppendLog(spark, f"{self.root}/_commits", "stream string, batch_id bigint, attempt string")
+
+    def _path(self, part: str, stream: str, attempt: str) -> str:
+        return f"{self.root}/{part}/stream={stream}/attempt={attempt}"
+
+    def _stored(self, part: str) -> DataFrame:
+        """Everything committed of one part, with its ``stream`` and ``attempt``."""
+        schema = T.StructType.fromDDL(f"{self._schemas[part]}, stream string, attempt string")
+        commits = self._commits.read()
+        if commits.isEmpty():
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{part}").join(commits, ["stream", "attempt"], "left_semi")
 
-    def write(self, rows: DataFrame, batch_id: int) -> bool:
-        """Store one micro-batch's rows once; returns whether it wrote."""
-        stream = str(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"))
-        same = (F.col("stream") == stream) & (F.col("batch_id") == batch_id)
-        known = self._commits.read().agg(F.max("version").alias("version"), F.max(same).alias("committed")).first()
-        if known["committed"]:
+    def write(self, lines: DataFrame, batch_id: int) -> bool:
+        """Add one micro-batch's lines, unless it is already stored; returns whether it wrote."""
+        stream = str(lines.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"))
+        is_own = F.col("stream") == stream
+        known = self._commits.read().agg(F.max(is_own & (F.col("batch_id") == batch_id)).alias("stored"), F.max(~is_own).alias("earlier")).first()
+        if known["stored"]:
             return False
-        version = 0 if known["version"] is None else known["version"] + 1
+        new = lines.select(*dict.fromkeys([*self.line, *self.key, *self.sums]))
+        if known["earlier"]:
+            new = new.join(self._stored("lines").where(~is_own).select(*self.line), self.line, "left_anti")
         attempt = uuid.uuid4().hex[:12]
-        rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(
-            f"{self.root}/data/version={version}/attempt={attempt}"
-        )
-        self._commits.append([(stream, batch_id, version, attempt)])
+        # Written first and then summed from there, as the stream's state must be gone through only once.
+        new.write.mode("errorifexists").parquet(self._path("lines", stream, attempt))
+        written = self.spark.read.schema(self._schemas["lines"]).parquet(self._path("lines", stream, attempt))
+        written.groupBy(*self.key).agg(*[F.sum(c).alias(c) for c in self.sums]).write.parquet(self._path("sums", stream, attempt))
+        self._commits.append([(stream, batch_id, attempt)])
         return True
 
-    def history(self) -> DataFrame:
-        """Every committed row with its ``version``."""
-        full = T.StructType([*self.schema.fields, T.StructField("version", T.LongType()),
-                             T.StructField("attempt", T.StringType())])
-        commits = self._commits.read()
-        if not commits.limit(1).count():
-            return self.spark.createDataFrame([], full).drop("attempt")
-        data = self.spark.read.schema(full).parquet(f"{self.root}/data")
-        return data.join(commits, ["version", "attempt"], "left_semi").drop("attempt")
-
     def current(self) -> DataFrame:
-        """The latest stored row per key."""
-        values = [c for c in self.schema.fieldNames() if c not in self.key]
-        latest = self.history().groupBy(*self.key).agg(
-            F.max_by(F.struct(*values), F.col("version")).alias("_v")
-        )
-        return latest.select(*self.key, *[F.col(f"_v.{c}").alias(c) for c in values]).select(
-            *self.schema.fieldNames()
-        )
+        """The sums per key over everything stored; null where no line has a value."""
+        return self._stored("sums").groupBy(*self.key).agg(*[F.sum(c).alias(c) for c in self.sums])
