@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from country_panel.operators.ids import dense_ids, merge_countries
 from country_panel.operators.lines import education_accepted, energy_accepted
-from country_panel.plans import ages, analyses, approx, correlations, energy_series, history, models, normalized, profiles, quality, stored, trends
+from country_panel.plans import ages, analyses, approx, correlations, energy_series, history, models, normalized, profiles, quality, redraws, similar, stored, trends
 from country_panel.schema import EDUCATION_MEASURES, EXPECTED_ENERGY_COLUMNS, NORMALIZED_TABLES
 from country_panel.session import materialized, new_run_dir
+from country_panel.sources import deliveries
 from country_panel.sources.delivery import read_table
 from country_panel.sources.warehouse import LOAD_ORDER, LoadStopped, VersionedTables, Warehouse, shape_education
 
@@ -201,6 +202,23 @@ def schooling_energy_elasticity(spark: SparkSession, data_dir: str) -> DataFrame
     return correlations.schooling_energy_elasticity(*_edu_energy(spark, data_dir))
 
 
+def source_education_corr_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range within which each source's correlation with schooling moves when countries are redrawn."""
+    return redraws.source_education_corr_range(*_edu_energy(spark, data_dir))
+
+
+# Countries that are alike.
+
+def match_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names of the energy data that may stand for those found only in the education data."""
+    return similar.match_country_names(*_edu_energy(spark, data_dir))
+
+
+def similar_energy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each country, the five whose energy production developed most alike."""
+    return similar.similar_energy_paths(_en(spark, data_dir))
+
+
 # Approximate answers and sampling.
 
 def approx_distinct_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,6 +331,14 @@ def load_energy_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.table("energy")
 
 
+def load_complete_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all delivered files but those cut off in transfer, and tell what became of each."""
+    manifest, pais = _t(spark, data_dir, "delivery_manifest", "pais")
+    wh = _warehouse(spark, "load-complete")
+    wh.seed_countries(pais)
+    return deliveries.load_complete_deliveries(wh, manifest, *_edu_energy(spark, data_dir))
+
+
 def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     edu, en = _edu_energy(spark, data_dir)
     return _warehouse(spark, "rebuild").rebuild(en, edu)

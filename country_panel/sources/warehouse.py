@@ -10,6 +10,7 @@ Everything under ``root`` is written once and never deleted or overwritten:
     <gen>/_loads/                         load manifests: first row number per load
     <gen>/_quarantine/<dataset>/          lines a load rejected, with the reason
     <gen>/_columns/<dataset>/             columns that loads missed, and files refused for them
+    <gen>/_deliveries/                    delivery files taken on whole, with their load
     <gen>/_merges/                        countries merged as spellings of one another
 
 A table is the union of its committed batch attempts, so a reader never
@@ -126,15 +127,16 @@ class Warehouse:
         self._generations.append([(self.generation, dt.datetime.now(dt.timezone.utc))])
         return self.generation
 
-    def _path(self, *parts: str) -> str:
+    def path(self, *parts: str) -> str:
+        """A place in the folder of the live generation."""
         return "/".join([self.root, self.generation, *parts])
 
     def _commits(self, table: str) -> AppendLog:
-        return AppendLog(self.spark, self._path("_commits", table),
+        return AppendLog(self.spark, self.path("_commits", table),
                          "load string, batch int, attempt string, file_name string")
 
     def _loads(self) -> AppendLog:
-        return AppendLog(self.spark, self._path("_loads"), "table_name string, load string, start_row_no bigint")
+        return AppendLog(self.spark, self.path("_loads"), "table_name string, load string, start_row_no bigint")
 
     # Reading.
 
@@ -168,13 +170,13 @@ class Warehouse:
         return rows.join(into, "country_id", "left").withColumns(moved).select(*rows.columns)
 
     def _merges(self) -> VersionedTables:
-        return VersionedTables(self.spark, self._path("_merges"))
+        return VersionedTables(self.spark, self.path("_merges"))
 
     def _stored(self, table: str) -> DataFrame:
         """The committed rows as they were loaded."""
         schema = WAREHOUSE_SCHEMAS[table]
         # A batch committed without an attempt had no rows, so it has no folder.
-        paths = [self._path(table, f"load={ld}", f"attempt={a}", f"batch={b}")
+        paths = [self.path(table, f"load={ld}", f"attempt={a}", f"batch={b}")
                  for (ld, b), a in sorted(self._committed_parts(table).items()) if a != EMPTY_BATCH]
         if not paths:
             return self.spark.createDataFrame([], schema)
@@ -188,21 +190,21 @@ class Warehouse:
     def quarantine(self, dataset: str) -> DataFrame:
         """Lines rejected by the loads of this generation; attempts that did not pass their checks don't count."""
         ddl = "dataset string, file_name string, line_no bigint, reason string, load string, attempt string"
-        rows = AppendLog(self.spark, self._path("_quarantine", dataset), ddl).read()
+        rows = AppendLog(self.spark, self.path("_quarantine", dataset), ddl).read()
         passed = self._staged_log().read().select("attempt").union(self.spark.createDataFrame([(EMPTY_BATCH,)], "attempt string"))
         return rows.withColumn("attempt", F.coalesce("attempt", F.lit(EMPTY_BATCH))).join(passed, "attempt", "left_semi").drop("attempt")
 
     def column_reports(self, dataset: str) -> DataFrame:
         """Columns that loads missed, per delivery file; ``file_name`` is null for a table of lines."""
         return AppendLog(
-            self.spark, self._path("_columns", dataset), "load string, file_name string, refused boolean, missing array<string>"
+            self.spark, self.path("_columns", dataset), "load string, file_name string, refused boolean, missing array<string>"
         ).read()
 
     def report_columns(self, dataset: str, load_id: str, report: DataFrame) -> None:
         """Record the missing columns of one load's files, once per load id."""
         if self.column_reports(dataset).where(F.col("load") == load_id).isEmpty():
             report.select(F.lit(load_id).alias("load"), "file_name", "refused", "missing").write.mode("append").parquet(
-                self._path("_columns", dataset)
+                self.path("_columns", dataset)
             )
 
     # Commit protocol.
@@ -215,15 +217,15 @@ class Warehouse:
         rows.select(
             F.lit(load_id).alias("load"), F.lit(batch).cast("int").alias("batch"), F.lit(attempt).alias("attempt"),
             "file_name",
-        ).write.mode("append").parquet(self._path("_commits", table))
+        ).write.mode("append").parquet(self.path("_commits", table))
 
     def _write_batch(self, table: str, load_id: str, batch: int, rows: DataFrame, with_files: bool = True) -> None:
         attempt = _new_id()
-        rows.write.mode("errorifexists").parquet(self._path(table, f"load={load_id}", f"attempt={attempt}", f"batch={batch}"))
+        rows.write.mode("errorifexists").parquet(self.path(table, f"load={load_id}", f"attempt={attempt}", f"batch={batch}"))
         self._commit(table, load_id, batch, attempt, rows.select("file_name").distinct() if with_files else None)
 
     def _staged_log(self) -> AppendLog:
-        return AppendLog(self.spark, self._path("_staged"), "table_name string, load string, attempt string")
+        return AppendLog(self.spark, self.path("_staged"), "table_name string, load string, attempt string")
 
     def _staged_attempt(self, table: str, load_id: str) -> str | None:
         rows = self._staged_log().read().where((F.col("table_name") == table) & (F.col("load") == load_id)).collect()
@@ -234,14 +236,14 @@ class Warehouse:
         attempt = _new_id()
         batched = rows.withColumn("batch", F.pmod(F.xxhash64("file_name"), F.lit(self.batches)).cast("int"))
         batched.write.partitionBy("batch").mode("errorifexists").parquet(
-            self._path(table, f"load={load_id}", f"attempt={attempt}")
+            self.path(table, f"load={load_id}", f"attempt={attempt}")
         )
         return attempt
 
     def _staged(self, table: str, load_id: str, attempt: str) -> DataFrame:
         """The staged rows of one load attempt, with their ``batch``."""
         schema = T.StructType([*WAREHOUSE_SCHEMAS[table].fields, T.StructField("batch", T.IntegerType())])
-        return self.spark.read.schema(schema).parquet(self._path(table, f"load={load_id}", f"attempt={attempt}"))
+        return self.spark.read.schema(schema).parquet(self.path(table, f"load={load_id}", f"attempt={attempt}"))
 
     def _commit_batches(self, table: str, load_id: str, attempt: str, stop_after: int | None) -> tuple[int, int]:
         done = self._committed_batches(table, load_id)
@@ -349,7 +351,7 @@ class Warehouse:
 
     def _quarantine(self, rejected: DataFrame, dataset: str, load_id: str, attempt: str) -> None:
         rejected.withColumns({"load": F.lit(load_id), "attempt": F.lit(attempt)}).write.mode("append").parquet(
-            self._path("_quarantine", dataset)
+            self.path("_quarantine", dataset)
         )
 
     def quarantine_once(self, raw: DataFrame, dataset: str, load_id: str) -> None:
