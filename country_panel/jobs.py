@@ -17,7 +17,7 @@ from country_panel.operators.lines import education_accepted, energy_accepted
 from country_panel.plans import ages, analyses, approx, correlations, energy_series, history, models, normalized, profiles, quality, redraws, similar, stored, trends
 from country_panel.schema import EDUCATION_MEASURES, EXPECTED_ENERGY_COLUMNS, NORMALIZED_TABLES
 from country_panel.session import materialized, new_run_dir
-from country_panel.sources import deliveries
+from country_panel.sources import deliveries, migration
 from country_panel.sources.delivery import read_table
 from country_panel.sources.warehouse import LOAD_ORDER, LoadStopped, VersionedTables, Warehouse, shape_education
 
@@ -371,6 +371,13 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str, stop_after: int
     return Warehouse(spark, wh.root).rebuild(en, edu, resume=True)
 
 
+def migrate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored normalized tables and all delivered files together, and count each country's facts by origin."""
+    wh = _warehouse(spark, "migrate")
+    migration.migrate_warehouse(wh, _normalized(spark, data_dir), *_edu_energy(spark, data_dir))
+    return migration.facts_by_origin(wh)
+
+
 def merge_country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load everything, merge countries that are spellings of one another, and count each one's facts."""
     edu, en = _edu_energy(spark, data_dir)

@@ -356,8 +356,12 @@ class Warehouse:
 
     def quarantine_once(self, raw: DataFrame, dataset: str, load_id: str) -> None:
         """Record the rejected lines of one micro-batch, once per load id."""
+        self.quarantine_rows(quarantined(raw, dataset), dataset, load_id)
+
+    def quarantine_rows(self, rejected: DataFrame, dataset: str, load_id: str) -> None:
+        """Record ``dataset, file_name, line_no, reason`` of rejected rows, once per load id."""
         if self.quarantine(dataset).where(F.col("load") == load_id).isEmpty():
-            self._quarantine(quarantined(raw, dataset), dataset, load_id, EMPTY_BATCH)
+            self._quarantine(rejected, dataset, load_id, EMPTY_BATCH)
 
     def _validate(self, facts: DataFrame, table: str, key: list[str], required: list[str], countries: DataFrame) -> None:
         raise_if_any(null_violations(facts, table, required, id_col="row_no"), f"{table} not-null rule")
