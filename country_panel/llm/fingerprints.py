@@ -111,19 +111,33 @@ def _peeled(sketch: Column, cells: int) -> Column:
 
     width = cells // 3
 
+    def placed(c: Column) -> Column:
+        """A found digest with its three cells."""
+        return F.struct(c["n"].alias("n"), c["digests"].alias("digests"), c["checks"].alias("checks"),
+                        *[(_place(c["digests"], third, cells) + third * width).alias(f"cell{third}") for third in range(3)])
+
     def without(sketch: Column, found: Column) -> Column:
-        return F.transform(sketch, lambda c, i: F.aggregate(
-            F.filter(found, lambda f: F.when(i < width, _place(f["digests"], 0, cells)).when(
-                i < 2 * width, _place(f["digests"], 1, cells)).otherwise(_place(f["digests"], 2, cells)) == i % width), c,
-            lambda s, f: _cell(s["n"] - f["n"], s["digests"].bitwiseXOR(f["digests"]), s["checks"].bitwiseXOR(f["checks"])),
-        ))
+        def less(c: Column, i: Column) -> Column:
+            def own(third: int) -> Column:
+                return F.filter(found, lambda f: f[f"cell{third}"] == i)
 
-    def peel(state: Column, _: Column) -> Column:
-        return _let(F.array_distinct(F.filter(state["sketch"], single)), lambda found: F.when(F.size(found) == 0, state).otherwise(
-            F.struct(without(state["sketch"], found).alias("sketch"), F.concat(state["found"], found["digests"]).alias("found"))
-        ))
+            return F.aggregate(F.when(i < width, own(0)).when(i < 2 * width, own(1)).otherwise(own(2)), c, lambda s, f: _cell(
+                s["n"] - f["n"], s["digests"].bitwiseXOR(f["digests"]), s["checks"].bitwiseXOR(f["checks"])))
+
+        return F.transform(sketch, less)
 
-    start = F.struct(sketch.alias("sketch"), F.array().cast("array<long>").alias("found"))
+    def state_of(sketch: Column, found: Column, stuck: Column) -> Column:
+        return F.struct(sketch.alias("sketch"), found.alias("found"), stuck.alias("stuck"))
+
+    def peel(state: Column, _: Column) -> Column:
+        """One round; once no cell holds a single digest, further rounds would change nothing."""
+        singles = F.array_distinct(F.filter(state["sketch"], single))
+        return F.when(state["stuck"], state).otherwise(_let(singles, lambda singles: F.when(
+            F.size(singles) == 0, state_of(state["sketch"], state["found"], F.lit(True))
+        ).otherwise(_let(F.transform(singles, placed), lambda found: state_of(
+            without(state["sketch"], found), F.concat(state["found"], found["digests"]), F.lit(False))))))
+
+    start = state_of(sketch, F.array().cast("array<long>"), F.lit(False))
     empty = lambda c: (c["n"] == 0) & (c["digests"] == 0) & (c["checks"] == 0)
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, peel, lambda s: F.when(F.forall(s["sketch"], empty), s["found"]))
 
