@@ -7,7 +7,8 @@ an order from rare to common. Size-derived bounds keep the product small:
 * of n n-grams, any partner must share one of the first n - ceil(s*n) + 1, so only
   those are dealt out, and the common ones of copied passages hardly ever are;
 * sizes of linked documents differ by the factor s at most;
-* a document that shares fewer than s*n n-grams with its whole candidate group drops out.
+* a document that shares fewer than s*n n-grams with its whole candidate group drops out,
+  in groups too large for one task before any two documents are compared.
 
 What remains are groups of candidates. In each, overlap counts are accumulated
 over column blocks and compared with the threshold exactly. Documents with equal
@@ -17,7 +18,7 @@ thousands of copies never become all of their pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -105,8 +106,8 @@ def candidates(percent: int):
     return run
 
 
-def _tile_sets(size: int):
-    """The n-gram set of each candidate text, for every tile of its group that it takes part in."""
+def _candidate_sets(size: int):
+    """The n-gram set of each candidate text, after its other columns."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,23 +175,84 @@ def _verified(percent: int):
     return run
 
 
-def in_tiles(members: DataFrame) -> DataFrame:
-    """All candidates, each with its tile of the group and the bin that small groups share."""
-    tiles = members.groupBy("component").agg(
-        F.ceil(F.greatest(F.count("*") / TILE_DOCS, F.sum("n") / TILE_NGRAMS)).cast("int").alias("tiles")
+def _sizes_of_groups(members: DataFrame, *key: str) -> DataFrame:
+    tiles = F.ceil(F.greatest(F.count("*") / TILE_DOCS, F.sum("n") / TILE_NGRAMS)).cast("int")
+    return members.groupBy("component", *key).agg(tiles.alias("tiles"), F.sum("n").alias("n_group"))
+
+
+def _dealt_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The n-grams of each set, dealt over the blocks of its group."""
+
+    def entries() -> Iterator[tuple[np.ndarray, ...]]:
+        for batch in batches:
+            for key, component, blocks, ngrams in zip(*(batch.column(c) for c in ("set_key", "component", "blocks", "ngrams"))):
+                values = np.frombuffer(ngrams.as_py(), np.uint64)
+                block = mix(values % np.uint64(blocks.as_py()) + mix(np.array([component.as_py()]).view(np.uint64)))
+                yield (block >> np.uint64(33)).astype(np.int32), values, np.full(len(values), key.as_py())
+
+    return packed_blocks(entries())
+
+
+def _shared_ngrams(group: pa.Table) -> pa.Table:
+    """How many n-grams of each set in a block another set has too."""
+    columns, keys = gathered(group, np.uint64, np.int64)
+    order = np.argsort(columns, kind="stable")
+    same = np.diff(columns[order]) == 0
+    keys, counts = np.unique(keys[order][np.append(same, False) | np.append(False, same)], return_counts=True)
+    return pa.table({"set_key": keys, "shared": counts})
+
+
+def sharing_enough(members: DataFrame, sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """``members`` without those of large groups that share too few n-grams with all others together to be linked.
+
+    Chains of chance candidates make groups that grow faster than the number of documents.
+    This sends each n-gram once, so that only what may be linked is sent to every tile.
+    """
+    large = written(_sizes_of_groups(members).where("tiles > 1"), "large-groups")
+    if large.isEmpty():
+        return members
+    blocks = (1 + F.col("n_group") / BLOCK_ENTRIES).cast("int").alias("blocks")
+    asked = written(members.join(large, "component").select("doc_id", "set_key", "component", blocks), "large-group-members")
+    shared = (
+        sets(asked).mapInArrow(_dealt_ngrams, "block int, c0 binary, c1 binary")
+        .groupBy("block").applyInArrow(_shared_ngrams, "set_key long, shared long")
+        .groupBy("set_key").agg(F.sum("shared").alias("shared"))
     )
+    small = members.join(large, "component", "left_anti")
+    able = members.join(large.select("component"), "component", "left_semi").join(shared, "set_key").where(100 * F.col("shared") >= percent * F.col("n"))
+    return written(small.unionByName(able.select(*small.columns)), "able-members")
+
+
+def in_tiles(members: DataFrame, percent: int) -> DataFrame:
+    """All candidates, each with its tile of the group, the tiles to compare it with, and the bin that small groups share.
+
+    The tiles of a large group hold sets of like size, and only those near enough in size to be linked are compared.
+    """
     bins = 1 + (members.agg(F.sum("n")).first()[0] or 0) // TILE_NGRAMS
-    own = F.pmod(F.xxhash64("set_key"), "tiles")
-    return members.join(tiles, "component").select(
-        "doc_id", "set_key", "component", "tiles", own.alias("tile"),
-        F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("component"), F.lit(bins))).otherwise(F.col("component")).alias("bin"),
+    # Sizes of linked sets are at most one class apart; the classes are a little wider, as logarithms are rounded.
+    size_class = F.floor(F.log("n") / float(np.log(101 / percent))).cast("int")
+    groups = _sizes_of_groups(members).select("component", (F.col("tiles") > 1).alias("large"))
+    classed = members.join(groups, "component").withColumn("class", F.when(F.col("large"), size_class).otherwise(0))
+    tiles = written(_sizes_of_groups(classed, "class").drop("n_group"), "group-tiles")
+    numbered = lambda tile: F.col("class").cast("long") * (1 << 32) + tile
+    near = tiles.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
+        "component", numbered(F.col("other")).alias("other"), F.explode(F.array(*[F.col("class") + step for step in (-1, 0, 1)])).alias("class")
+    )
+    others = tiles.join(near.groupBy("component", "class").agg(F.collect_list("other").alias("others")), ["component", "class"])
+    return classed.join(others, ["component", "class"]).select(
+        "doc_id", "set_key", "component", numbered(F.pmod(F.xxhash64("set_key"), "tiles")).alias("tile"), "others",
+        F.when(F.col("large"), F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(bins))).alias("bin"),
     )
 
 
-def verified_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` that span what is linked in each group, from the n-gram sets of all candidates in tiles."""
+def verified_links(members: DataFrame, sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Links ``a, b`` that span what is linked in each group of candidates.
+
+    ``members`` has ``doc_id, set_key, component, n``. ``sets`` adds ``ngrams`` to rows with ``doc_id`` and ``set_key``.
+    """
+    placed = written(in_tiles(sharing_enough(members, sets, percent), percent), "candidate-tiles")
     return (
-        sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        sets(placed).withColumn("other", F.explode("others"))
         .select("set_key", "component", "ngrams", "bin", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"))
         .groupBy("bin", "i", "j").applyInArrow(_verified(percent), "a long, b long")
     )
@@ -224,12 +286,13 @@ def near_duplicate_components(docs: DataFrame, size: int = SIZE, percent: int =
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")
     )
     members = written(connected_components(links, "a", "b").withColumnRenamed("node", "set_key").join(classes, "set_key"), "ngram-groups")
-    sets = (
-        docs.join(small_enough(written(in_tiles(members), "ngram-tiles")), "doc_id")
-        .select("text", "set_key", "component", "bin", "tile", "tiles")
-        .mapInArrow(_tile_sets(size), "set_key long, component long, bin long, tile long, tiles int, ngrams binary")
-    )
-    links = written(verified_links(sets, percent), "ngram-links")
+
+    def sets(chosen: DataFrame) -> DataFrame:
+        columns = chosen.drop("doc_id")
+        texts = docs.join(small_enough(chosen), "doc_id").select("text", *columns.columns)
+        return texts.mapInArrow(_candidate_sets(size), columns.withColumn("ngrams", F.lit(b"")).schema)
+
+    links = written(verified_links(members, sets, percent), "ngram-links")
     linked = connected_components(links, "a", "b").withColumnRenamed("node", "set_key")
     smallest = linked.join(classes, "set_key").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     grouped = linked.join(smallest, "component").select("set_key", F.col("component_id").alias("linked_id"))

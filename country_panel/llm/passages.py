@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from country_panel.llm.components import connected_components
-from country_panel.llm.ngram_join import candidates, in_tiles, verified_links
+from country_panel.llm.ngram_join import candidates, verified_links
 from country_panel.llm.packed import Sent, packed_blocks
 from country_panel.llm.storage import small_enough, table, text_bytes, written
 from country_panel.llm.words import Chunk, chunks, distinct_each, hashed_words, mix, ngrams, sums_each, word_starts
@@ -183,10 +183,13 @@ def repeated_passages(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
     groups = connected_components(colliding, "a", "b").withColumnRenamed("node", "passage_key").join(per_key, "passage_key")
     members = written(groups.select("doc_id", F.col("passage_key").alias("set_key"), "component", "n"), "passage-groups")
-    placed = written(in_tiles(members).drop("doc_id"), "passage-tiles")
-    wanted = written(members.groupBy("doc_id").agg(F.collect_list("set_key").alias("keys")), "passages-wanted")
-    sets = docs.join(small_enough(wanted), "doc_id").mapInArrow(_sets, "set_key long, ngrams binary").join(small_enough(placed), "set_key")
-    links = written(verified_links(sets, percent), "passage-links")
+
+    def sets(chosen: DataFrame) -> DataFrame:
+        wanted = written(chosen.groupBy("doc_id").agg(F.collect_list("set_key").alias("keys")), "passages-wanted")
+        found = docs.join(small_enough(wanted), "doc_id").mapInArrow(_sets, "set_key long, ngrams binary")
+        return found.join(small_enough(chosen.drop("doc_id")), "set_key")
+
+    links = written(verified_links(members, sets, percent), "passage-links")
     linked = connected_components(links, "a", "b").withColumnRenamed("node", "passage_key")
     clusters = per_key.join(linked, "passage_key", "left").withColumn("cluster", F.coalesce("component", "passage_key"))
     repeated = clusters.groupBy("cluster").agg(F.min("doc_id").alias("keep_doc_id"), F.max("last").alias("last")).where("keep_doc_id < last")

@@ -87,6 +87,20 @@ def test_large_groups_are_split_and_keep_all_links(spark, monkeypatch):
     assert {r.component_id for r in ngram_join.near_duplicate_components(frame(spark, chain)).collect()} == {1}
 
 
+def test_only_what_may_be_linked_is_sent_to_every_tile(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "TILE_DOCS", 4)
+    # Each set shares 10 of 100 n-grams with the next one; the last four lie within one another, but only the first two of them are near enough in size.
+    sets = [range(90 * i, 90 * i + 100) for i in range(20)] + [range(5000, 5100), range(5001, 5101), range(5000, 5300), range(5100, 5300)]
+    rows = [(i, i, 1, len(s), np.array(s, np.uint64).tobytes()) for i, s in enumerate(sets)]
+    members = spark.createDataFrame(rows, "doc_id long, set_key long, component long, n long, ngrams binary")
+    ngrams = members.select("set_key", "ngrams")
+    able = ngram_join.sharing_enough(members.drop("ngrams"), lambda chosen: chosen.join(ngrams, "set_key"), 80)
+    assert {r.set_key for r in able.collect()} == {20, 21, 22, 23}
+    monkeypatch.setattr(ngram_join, "TILE_DOCS", 2)
+    others = {r.set_key: set(r.others) for r in ngram_join.in_tiles(able, 80).collect()}
+    assert others[20] == others[21] and not others[20] & (others[22] | others[23])
+
+
 def test_language_model_sums_to_one_and_scores_whole_texts(docs):
     model = language_model.train(docs)
     known = sorted({w for t in TEXTS for w in words(t)})
