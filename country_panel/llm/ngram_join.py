@@ -32,7 +32,7 @@ from country_panel.llm.words import chunks, distinct_each, hashed_words, mix, ng
 
 SIZE, PERCENT = 5, 80
 SKETCH_BITS, SKETCH_BLOCKS = 22, 64
-BLOCK_ENTRIES = 1_500_000
+BLOCK_ENTRIES = HELD_ENTRIES = 750_000
 TILE_DOCS, TILE_NGRAMS = 1024, 2_000_000
 
 PROFILE = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.int64()),
@@ -88,7 +88,7 @@ def _first_columns(size: int, percent: int, ranks: np.ndarray, n_blocks: int):
                 columns = ordered[first]
                 yield (columns % np.uint64(n_blocks)).astype(np.int32), columns, np.repeat(keys, wanted), np.repeat(n, wanted).astype(np.int32)
 
-    return lambda batches: packed_blocks(entries(batches))
+    return lambda batches: packed_blocks(entries(batches), HELD_ENTRIES)
 
 
 def candidates(percent: int):
@@ -120,13 +120,21 @@ def _candidate_sets(size: int):
     return run
 
 
+def _shared_columns(sets: list[np.ndarray], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that more than one set has, numbered in ascending order, each with the position of its set."""
+    values, rows = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
+    order = np.argsort(values)
+    values, rows = values[order], rows[order]
+    new = np.append(True, values[1:] != values[:-1])
+    shared = ~(new & np.append(new[1:], True))
+    return rows[shared], np.cumsum(new[shared], dtype=np.int32) - 1
+
+
 def linked_rows(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the least position among those it is linked with, directly or through others."""
     sizes = np.array([len(s) for s in sets])
     least = np.arange(len(sets))
-    _, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    rows, shared = np.repeat(least, sizes), counts[columns] > 1
-    rows, columns = rows[shared], np.unique(columns[shared], return_inverse=True)[1]
+    rows, columns = _shared_columns(sets, sizes)
     able = np.flatnonzero(100 * np.bincount(rows, minlength=len(sets)) >= percent * sizes)
     if len(able) < 2:
         return least
@@ -134,8 +142,6 @@ def linked_rows(sets: list[np.ndarray], percent: int) -> np.ndarray:
     place[able] = np.arange(len(able))
     kept = place[rows] >= 0
     rows, columns = place[rows[kept]], columns[kept]
-    order = np.argsort(columns, kind="stable")
-    rows, columns = rows[order], columns[order]
     overlap, width = np.zeros((len(able), len(able)), np.float32), min(int(columns[-1]) + 1, max(64, (4 << 20) // len(able)))
     for low in range(0, int(columns[-1]) + 1, width):
         a, b = np.searchsorted(columns, (low, low + width))
@@ -143,11 +149,11 @@ def linked_rows(sets: list[np.ndarray], percent: int) -> np.ndarray:
         incidence[rows[a:b], columns[a:b] - low] = 1
         overlap += incidence @ incidence.T
     own = sizes[able].astype(np.float64)
-    linked = (100 + percent) * overlap.astype(np.float64) >= percent * (own[:, None] + own)
+    linked = np.stack([(100 + percent) * row.astype(np.float64) >= percent * (n + own) for row, n in zip(overlap, own)])
     np.fill_diagonal(linked, True)
-    label = np.arange(len(able))
+    label = np.arange(len(able), dtype=np.int32)
     while True:
-        lower = np.where(linked, label, len(able)).min(1)
+        lower = np.where(linked, label, np.int32(len(able))).min(1)
         if (lower == label).all():
             break
         label = lower
@@ -167,7 +173,7 @@ def _verified(percent: int):
         out: list[tuple[np.ndarray, np.ndarray]] = [(key[:0], key[:0])]
         for rows in np.split(np.arange(len(order)), np.flatnonzero(np.diff(component)) + 1):
             if len(rows) > 1:
-                least = linked_rows([np.frombuffer(ngram_sets[int(order[r])].as_py(), np.uint64) for r in rows], percent)
+                least = linked_rows([np.frombuffer(ngram_sets[int(order[r])].as_buffer(), np.uint64) for r in rows], percent)
                 moved = least != np.arange(len(rows))
                 out.append((key[rows[moved]], key[rows[least[moved]]]))
         return pa.table([np.concatenate(x) for x in zip(*out)], schema=PAIR)
@@ -186,11 +192,11 @@ def _dealt_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     def entries() -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
             for key, component, blocks, ngrams in zip(*(batch.column(c) for c in ("set_key", "component", "blocks", "ngrams"))):
-                values = np.frombuffer(ngrams.as_py(), np.uint64)
+                values = np.frombuffer(ngrams.as_buffer(), np.uint64)
                 block = mix(values % np.uint64(blocks.as_py()) + mix(np.array([component.as_py()]).view(np.uint64)))
                 yield (block >> np.uint64(33)).astype(np.int32), values, np.full(len(values), key.as_py())
 
-    return packed_blocks(entries())
+    return packed_blocks(entries(), HELD_ENTRIES)
 
 
 def _shared_ngrams(group: pa.Table) -> pa.Table:

@@ -17,7 +17,7 @@ def pack(values: np.ndarray) -> bytes:
     return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
 
 
-def unpack(data: bytes, dtype: type) -> np.ndarray:
+def unpack(data: bytes | pa.Buffer, dtype: type) -> np.ndarray:
     planes = np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
     return np.ascontiguousarray(planes.T).view(dtype)[:, 0]
 
@@ -42,26 +42,33 @@ class Sent:
         return out
 
 
-def packed_blocks(entries: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+def packed_blocks(entries: Iterator[tuple[np.ndarray, ...]], most: int = FLUSH_ENTRIES) -> Iterator[pa.RecordBatch]:
     """Rows of ``block, c0, c1, ...`` from arrays of block numbers and of as many values per column.
 
-    Entries are held until there are ``FLUSH_ENTRIES``, then sorted by block and first column.
+    Entries are held until there are ``most``, then sorted by block and first column.
     """
 
     def flushed(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        blocks, *columns = (np.concatenate(x) for x in zip(*held))
-        order = np.lexsort((columns[0], blocks))
+        # Each column is let go as soon as it is packed.
+        columns = [list(x) for x in zip(*held)]
+        held.clear()
+        blocks, first = np.concatenate(columns.pop(0)), np.concatenate(columns.pop(0))
+        order = np.lexsort((first, blocks))
         blocks = blocks[order]
         cuts = np.flatnonzero(np.diff(blocks, prepend=-1))
-        data = [pa.array([pack(x) for x in np.split(c[order], cuts[1:])], pa.binary()) for c in columns]
-        return pa.record_batch([pa.array(blocks[cuts], pa.int32()), *data], ["block", *(f"c{i}" for i in range(len(columns)))])
+        packed = lambda column: pa.array([pack(x) for x in np.split(column[order], cuts[1:])], pa.binary())
+        data = [packed(first)]
+        del first
+        while columns:
+            data.append(packed(np.concatenate(columns.pop(0))))
+        return pa.record_batch([pa.array(blocks[cuts], pa.int32()), *data], ["block", *(f"c{i}" for i in range(len(data)))])
 
     held, n = [], 0
     for arrays in entries:
         if len(arrays[0]):
             held.append(arrays)
             n += len(arrays[0])
-        if n >= FLUSH_ENTRIES:
+        if n >= most:
             yield flushed(held)
             held, n = [], 0
     if held:
@@ -70,4 +77,4 @@ def packed_blocks(entries: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.Reco
 
 def gathered(group: pa.Table, *dtypes: type) -> list[np.ndarray]:
     """The columns ``c0, c1, ...`` of a block, over all tasks that added to it."""
-    return [np.concatenate([unpack(x.as_py(), t) for x in group[f"c{i}"]]) for i, t in enumerate(dtypes)]
+    return [np.concatenate([unpack(x.as_buffer(), t) for x in group[f"c{i}"]]) for i, t in enumerate(dtypes)]

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from country_panel.llm.components import connected_components
-from country_panel.llm.ngram_join import candidates, verified_links
+from country_panel.llm.ngram_join import HELD_ENTRIES, candidates, verified_links
 from country_panel.llm.packed import Sent, packed_blocks
 from country_panel.llm.storage import small_enough, table, text_bytes, written
 from country_panel.llm.words import Chunk, chunks, distinct_each, hashed_words, mix, ngrams, sums_each, word_starts
@@ -141,7 +141,7 @@ def _banded(bands: int, blocks: int):
                         band = mix(low + mix(high + pair[0]))[new]
                         yield (band % np.uint64(blocks)).astype(np.int32), band, keys[new], sizes
 
-    return lambda batches: packed_blocks(entries(batches))
+    return lambda batches: packed_blocks(entries(batches), HELD_ENTRIES)
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

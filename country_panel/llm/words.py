@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SEPARATORS = b" \t\n\v\f\r"
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 
 _random = np.random.default_rng(5)
 _IS_WORD = np.ones(256, bool)

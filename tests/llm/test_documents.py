@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from hashlib import sha256
 
@@ -101,6 +102,34 @@ def test_only_what_may_be_linked_is_sent_to_every_tile(spark, monkeypatch):
     assert others[20] == others[21] and not others[20] & (others[22] | others[23])
 
 
+def test_blocks_and_comparisons_take_few_copies_of_their_input():
+    def peak(work) -> int:
+        tracemalloc.start()
+        try:
+            work()
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    n = 400_000
+    columns = lambda: iter([(np.arange(n, dtype=np.int32) % 20, np.arange(n, dtype=np.uint64), np.arange(n), np.ones(n, np.int32))])
+    assert peak(lambda: [len(batch) for batch in packed.packed_blocks(columns())]) < 5.1 * 24 * n
+    sets = [np.arange(i, i + 4000, dtype=np.uint64) for i in range(100)]
+    assert peak(lambda: ngram_join.linked_rows(sets, 80)) < 6 * 8 * 4000 * len(sets)
+
+
+def test_texts_reach_workers_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield packed.pa.record_batch([packed.pa.array([batch.nbytes])], ["n"])
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    texts = spark.range(0, 2000, 1, 1).selectExpr("repeat('x', 10000) AS text")
+    assert max(r.n for r in storage.written(texts.mapInArrow(sizes, "n long"), "sizes").collect()) < 2 * storage.BATCH_BYTES
+    assert spark.conf.get(setting) == before
+
+
 def test_language_model_sums_to_one_and_scores_whole_texts(docs):
     model = language_model.train(docs)
     known = sorted({w for t in TEXTS for w in words(t)})
