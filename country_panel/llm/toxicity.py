@@ -89,7 +89,7 @@ def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _learn_shard(group: pa.Table) -> pa.Table:
-    examples = [np.frombuffer(x.as_py(), np.int32) for x in group["features"]]
+    examples = [np.frombuffer(x.as_buffer(), np.int32) for x in group["features"]]
     order = np.lexsort((group["doc_id"].to_numpy(), group["order"].to_numpy()))
     weights = ftrl([examples[i] for i in order], group["label"].to_numpy()[order])
     used = np.flatnonzero(weights)
