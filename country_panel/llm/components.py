@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from country_panel.llm.memory import handing_back
 from country_panel.llm.storage import written
 
 HELD_LINKS = 2_000_000
@@ -70,12 +71,12 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     link nothing.
     """
     links = links.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u != v")
-    links = written(links.mapInArrow(_contracted, "u long, v long").distinct(), "components")
+    links = written(links.mapInArrow(handing_back(_contracted), "u long, v long").distinct(), "components")
     while not _all_stars(links):
         both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         down = _joined_to_least(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         stars = _joined_to_least(down.distinct())
         links = stars.select("u", F.col("m").alias("v")).union(stars.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")))
-        links = written(links.mapInArrow(_contracted, "u long, v long").distinct(), "components")
+        links = written(links.mapInArrow(handing_back(_contracted), "u long, v long").distinct(), "components")
     roots = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from country_panel.llm.components import connected_components
+from country_panel.llm.memory import handing_back
 from country_panel.llm.packed import Sent, gathered, pack, packed_blocks, unpack
 from country_panel.llm.storage import small_enough, table, written
 from country_panel.llm.words import chunks, distinct_each, hashed_words, mix, ngrams, sums_each
@@ -220,8 +221,8 @@ def sharing_enough(members: DataFrame, sets: Callable[[DataFrame], DataFrame], p
     blocks = (1 + F.col("n_group") / BLOCK_ENTRIES).cast("int").alias("blocks")
     asked = written(members.join(large, "component").select("doc_id", "set_key", "component", blocks), "large-group-members")
     shared = (
-        sets(asked).mapInArrow(_dealt_ngrams, "block int, c0 binary, c1 binary")
-        .groupBy("block").applyInArrow(_shared_ngrams, "set_key long, shared long")
+        sets(asked).mapInArrow(handing_back(_dealt_ngrams), "block int, c0 binary, c1 binary")
+        .groupBy("block").applyInArrow(handing_back(_shared_ngrams), "set_key long, shared long")
         .groupBy("set_key").agg(F.sum("shared").alias("shared"))
     )
     small = members.join(large, "component", "left_anti")
@@ -260,7 +261,7 @@ def verified_links(members: DataFrame, sets: Callable[[DataFrame], DataFrame], p
     return (
         sets(placed).withColumn("other", F.explode("others"))
         .select("set_key", "component", "ngrams", "bin", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"))
-        .groupBy("bin", "i", "j").applyInArrow(_verified(percent), "a long, b long")
+        .groupBy("bin", "i", "j").applyInArrow(handing_back(_verified(percent)), "a long, b long")
     )
 
 
@@ -274,9 +275,9 @@ def near_duplicate_components(docs: DataFrame, size: int = SIZE, percent: int =
     with nothing, nor is a row without ``doc_id``. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    profile = written(docs.mapInArrow(_profiles(size), "doc_id long, n_shingles long, set_key long, block int, counts binary"), "ngram-profiles")
+    profile = written(docs.mapInArrow(handing_back(_profiles(size)), "doc_id long, n_shingles long, set_key long, block int, counts binary"), "ngram-profiles")
     rows = profile.where("block is null").select("doc_id", "n_shingles", "set_key")
-    sketch = profile.where("block is not null").select("block", "counts").groupBy("block").applyInArrow(_summed, "block int, ranks binary")
+    sketch = profile.where("block is not null").select("block", "counts").groupBy("block").applyInArrow(handing_back(_summed), "block int, ranks binary")
     ranks = np.frombuffer(b"".join(r.ranks for r in sorted(sketch.collect())), np.uint8)
     if not len(ranks):
         ranks = np.zeros(1 << SKETCH_BITS, np.uint8)
@@ -284,8 +285,8 @@ def near_duplicate_components(docs: DataFrame, size: int = SIZE, percent: int =
     n_blocks = 1 + total * (100 - percent) // 100 // BLOCK_ENTRIES
 
     links = written(
-        docs.select("text").mapInArrow(_first_columns(size, percent, ranks, n_blocks), "block int, c0 binary, c1 binary, c2 binary")
-        .groupBy("block").applyInArrow(candidates(percent), "a long, b long"),
+        docs.select("text").mapInArrow(handing_back(_first_columns(size, percent, ranks, n_blocks)), "block int, c0 binary, c1 binary, c2 binary")
+        .groupBy("block").applyInArrow(handing_back(candidates(percent)), "a long, b long"),
         "ngram-candidates",
     )
     classes = rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(
@@ -296,7 +297,7 @@ def near_duplicate_components(docs: DataFrame, size: int = SIZE, percent: int =
     def sets(chosen: DataFrame) -> DataFrame:
         columns = chosen.drop("doc_id")
         texts = docs.join(small_enough(chosen), "doc_id").select("text", *columns.columns)
-        return texts.mapInArrow(_candidate_sets(size), columns.withColumn("ngrams", F.lit(b"")).schema)
+        return texts.mapInArrow(handing_back(_candidate_sets(size)), columns.withColumn("ngrams", F.lit(b"")).schema)
 
     links = written(verified_links(members, sets, percent), "ngram-links")
     linked = connected_components(links, "a", "b").withColumnRenamed("node", "set_key")

@@ -22,15 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from country_panel.llm.components import connected_components
-from country_panel.llm.ngram_join import HELD_ENTRIES, candidates, verified_links
+from country_panel.llm.memory import handing_back
+from country_panel.llm.ngram_join import BLOCK_ENTRIES, HELD_ENTRIES, candidates, verified_links
 from country_panel.llm.packed import Sent, packed_blocks
-from country_panel.llm.storage import small_enough, table, text_bytes, written
+from country_panel.llm.storage import small_enough, table, written
 from country_panel.llm.words import Chunk, chunks, distinct_each, hashed_words, mix, ngrams, sums_each, word_starts
 
 SIZE, PERCENT = 5, 80
 LEAST_WORDS = 10
 RECALL = 0.99
-BLOCK_TEXT_BYTES = 32 << 20
 
 PASSAGE = pa.schema([("doc_id", pa.int64()), ("passage", pa.int32()), ("passage_key", pa.int64()),
                      ("n_words", pa.int32()), ("n_ngrams", pa.int32())])
@@ -170,15 +170,17 @@ def repeated_passages(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     have no passages, and rows without ``doc_id`` are left alone.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    blocks, bands = 1 + text_bytes(docs) // BLOCK_TEXT_BYTES, bands_for(RECALL, percent / 100)
-    listed = written(docs.mapInArrow(_listed, "doc_id long, passage int, passage_key long, n_words int, n_ngrams int"), "passages")
+    listed = written(docs.mapInArrow(handing_back(_listed), "doc_id long, passage int, passage_key long, n_words int, n_ngrams int"), "passages")
+    bands = bands_for(RECALL, percent / 100)
+    # Every band has an entry for each passage, or fewer where passages repeat.
+    blocks = 1 + bands * listed.count() // BLOCK_ENTRIES
     per_key = written(
         listed.groupBy("passage_key").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.first("n_ngrams").alias("n")),
         "passage-keys",
     )
     colliding = written(
-        docs.mapInArrow(_banded(bands, blocks), "block int, c0 binary, c1 binary, c2 binary")
-        .groupBy("block").applyInArrow(candidates(percent), "a long, b long"),
+        docs.mapInArrow(handing_back(_banded(bands, blocks)), "block int, c0 binary, c1 binary, c2 binary")
+        .groupBy("block").applyInArrow(handing_back(candidates(percent)), "a long, b long"),
         "passage-candidates",
     )
     groups = connected_components(colliding, "a", "b").withColumnRenamed("node", "passage_key").join(per_key, "passage_key")
@@ -186,7 +188,7 @@ def repeated_passages(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     def sets(chosen: DataFrame) -> DataFrame:
         wanted = written(chosen.groupBy("doc_id").agg(F.collect_list("set_key").alias("keys")), "passages-wanted")
-        found = docs.join(small_enough(wanted), "doc_id").mapInArrow(_sets, "set_key long, ngrams binary")
+        found = docs.join(small_enough(wanted), "doc_id").mapInArrow(handing_back(_sets), "set_key long, ngrams binary")
         return found.join(small_enough(chosen.drop("doc_id")), "set_key")
 
     links = written(verified_links(members, sets, percent), "passage-links")
@@ -225,7 +227,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     joined = docs.select("doc_id", "text", document).join(small_enough(written(found, "passages-removed")), "doc_id", "left")
     changed = joined.where("removed is not null").select("document", "text", "removed")
     schema = changed.select("document", "text").schema
-    both = changed.mapInArrow(_without, schema).unionByName(joined.where("removed is null").select("document", "text"))
+    both = changed.mapInArrow(handing_back(_without), schema).unionByName(joined.where("removed is null").select("document", "text"))
     values = {c: F.col("text") if c == "text" else F.col("document")[c] for c in docs.columns}
     if "n_chars" in values:
         values["n_chars"] = F.when(F.col("text").isNotNull(), F.length("text")).otherwise(values["n_chars"]).cast(docs.schema["n_chars"].dataType)
