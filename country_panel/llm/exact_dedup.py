@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from country_panel.llm.memory import handing_back
 from country_panel.llm.storage import table, written
 
 CELL_BITS = 16
@@ -140,10 +141,10 @@ def build_index(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     load[cells["cell"].to_numpy(int)] = cells["size"].to_numpy(float)
     slots = grow_directory(load, max(bucket_bytes, load.sum() / MOST_BUCKETS))
     return written(
-        keyed.mapInArrow(_combine(slots), "bucket int, key long, bytes binary, last_id long, copies long")
+        keyed.mapInArrow(handing_back(_combine(slots)), "bucket int, key long, bytes binary, last_id long, copies long")
         .repartitionById(int(slots.max()) + 1, "bucket")
         .sortWithinPartitions("key")
-        .mapInArrow(_index, "bucket int, key long, chain_place int, keep_id long, group_size long, text_sha256 string"),
+        .mapInArrow(handing_back(_index), "bucket int, key long, chain_place int, keep_id long, group_size long, text_sha256 string"),
         "exact-index",
     )
 

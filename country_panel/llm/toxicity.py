@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from country_panel.llm.labelled import fold, labelled_texts
+from country_panel.llm.memory import handing_back
 from country_panel.llm.storage import table
 from country_panel.llm.words import chunks, distinct_each, hashed_words, mix, sums_each
 
@@ -100,9 +101,9 @@ def train(texts: DataFrame) -> Model:
     """Learn from ``doc_id, text, label``: shards in parallel, whose weights are averaged by their rows."""
     total = texts.count()
     ordered = texts.select("doc_id", "text", "label", F.xxhash64("doc_id", F.lit(1)).alias("order"))
-    ordered = ordered.mapInArrow(_featured, "doc_id long, label int, order long, features binary")
+    ordered = ordered.mapInArrow(handing_back(_featured), "doc_id long, label int, order long, features binary")
     shards = ordered.withColumn("shard", F.pmod("order", F.lit(-(-max(1, total) // SHARD_ROWS))))
-    learnt = shards.groupBy("shard").applyInArrow(_learn_shard, "index long, weight double, rows long").toPandas()
+    learnt = shards.groupBy("shard").applyInArrow(handing_back(_learn_shard), "index long, weight double, rows long").toPandas()
     mean = (learnt["weight"] * learnt["rows"]).groupby(learnt["index"]).sum() / max(1, total)
     bias = float(mean.get(1 << BITS, 0.0))
     mean = mean.drop(1 << BITS, errors="ignore")
@@ -124,7 +125,7 @@ def scored(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with ``score``, the probability that the whole text is toxic; null and empty texts get that of the bias."""
     columns = [c for c in docs.columns if c != "score"]
     docs = docs.select(*columns)
-    return docs.mapInArrow(_score(model, columns), StructType([*docs.schema, StructField("score", DoubleType())]))
+    return docs.mapInArrow(handing_back(_score(model, columns)), StructType([*docs.schema, StructField("score", DoubleType())]))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
