@@ -17,15 +17,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 def read_landed_lines(
     spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """A stream of delivered lines from Parquet files landing in sub-folders of ``landing``.
 
     ``schema`` is the delivered line layout (a stream cannot infer it).
-    ``files_per_batch`` bounds how many new files one micro-batch takes.
+    ``files_per_batch`` or ``bytes_per_batch`` bounds how much one micro-batch takes. Every
+    micro-batch has fixed costs, so where deliveries come as many small files, bound the bytes.
     """
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", str(bytes_per_batch))
     return reader.parquet(f"{landing.rstrip('/')}/*")
 
 
