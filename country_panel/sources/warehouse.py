@@ -149,9 +149,12 @@ class Warehouse:
         rows = self.committed(table).where(F.col("load") == load_id).select("batch").distinct().collect()
         return {r["batch"] for r in rows}
 
-    def _committed_parts(self, table: str) -> dict[tuple[str, int], str]:
+    def _committed_parts(self, table: str, files: DataFrame | None = None) -> dict[tuple[str, int], str]:
         # One row per committed batch: loads times batches, or micro-batches of a stream.
-        rows = self.committed(table).select("load", "batch", "attempt").distinct().collect()
+        commits = self.committed(table)
+        if files is not None:
+            commits = commits.join(F.broadcast(files), commits["file_name"].eqNullSafe(files["file_name"]), "left_semi")
+        rows = commits.select("load", "batch", "attempt").distinct().collect()
         parts: dict[tuple[str, int], str] = {}
         for r in sorted(rows, key=lambda r: (r["load"], r["batch"], r["attempt"])):
             parts.setdefault((r["load"], r["batch"]), r["attempt"])
@@ -172,16 +175,32 @@ class Warehouse:
     def _merges(self) -> VersionedTables:
         return VersionedTables(self.spark, self.path("_merges"))
 
-    def _stored(self, table: str) -> DataFrame:
-        """The committed rows as they were loaded."""
+    def _stored(self, table: str, files: DataFrame | None = None) -> DataFrame:
+        """The committed rows as they were loaded; with ``files``, only of batches that hold lines of those."""
         schema = WAREHOUSE_SCHEMAS[table]
         # A batch committed without an attempt had no rows, so it has no folder.
         paths = [self.path(table, f"load={ld}", f"attempt={a}", f"batch={b}")
-                 for (ld, b), a in sorted(self._committed_parts(table).items()) if a != EMPTY_BATCH]
+                 for (ld, b), a in sorted(self._committed_parts(table, files).items()) if a != EMPTY_BATCH]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def stored_keys(self, table: str, files: DataFrame) -> DataFrame | None:
+        """Keys of the stored lines that came with the delivery files in ``files`` (``file_name``), None if there are none.
+
+        ``files`` are those of one delivery, few enough to be sent to every task.
+        """
+        rows = self._stored(table, files)
+        if not rows.inputFiles():
+            return None
+        if "source" in rows.columns:
+            rows = rows.where(F.col("source") == SOURCES[0])
+        return rows.join(F.broadcast(files), rows["file_name"].eqNullSafe(files["file_name"]), "left_semi").select(*LINE_KEY)
+
+    def rejected_keys(self, dataset: str, loads: str) -> DataFrame:
+        """Keys of the lines rejected by the loads whose id begins with ``loads``."""
+        return self.quarantine(dataset).where(F.col("load").startswith(loads)).select(*LINE_KEY)
+
     def row_counts(self) -> DataFrame:
         """``table_name, rows`` for the three warehouse tables."""
         counts = [(t, self.table(t).count()) for t in ("country", "education", "energy")]
@@ -221,8 +240,11 @@ class Warehouse:
 
     def _write_batch(self, table: str, load_id: str, batch: int, rows: DataFrame, with_files: bool = True) -> None:
         attempt = _new_id()
-        rows.write.mode("errorifexists").parquet(self.path(table, f"load={load_id}", f"attempt={attempt}", f"batch={batch}"))
-        self._commit(table, load_id, batch, attempt, rows.select("file_name").distinct() if with_files else None)
+        path = self.path(table, f"load={load_id}", f"attempt={attempt}", f"batch={batch}")
+        rows.write.mode("errorifexists").parquet(path)
+        # The files are read from what was written, so that the rows are computed once.
+        written = self.spark.read.schema("file_name string").parquet(path)
+        self._commit(table, load_id, batch, attempt, written.distinct() if with_files else None)
 
     def _staged_log(self) -> AppendLog:
         return AppendLog(self.spark, self.path("_staged"), "table_name string, load string, attempt string")
@@ -354,10 +376,6 @@ class Warehouse:
             self.path("_quarantine", dataset)
         )
 
-    def quarantine_once(self, raw: DataFrame, dataset: str, load_id: str) -> None:
-        """Record the rejected lines of one micro-batch, once per load id."""
-        self.quarantine_rows(quarantined(raw, dataset), dataset, load_id)
-
     def quarantine_rows(self, rejected: DataFrame, dataset: str, load_id: str) -> None:
         """Record ``dataset, file_name, line_no, reason`` of rejected rows, once per load id."""
         if self.quarantine(dataset).where(F.col("load") == load_id).isEmpty():

@@ -1,17 +1,17 @@
 """Continuous loads of delivered lines into the warehouse fact tables.
 
-Each stream first drops lines it has already seen by ``(file_name, line_no)``
-with Spark's streaming de-duplication, whose state (the keys of every line
-ever delivered) is hash-partitioned over the state partitions and kept in the
-RocksDB state store, so a re-sent file or a replayed copy adds nothing, however
-late it comes.  Every micro-batch is then handled like a small batch load:
-rejected lines are quarantined, new country names are appended to the
-dimension, and the shaped facts are committed under the micro-batch id.  All
-three writes are skipped when that id is already committed, which is what
-makes a restart from the last checkpoint neither lose nor double lines.
+Every micro-batch is handled like a small batch load: rejected lines are
+quarantined, new country names are appended to the dimension, and the shaped
+facts are committed under the micro-batch id.  Lines are known by
+``(file_name, line_no)``, and those that the warehouse already holds are left
+out, so a re-sent file or a replayed copy adds nothing, however late it comes.
+The commit log tells which earlier micro-batches brought lines of the same
+delivery files; only those are looked at, so a micro-batch costs about as much
+after years as on the first day, and no state is kept beside the tables.
+A micro-batch whose facts are committed is skipped, which is what makes a
+restart from the last checkpoint neither lose nor double lines.
 Micro-batch ids start at 0 again with a new checkpoint, so they are kept apart by
-the id of the streaming query, and such a stream leaves out the lines that
-earlier ones have stored.
+the id of the streaming query.
 
 The facts carry no row numbers: numbering in arrival order would need the
 whole history.  Country ids follow the dimension rules of a batch load (names
@@ -25,7 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from country_panel.operators.lines import LINE_KEY, education_accepted, energy_accepted
+from country_panel.operators.lines import (
+    LINE_KEY,
+    education_accepted,
+    energy_accepted,
+    one_per_line,
+    quarantined,
+    without_lines,
+)
 from country_panel.operators.reshape import unpivot_sources
 from country_panel.schema import EDUCATION_MEASURES, EXPECTED_ENERGY_COLUMNS, WAREHOUSE_SCHEMAS
 from country_panel.sources.warehouse import Warehouse, shape_education
@@ -34,29 +41,19 @@ from country_panel.streaming.source import run_stream
 EDUCATION_LINE_COLUMNS = ["country", "year", "sex", "agefrom", "ageto", "pop", *EDUCATION_MEASURES]
 
 
-def new_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
-    """Lines not seen before in this stream, narrowed to ``columns`` before the state shuffle."""
-    return lines.select(*LINE_KEY, *[c for c in columns if c not in LINE_KEY]).dropDuplicates(LINE_KEY)
-
-
 def _load_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int, dataset: str, table: str, shape) -> None:
     schema = WAREHOUSE_SCHEMAS[table]
-    stream = f"{table}-{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-"
-    load_id = f"{stream}{batch_id}"
-    if not warehouse.committed(table).where(~F.col("load").startswith(stream)).isEmpty():
-        handled = warehouse.table(table).select(*LINE_KEY).unionByName(
-            warehouse.quarantine(dataset).where(~F.col("load").startswith(stream)).select(*LINE_KEY)
-        )
-        batch = batch.join(handled, LINE_KEY, "left_anti")
-    batch = batch.persist()
-    try:
-        warehouse.quarantine_once(batch, dataset, load_id)
-        accepted = batch.where(education_accepted() if dataset == "education" else energy_accepted())
-        countries = warehouse.register_countries(accepted.select("country"), f"{load_id}-country")
-        facts = shape(accepted).join(countries, "country", "inner")
-        warehouse.append_part(table, load_id, facts.select(*schema.fieldNames()))
-    finally:
-        batch.unpersist()
+    load_id = f"{table}-{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+    # The facts come last, so with them the whole micro-batch is done.
+    if warehouse.has_commit(table, load_id):
+        return
+    accepted = batch.where(education_accepted() if dataset == "education" else energy_accepted())
+    files = batch.select("file_name").distinct()
+    rejected = without_lines(quarantined(batch, dataset), warehouse.rejected_keys(dataset, f"{table}-"))
+    warehouse.quarantine_rows(rejected, dataset, load_id)
+    countries = warehouse.register_countries(accepted.select("country"), f"{load_id}-country")
+    new = one_per_line(without_lines(accepted, warehouse.stored_keys(table, files)))
+    warehouse.append_part(table, load_id, shape(new).join(countries, "country", "inner").select(*schema.fieldNames()))
 
 
 def _education_facts(accepted: DataFrame) -> DataFrame:
@@ -76,7 +73,7 @@ def load_education_stream(
         _load_batch(warehouse, batch, batch_id, "education", "education_stream",
                     _education_facts)
 
-    writer = new_lines(lines, EDUCATION_LINE_COLUMNS).writeStream.foreachBatch(handle)
+    writer = lines.select(*LINE_KEY, *EDUCATION_LINE_COLUMNS).writeStream.foreachBatch(handle)
     return run_stream(writer, checkpoint, "education_facts", until_caught_up)
 
 
@@ -90,7 +87,7 @@ def load_energy_stream(
         _load_batch(warehouse, batch, batch_id, "energy", "energy_stream",
                     _energy_facts)
 
-    writer = new_lines(lines, ["country", "year", *present]).writeStream.foreachBatch(handle)
+    writer = lines.select(*LINE_KEY, "country", "year", *present).writeStream.foreachBatch(handle)
     return run_stream(writer, checkpoint, "energy_facts", until_caught_up)
 
 
