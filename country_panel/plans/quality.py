@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from country_panel.functions.columns import normalized_name
@@ -31,6 +31,8 @@ from country_panel.schema import (
 )
 
 COHORT_KEY = ["country", "year", "sex", "agefrom", "ageto"]
+# Lines that one task groups at a time, which bounds its memory whatever the size of the table.
+LINES_PER_TASK = 250_000
 
 
 def quarantine_invalid_rows(education: DataFrame, energy: DataFrame) -> DataFrame:
@@ -61,13 +63,18 @@ def load_counts(education: DataFrame, energy: DataFrame) -> DataFrame:
 
 def duplicate_cohort_report(education: DataFrame) -> DataFrame:
     """Cohorts described by two or more accepted lines, and whether their schooling disagrees."""
-    lines = education_lines(education, *COHORT_KEY, "yr_sch")
-    report = lines.groupBy(*COHORT_KEY).agg(
+    accepted = education.where(education_accepted()).select(*LINE_KEY, *COHORT_KEY, "yr_sch")
+    tasks = 1 + accepted.count() // LINES_PER_TASK
+    lines = distinct_lines(accepted.repartition(tasks, *COHORT_KEY))
+    # Most cohorts have one line; they fall away before the distinct counts, which multiply their input.
+    in_cohort = F.count("*").over(Window.partitionBy(*COHORT_KEY))
+    repeated = lines.withColumn("_lines", in_cohort).where("_lines >= 2")
+    report = repeated.groupBy(*COHORT_KEY).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("file_name").alias("files"),
         F.count_distinct("yr_sch").alias("distinct_schooling"),
     )
-    return report.where(F.col("lines") >= 2).withColumn("conflicting", F.col("distinct_schooling") > 1)
+    return report.withColumn("conflicting", F.col("distinct_schooling") > 1)
 
 
 def duplicate_country_year_report(energy: DataFrame) -> DataFrame:
