@@ -43,6 +43,14 @@ def test_agreement_equals_a_count_of_all_pairs(spark):
         assert r.agreement == (pytest.approx(sum(alike) / len(alike)) if alike else None)
 
 
+def test_countries_are_not_sent_to_every_task_to_compare_runs(spark):
+    first = spark.createDataFrame([("Alpha", 0), ("Beta", 1)], "country string, cluster int")
+    compared = models._agreement(first, first)
+    assert compared.count() == 2
+    plan = compared._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [country" in plan and "BroadcastHashJoin [country" not in plan
+
+
 def test_every_run_settles_with_as_many_clusters(spark, sf_small):
     energy = read_table(spark, sf_small, "energy_rows")
     shares = {r.country: np.array(r[1:]) for r in models.energy_mix(energy).collect()}
